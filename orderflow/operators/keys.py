@@ -27,7 +27,18 @@ def assign_keys(
     order_by: Sequence[str] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``key_col`` = start + 1, start + 2, ... with no gaps and no repeats.
+    """Add ``key_col`` = start + 1, start + 2, ...; see ``assign_keys_counted``."""
+    return assign_keys_counted(df, key_col, start, order_by, partitions)[0]
+
+
+def assign_keys_counted(
+    df: DataFrame,
+    key_col: str,
+    start: int = 0,
+    order_by: Sequence[str] | None = None,
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Add ``key_col`` = start + 1, start + 2, ... with no gaps; also return the highest key.
 
     With ``order_by``, keys follow that order exactly (a distributed global
     row number: range-partition, sort within partitions, add offsets), so a
@@ -49,8 +60,8 @@ def assign_keys(
         offsets[row["_pid"]] = running
         running += row["count"]
     if not offsets:
-        return positioned.drop("_pid", "_pos").withColumn(key_col, F.lit(None).cast("bigint"))
+        return positioned.drop("_pid", "_pos").withColumn(key_col, F.lit(None).cast("bigint")), start
     offset = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
     local = F.col("_pos") - F.col("_pid").cast("bigint") * F.lit(_SHIFT)
     key = (offset[F.col("_pid")] + local + F.lit(1)).cast("bigint")
-    return positioned.withColumn(key_col, key).drop("_pid", "_pos")
+    return positioned.withColumn(key_col, key).drop("_pid", "_pos"), running
