@@ -278,3 +278,26 @@ def staging_as_of(store: TableStore, table: str, day: date | None = None) -> Dat
     specs = {name: spec for name, (_, spec, _) in STAGED_LAKE.items()}
     specs.update({"staging_customers": STAGING_CUSTOMERS, "staging_products": STAGING_PRODUCTS})
     return store.read_committed(table, spec_ddl(specs[table]), day).drop("run_date")
+
+
+def ingest_drops(
+    spark: SparkSession,
+    rows: DataFrame,
+    dim: Dimension,
+    store: TableStore,
+    days: list[date],
+    on_bad_file: str = "fail",
+) -> DataFrame:
+    """Load attribute-file drops into staging, one run per arrival date, each file once.
+
+    With ``on_bad_file='fail'`` a value that breaks the staging definition
+    fails the load; with 'quarantine' the file is set aside whole.
+    """
+    storage_root(spark)
+    for day in days:
+        run = WarehouseRun(store, day, on_bad_file=on_bad_file)
+        if any(r.run_date == day for r in run.log):
+            continue
+        run.stage_files(rows, dim)
+        store.commit(day, run.attempt, {}, run.now)
+    return staging_as_of(store, dim.staging)
