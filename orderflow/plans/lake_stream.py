@@ -228,3 +228,15 @@ def stream_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("hour", "event_type").agg(
         F.count("*").alias("records"), F.count_if("is_copy").alias("copies")
     ).select(F.col("hour").cast("timestamp").alias("hour"), "event_type", "records", "copies")
+
+
+def lake_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lake, staging and warehouse table registered by name; rows per name."""
+    from orderflow.plans.warehouse import built_warehouse
+    from orderflow.sources.catalog import register_tables
+
+    folder = new_run_folder(spark, "lake_tables")
+    paths = P.LakePaths(folder)
+    run_lake(spark, _landed(spark, data_dir, folder), paths, datasets=("orders", "items", "payments"))
+    names = register_tables(spark, folder, built_warehouse(spark, data_dir))
+    return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in names))

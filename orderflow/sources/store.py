@@ -38,7 +38,7 @@ class TableStore:
 
     @staticmethod
     def new_attempt() -> str:
-        return uuid.uuid4().hex[:12]
+        return "a" + uuid.uuid4().hex[:12]
 
     def runs(self) -> list[Row]:
         """Committed runs in date order; one small row per business date."""
