@@ -102,7 +102,8 @@ def scd2_merge(
 
     ``latest`` holds at most one row per natural key with the dimension's
     attribute columns; ``max_key`` is the highest key ever given.
-    New versions get keys in natural-key order, so a retried run repeats them.
+    Which new version gets which new key is left open; keys are fixed once
+    the snapshot is written.
     """
     compared = compare_with_current(dim, latest, key, surrogate, tracked)
     closing = compared.filter(F.col("_current_key").isNotNull() & F.col("_changed")).select(
@@ -121,5 +122,5 @@ def scd2_merge(
         ]
     )
     opened = open_versions(inserting, as_of, now)
-    keyed, top = assign_keys_counted(opened, surrogate, start=max_key, order_by=[key])
+    keyed, top = assign_keys_counted(opened, surrogate, start=max_key)
     return kept.unionByName(keyed.select(*columns)), top

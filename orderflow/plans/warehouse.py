@@ -21,6 +21,7 @@ never see a half-written run and a retry needs no clean-up.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -181,7 +182,7 @@ class WarehouseRun:
             self.snapshot(dim, committed_only=True), newest, dim.key, dim.surrogate, dim.tracked,
             dim.spec.names, self.day, max_key, self.now,
         )
-        clustered = merged.repartitionByRange(dim.key).sortWithinPartitions(dim.key, "effective_date")
+        clustered = merged.repartition(dim.key).sortWithinPartitions(dim.key, "effective_date")
         self._write(K.conform(clustered, dim.spec, self.now), dim.table)
 
     def load_fact(self) -> None:
@@ -194,9 +195,7 @@ class WarehouseRun:
             self.snapshot(CUSTOMERS), self.snapshot(PRODUCTS), fact,
         )
         start = self.previous.transaction_key_max if self.previous else 0
-        keyed, self.maxima["transaction_key_max"] = assign_keys_counted(
-            rows, "transaction_key", start=start, order_by=["order_id", "order_item_id"]
-        )
+        keyed, self.maxima["transaction_key_max"] = assign_keys_counted(rows, "transaction_key", start=start)
         stamped = keyed.withColumn("created_at", C.run_clock(self.now))
         clustered = stamped.repartition("customer_key").sortWithinPartitions("purchase_date_key", "order_id")
         self._write(K.conform(clustered, K.FACT_ORDER_TRANSACTIONS, self.now), FACT)
@@ -205,11 +204,16 @@ class WarehouseRun:
         """Run every step and commit; returns False when the date was already committed."""
         if any(r.run_date == self.day for r in self.log):
             return False
-        self.stage_lake(records)
-        self.stage_files(customer_rows, CUSTOMERS)
-        self.stage_files(product_rows, PRODUCTS)
-        self.merge(CUSTOMERS)
-        self.merge(PRODUCTS)
+        # The lake and the two dimensions do not depend on each other: submit
+        # their Spark jobs side by side, then load the fact, which needs all three.
+        branches = [
+            lambda: self.stage_lake(records),
+            lambda: (self.stage_files(customer_rows, CUSTOMERS), self.merge(CUSTOMERS)),
+            lambda: (self.stage_files(product_rows, PRODUCTS), self.merge(PRODUCTS)),
+        ]
+        with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+            for done in [pool.submit(b) for b in branches]:
+                done.result()
         self.load_fact()
         self.store.commit(self.day, self.attempt, self.maxima, self.now)
         return True
