@@ -84,6 +84,10 @@ def parse_events(
     keep = list(keep)
     schema = envelope_schema(payload_keys).add(T.StructField(_CORRUPT, T.StringType()))
     parsed = F.from_json(F.col(json_col), schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    # Parse each record once. Later filters on envelope fields would otherwise
+    # be pushed below this projection with the parse inlined into every
+    # predicate; a (trivially true) nondeterministic guard keeps them above it.
+    parsed = F.when(F.spark_partition_id() >= 0, parsed)
     staged = df.select(*keep, parsed.alias("_e"))
     is_object = F.col("_e").isNotNull() & F.col(f"_e.{_CORRUPT}").isNull()
     fields = [F.when(is_object, F.col(f"_e.{name}")).alias(name) for name in ENVELOPE_FIELDS + ["data"]]
