@@ -198,9 +198,9 @@ def unattached_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order items missing from the fact, with the first missing piece."""
-    store, fact, customers, products = _final(spark, data_dir)
-    orders, items, _ = _clean_lake(store)
-    missing = FX.unloaded(items, fact)
+    store, _, customers, products = _final(spark, data_dir)
+    orders, _, _ = _clean_lake(store)
+    missing = W.pending_as_of(store)
     with_order = missing.join(
         orders.select("order_id", "customer_id", F.lit(True).alias("_has_order")), "order_id", "left"
     )

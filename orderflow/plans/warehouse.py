@@ -91,6 +91,7 @@ PRODUCTS = Dimension(
     ("product_category_name",), tuple(PRODUCT_ATTRS), PRODUCT_RENAMES, "product_key_max",
 )
 FACT = "fact_order_transactions"
+PENDING = "pending_items"  # staged items not yet in the fact, as of each run
 
 
 def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
@@ -186,19 +187,30 @@ class WarehouseRun:
         self._write(K.conform(clustered, dim.spec, self.now), dim.table)
 
     def load_fact(self) -> None:
-        items = self.current("staging_items", spec_ddl(K.STAGING_ITEMS))
-        orders = self.current("staging_orders", spec_ddl(K.STAGING_ORDERS))
-        payments = self.current("staging_payments", spec_ddl(K.STAGING_PAYMENTS))
-        fact = self.committed(FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS))
+        """Append fact rows for items that became loadable; remember the rest as pending.
+
+        Candidates are the items staged today plus the previous run's pending
+        items (staged earlier, never loaded), which is exactly the set of staged
+        items not yet in the fact; so no run scans the fact or all staged items.
+        Orders and payments are read whole, but only rows matching candidate
+        order ids survive the joins (runtime filters prune the scan).
+        """
+        ddl = spec_ddl(K.STAGING_ITEMS)
+        new_items = self.store.read("staging_items", ddl, [self.written["staging_items"]])
+        previous = [(self.previous.run_date, self.previous.attempt)] if self.previous else []
+        candidates = new_items.unionByName(self.store.read(PENDING, ddl, previous)).drop("run_date")
+        orders = self.current("staging_orders", spec_ddl(K.STAGING_ORDERS)).drop("run_date")
+        payments = self.current("staging_payments", spec_ddl(K.STAGING_PAYMENTS)).drop("run_date")
         rows = FX.candidate_fact_rows(
-            orders.drop("run_date"), items.drop("run_date"), payments.drop("run_date"),
-            self.snapshot(CUSTOMERS), self.snapshot(PRODUCTS), fact,
+            orders, candidates, payments, self.snapshot(CUSTOMERS), self.snapshot(PRODUCTS), None
         )
         start = self.previous.transaction_key_max if self.previous else 0
         keyed, self.maxima["transaction_key_max"] = assign_keys_counted(rows, "transaction_key", start=start)
         stamped = keyed.withColumn("created_at", C.run_clock(self.now))
         clustered = stamped.repartition("customer_key").sortWithinPartitions("purchase_date_key", "order_id")
         self._write(K.conform(clustered, K.FACT_ORDER_TRANSACTIONS, self.now), FACT)
+        loaded = self.store.read(FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), [self.written[FACT]])
+        self._write(FX.unloaded(candidates, loaded), PENDING)
 
     def run(self, records: DataFrame, customer_rows: DataFrame, product_rows: DataFrame) -> bool:
         """Run every step and commit; returns False when the date was already committed."""
@@ -278,6 +290,13 @@ def fact_as_of(store: TableStore, day: date | None = None) -> DataFrame:
     return store.read_committed(FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), day).drop("run_date")
 
 
+def pending_as_of(store: TableStore, day: date | None = None) -> DataFrame:
+    """Staged items that no run could load yet (no order, customer or product version)."""
+    runs = store.committed(day)
+    picked = [(runs[-1].run_date, runs[-1].attempt)] if runs else []
+    return store.read(PENDING, spec_ddl(K.STAGING_ITEMS), picked).drop("run_date")
+
+
 def staging_as_of(store: TableStore, table: str, day: date | None = None) -> DataFrame:
     specs = {name: spec for name, (_, spec, _) in STAGED_LAKE.items()}
     specs.update({"staging_customers": STAGING_CUSTOMERS, "staging_products": STAGING_PRODUCTS})
