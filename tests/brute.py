@@ -88,7 +88,14 @@ def build(data_dir, days):
             if cust is None or prod is None:
                 continue
             pay = payments.get((item["order_id"], item["order_item_id"]))
+            purchase = order["purchase_ts"]
+            delivered, estimated = order["delivered_ts"], order["estimated_ts"]
+            delay = None if pd.isna(delivered) or pd.isna(estimated) else (delivered.date() - estimated.date()).days
             fact[k] = dict(order_id=k[0], order_item_id=k[1], customer_id=cust["customer_id"],
+                           state=cust["customer_state"], category=prod["product_category_name"],
+                           purchase_key=purchase.year * 10000 + purchase.month * 100 + purchase.day,
+                           freight=None if pd.isna(item["freight_value"]) else round(item["freight_value"], 2),
+                           delay=delay,
                            customer_effective=cust["effective_date"], product_id=prod["product_id"],
                            product_effective=prod["effective_date"], price=round(item["price"], 2),
                            payment_value=None if pay is None else round(pay["payment_value"], 2),
