@@ -359,3 +359,14 @@ def repeat_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("purchase_ts").alias("first_purchase"),
     )
     return out.withColumn("repeat", F.col("orders") > 1)
+
+
+def quarantined_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of attribute files that each daily run set aside, per file and broken rule."""
+    store = W.built_warehouse(spark, data_dir)
+    runs = [(r.run_date, r.attempt) for r in store.runs()]
+    parts = [
+        store.read(f"_quarantine_{dim.staging}", W.QUARANTINE_DDL, runs).withColumn("table_name", F.lit(dim.staging))
+        for dim in (W.CUSTOMERS, W.PRODUCTS)
+    ]
+    return parts[0].unionByName(parts[1]).select("run_date", "table_name", "source_file", "violation", "rows")

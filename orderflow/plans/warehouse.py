@@ -161,18 +161,24 @@ class WarehouseRun:
             self._write(K.conform(fresh, spec, self.now), table)
 
     def stage_files(self, rows: DataFrame, dim: Dimension) -> None:
-        """Append the attribute rows of files that arrived on this date, each file once."""
+        """Append the attribute rows of files that arrived on this date, each file once.
+
+        Rows that break the staging definition either fail the load
+        (``on_bad_file='fail'``) or are set aside and reported per file with
+        the rule they break, while the file's other rows load.
+        """
         spec = dim.staging_spec
         today = arrived_between(rows, "arrived_at", self.day, self.day)
         loaded = self.committed(dim.staging, spec_ddl(spec)).select("source_file").distinct()
         fresh = today.join(loaded, "source_file", "left_anti")
         if self.on_bad_file == "quarantine":
             flagged = fresh.withColumn("_violation", K.violations(fresh, spec))
-            bad = flagged.filter(F.col("_violation").isNotNull()).groupBy("source_file").agg(
-                F.min("_violation").alias("violation"), F.count("*").alias("rows")
+            bad = flagged.filter(F.col("_violation").isNotNull()).groupBy("source_file", "_violation").agg(
+                F.count("*").alias("rows")
             )
-            self._write(bad.select("source_file", "violation", "rows"), f"_quarantine_{dim.staging}")
-            fresh = fresh.join(bad.select("source_file"), "source_file", "left_anti")
+            self._write(bad.select("source_file", F.col("_violation").alias("violation"), "rows"),
+                        f"_quarantine_{dim.staging}")
+            fresh = flagged.filter(F.col("_violation").isNull()).drop("_violation")
         self._write(K.conform(fresh, spec, self.now), dim.staging)
 
     def merge(self, dim: Dimension) -> None:

@@ -50,7 +50,7 @@ def test_defaults_fill_missing_columns(spark):
     assert row.expiration_date == date(9999, 12, 31) and row.is_current is True and row.created_at == T0
 
 
-def test_drops_load_once_and_bad_files_are_quarantined(spark, tmp_path):
+def test_drops_load_once_and_bad_rows_are_set_aside(spark, tmp_path):
     rows = _rows(spark, [
         ("c1", "u1", "01037", "Town", "AA", "customers/a.csv", T0),
         ("c2", "u2", "abc", "Town", "AA", "customers/b.csv", T0),
@@ -58,10 +58,10 @@ def test_drops_load_once_and_bad_files_are_quarantined(spark, tmp_path):
     ])
     store = TableStore(spark, str(tmp_path / "q"))
     staged = W.ingest_drops(spark, rows, W.CUSTOMERS, store, [date(2025, 3, 3)], on_bad_file="quarantine")
-    assert [r.customer_id for r in staged.collect()] == ["c1"]
+    assert sorted(r.customer_id for r in staged.collect()) == ["c1", "c3"]
     again = W.ingest_drops(spark, rows, W.CUSTOMERS, store, [date(2025, 3, 3), date(2025, 3, 4)],
                            on_bad_file="quarantine")
-    assert again.count() == 1
+    assert again.count() == 2
     strict = TableStore(spark, str(tmp_path / "s"))
     with pytest.raises(PySparkException, match="customer_zip_code_prefix"):
         W.ingest_drops(spark, rows, W.CUSTOMERS, strict, [date(2025, 3, 3)])
