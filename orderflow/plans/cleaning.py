@@ -133,7 +133,7 @@ def record_outcomes(records: DataFrame) -> DataFrame:
     which spreads evenly however skewed the keys are.
     """
     decoded = decode_records(records, keep=["sequence_number"])
-    events = parse_events(decoded, "json_str", ALL_PAYLOAD, keep=["sequence_number", "json_str"])
+    events = parse_events(decoded, "json_str", ALL_PAYLOAD, keep=["sequence_number"])
     d = F.col("data")
     is_order = F.col("event_type") == "ORDER_SNAPSHOT"
     is_item = F.col("event_type") == "ITEM_ADDED"
@@ -151,10 +151,7 @@ def record_outcomes(records: DataFrame) -> DataFrame:
         .when(is_payment & ~F.coalesce(value > 0, F.lit(False)), "bad_payment_value")
     )
     sub_key = F.when(is_item, item_id).when(is_payment, truncated_int(d["payment_sequential"]))
-    checked = events.select(
-        "sequence_number", "json_str", "event_type", "order_id", sub_key.alias("sub_key"), failed.alias("failed")
-    )
-    return checked
+    return events.select("sequence_number", "event_type", "order_id", sub_key.alias("sub_key"), failed.alias("failed"))
 
 
 def rejected_records_job(spark: SparkSession, data_dir: str, keep_dir: str | None = None) -> DataFrame:
@@ -162,14 +159,20 @@ def rejected_records_job(spark: SparkSession, data_dir: str, keep_dir: str | Non
 
     The rejected records themselves, with their text and outcome, are written
     as Parquet under ``keep_dir`` (a new folder under the storage root by
-    default) for inspection.
+    default) for inspection. Only the narrow per-record outcome is
+    checkpointed; record text is joined back for rejected records alone, on
+    the unique sequence number.
     """
-    checked = record_outcomes(event_records(spark, data_dir)).checkpoint()
+    records = event_records(spark, data_dir)
+    checked = record_outcomes(records).checkpoint()
     valid = checked.filter(F.col("failed").isNull())
     winners = valid.groupBy("event_type", "order_id", "sub_key").agg(F.min("sequence_number").alias("sequence_number"))
     flagged = checked.join(winners.select("sequence_number", F.lit(True).alias("first")), "sequence_number", "left")
     outcome = F.coalesce(F.col("failed"), F.when(F.col("first"), F.lit("kept")).otherwise(F.lit("duplicate")))
-    outcomes = flagged.select("sequence_number", "event_type", outcome.alias("outcome"), "json_str").checkpoint()
+    outcomes = flagged.select("sequence_number", "event_type", outcome.alias("outcome"))
+    rejected = outcomes.filter(F.col("outcome") != "kept").join(
+        decode_records(records, keep=["sequence_number", "arrival_ts"]), "sequence_number"
+    )
     target = keep_dir or new_run_folder(spark, "rejected_records")
-    outcomes.filter(F.col("outcome") != "kept").write.mode("overwrite").partitionBy("outcome").parquet(target)
+    rejected.write.mode("errorifexists").partitionBy("outcome").parquet(target)
     return outcomes.groupBy("event_type", "outcome").agg(F.count("*").alias("records"))

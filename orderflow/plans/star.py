@@ -39,18 +39,19 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and current rows of each warehouse table after each daily run."""
     store = W.built_warehouse(spark, data_dir)
     runs = [(r.run_date, r.attempt) for r in store.runs()]
+    # one row per run date: the frame every table's counts are laid on, so empty tables show zeros
+    days = spark.createDataFrame([(d,) for d, _ in runs], "run_date date")
     out = []
     for dim in (W.CUSTOMERS, W.PRODUCTS):
         versions = store.read(dim.table, spec_ddl(dim.spec), runs)
-        out.append(
-            versions.groupBy("run_date").agg(
-                F.count("*").alias("total_rows"), F.count_if(F.col("is_current")).alias("current_rows")
-            ).withColumn("table_name", F.lit(dim.table))
+        counted = versions.groupBy("run_date").agg(
+            F.count("*").alias("total_rows"), F.count_if(F.col("is_current")).alias("current_rows")
         )
+        out.append(days.join(counted, "run_date", "left").fillna(0, ["total_rows", "current_rows"])
+                   .withColumn("table_name", F.lit(dim.table)))
     added = store.read(W.FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), runs).groupBy("run_date").count()
     # one row per run date, so the running total is a tiny window
     running = F.sum("count").over(Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0))
-    days = spark.createDataFrame([(d,) for d, _ in runs], "run_date date")
     fact = days.join(added, "run_date", "left").fillna(0, ["count"]).select(
         "run_date", running.alias("total_rows"), running.alias("current_rows"), F.lit(W.FACT).alias("table_name")
     )
