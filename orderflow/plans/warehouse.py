@@ -121,9 +121,6 @@ class WarehouseRun:
         self.written: dict[str, tuple[date, str]] = {}
 
     # -- reading -----------------------------------------------------------
-    def _prev_day(self) -> date | None:
-        return self.previous.run_date if self.previous else None
-
     def _committed_runs(self) -> list[tuple[date, str]]:
         return [(r.run_date, r.attempt) for r in self.log if r.run_date < self.day]
 

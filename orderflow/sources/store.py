@@ -54,10 +54,6 @@ class TableStore:
     def committed(self, upto: date | None = None) -> list[Row]:
         return [r for r in self.runs() if upto is None or r.run_date <= upto]
 
-    def last_run(self, before: date | None = None) -> Row | None:
-        runs = [r for r in self.runs() if before is None or r.run_date < before]
-        return runs[-1] if runs else None
-
     def read(self, name: str, ddl: str, runs: list[tuple[date, str]]) -> DataFrame:
         """Rows of the given (run_date, attempt) folders, with a ``run_date`` column."""
         paths = [self.attempt_path(name, d, a) for d, a in runs]
