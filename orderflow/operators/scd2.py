@@ -87,6 +87,47 @@ def open_versions(rows: DataFrame, as_of: date, now: datetime | None = None) ->
     )
 
 
+def scd2_changes(
+    current: DataFrame,
+    latest: DataFrame,
+    key: str,
+    surrogate: str,
+    tracked: Sequence[str],
+    as_of: date,
+    max_key: int,
+    now: datetime | None = None,
+) -> tuple[DataFrame, DataFrame, int]:
+    """What a merge changes: new versions, closures of replaced versions, and the highest key.
+
+    ``current`` holds current versions (at least those of the staged keys);
+    ``latest`` at most one staged row per natural key with the dimension's
+    attribute columns; ``max_key`` is the highest key ever given. Closures are
+    (surrogate key, expiration_date = as_of - 1). Which new version gets which
+    new key is left open; keys are fixed once written.
+    """
+    staged_current = current.join(latest.select(key), key, "left_semi")
+    compared = compare_with_current(staged_current, latest, key, surrogate, tracked)
+    expire = F.lit((as_of - timedelta(days=1)).isoformat()).cast("date")
+    closures = compared.filter(F.col("_current_key").isNotNull() & F.col("_changed")).select(
+        F.col("_current_key").alias(surrogate), expire.alias("expiration_date")
+    )
+    inserting = compared.filter(F.col("_current_key").isNull() | F.col("_changed")).select(latest.columns)
+    keyed, top = assign_keys_counted(open_versions(inserting, as_of, now), surrogate, start=max_key)
+    return keyed, closures, top
+
+
+def apply_closures(versions: DataFrame, closures: DataFrame, surrogate: str) -> DataFrame:
+    """Versions with their closures applied: expiration date set and no longer current."""
+    closed = closures.select(F.col(surrogate).alias("_closed_key"), F.col("expiration_date").alias("_closed_on"))
+    joined = versions.join(closed, F.col(surrogate) == F.col("_closed_key"), "left")
+    return joined.withColumns(
+        {
+            "expiration_date": F.coalesce(F.col("_closed_on"), F.col("expiration_date")),
+            "is_current": F.col("_closed_key").isNull() & F.col("is_current"),
+        }
+    ).drop("_closed_key", "_closed_on")
+
+
 def scd2_merge(
     dim: DataFrame,
     latest: DataFrame,
@@ -98,29 +139,7 @@ def scd2_merge(
     max_key: int,
     now: datetime | None = None,
 ) -> tuple[DataFrame, int]:
-    """The next snapshot of a dimension after merging the newest staged rows, and its highest key.
-
-    ``latest`` holds at most one row per natural key with the dimension's
-    attribute columns; ``max_key`` is the highest key ever given.
-    Which new version gets which new key is left open; keys are fixed once
-    the snapshot is written.
-    """
-    compared = compare_with_current(dim, latest, key, surrogate, tracked)
-    closing = compared.filter(F.col("_current_key").isNotNull() & F.col("_changed")).select(
-        F.col("_current_key").alias(surrogate), F.lit(True).alias("_close")
-    )
-    inserting = compared.filter(F.col("_current_key").isNull() | F.col("_changed")).select(latest.columns)
-    expire = F.lit((as_of - timedelta(days=1)).isoformat()).cast("date")
-    kept = dim.join(closing, surrogate, "left").select(
-        *[
-            F.when(F.col("_close"), expire).otherwise(F.col(c)).alias(c)
-            if c == "expiration_date"
-            else F.when(F.col("_close"), F.lit(False)).otherwise(F.col(c)).alias(c)
-            if c == "is_current"
-            else F.col(c)
-            for c in columns
-        ]
-    )
-    opened = open_versions(inserting, as_of, now)
-    keyed, top = assign_keys_counted(opened, surrogate, start=max_key)
-    return kept.unionByName(keyed.select(*columns)), top
+    """The next whole snapshot of a dimension after merging the newest staged rows, and its highest key."""
+    current = dim.filter(F.col("is_current"))
+    opened, closures, top = scd2_changes(current, latest, key, surrogate, tracked, as_of, max_key, now)
+    return apply_closures(dim, closures, surrogate).select(*columns).unionByName(opened.select(*columns)), top

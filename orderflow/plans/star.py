@@ -42,13 +42,16 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # one row per run date: the frame every table's counts are laid on, so empty tables show zeros
     days = spark.createDataFrame([(d,) for d, _ in runs], "run_date date")
     out = []
+    upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     for dim in (W.CUSTOMERS, W.PRODUCTS):
-        versions = store.read(dim.table, spec_ddl(dim.spec), runs)
-        counted = versions.groupBy("run_date").agg(
-            F.count("*").alias("total_rows"), F.count_if(F.col("is_current")).alias("current_rows")
-        )
-        out.append(days.join(counted, "run_date", "left").fillna(0, ["total_rows", "current_rows"])
-                   .withColumn("table_name", F.lit(dim.table)))
+        opened = store.read(dim.table, spec_ddl(dim.spec), runs).groupBy("run_date").agg(F.count("*").alias("opened"))
+        closed = store.read(dim.closures, dim.closures_ddl, runs).groupBy("run_date").agg(F.count("*").alias("closed"))
+        per_day = days.join(opened, "run_date", "left").join(closed, "run_date", "left").fillna(0, ["opened", "closed"])
+        total = F.sum("opened").over(upto)
+        out.append(per_day.select(
+            "run_date", total.alias("total_rows"), (total - F.sum("closed").over(upto)).alias("current_rows"),
+            F.lit(dim.table).alias("table_name"),
+        ))
     added = store.read(W.FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), runs).groupBy("run_date").count()
     # one row per run date, so the running total is a tiny window
     running = F.sum("count").over(Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0))

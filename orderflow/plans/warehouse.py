@@ -33,7 +33,7 @@ from orderflow.operators import conform as K
 from orderflow.operators import fact as FX
 from orderflow.operators.envelope import ALL_PAYLOAD, decode_records, parse_events
 from orderflow.operators.keys import assign_keys_counted
-from orderflow.operators.scd2 import latest_staged, scd2_merge
+from orderflow.operators.scd2 import apply_closures, latest_staged, scd2_changes
 from orderflow.session import new_run_folder, storage_root
 from orderflow.sources.store import TableStore, spec_ddl
 from orderflow.sources.tables import (
@@ -81,6 +81,15 @@ class Dimension:
     renames: dict
     maximum: str
 
+    @property
+    def closures(self) -> str:
+        """Table of closed versions: (surrogate key, expiration_date), appended per run."""
+        return f"{self.table}_closures"
+
+    @property
+    def closures_ddl(self) -> str:
+        return f"{self.surrogate} bigint, expiration_date date"
+
 
 CUSTOMERS = Dimension(
     "dim_customer", K.DIM_CUSTOMER, "staging_customers", STAGING_CUSTOMERS, "customer_id", "customer_key",
@@ -138,13 +147,14 @@ class WarehouseRun:
         self.written[name] = (self.day, self.attempt)
 
     def snapshot(self, dim: Dimension, committed_only: bool = False) -> DataFrame:
-        """The dimension version written by the latest run (or this run once merged)."""
-        ddl = spec_ddl(dim.spec)
-        if not committed_only and dim.table in self.written:
-            return self.store.read(dim.table, ddl, [self.written[dim.table]]).drop("run_date")
-        if self.previous is None:
-            return self.store.read(dim.table, ddl, []).drop("run_date")
-        return self.store.read(dim.table, ddl, [(self.previous.run_date, self.previous.attempt)]).drop("run_date")
+        """The dimension as of the last committed run, or including this run's merge.
+
+        A dimension is stored as an append-only log of opened versions plus a
+        log of closures; the snapshot applies the closures to the versions.
+        """
+        runs = self._committed_runs()
+        extra = [] if committed_only or dim.table not in self.written else [self.written[dim.table]]
+        return _rebuild(self.store, dim, runs + extra)
 
     # -- steps -------------------------------------------------------------
     def stage_lake(self, records: DataFrame) -> None:
@@ -179,14 +189,16 @@ class WarehouseRun:
         self._write(K.conform(fresh, spec, self.now), dim.staging)
 
     def merge(self, dim: Dimension) -> None:
+        """Merge the newest staged rows: append new versions and closures, never rewrite history."""
         staged = self.store.read(dim.staging, spec_ddl(dim.staging_spec), [self.written[dim.staging]]).drop("run_date")
         newest = latest_staged(staged, dim.key).withColumnsRenamed(dim.renames).select(*dim.attrs)
         max_key = getattr(self.previous, dim.maximum) if self.previous else 0
-        merged, self.maxima[dim.maximum] = scd2_merge(
-            self.snapshot(dim, committed_only=True), newest, dim.key, dim.surrogate, dim.tracked,
-            dim.spec.names, self.day, max_key, self.now,
+        current = self.snapshot(dim, committed_only=True).filter(F.col("is_current"))
+        opened, closures, self.maxima[dim.maximum] = scd2_changes(
+            current, newest, dim.key, dim.surrogate, dim.tracked, self.day, max_key, self.now
         )
-        clustered = merged.repartition(dim.key).sortWithinPartitions(dim.key, "effective_date")
+        clustered = opened.repartition(dim.key).sortWithinPartitions(dim.key)
+        self._write(closures, dim.closures)
         self._write(K.conform(clustered, dim.spec, self.now), dim.table)
 
     def load_fact(self) -> None:
@@ -281,11 +293,15 @@ def built_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
     return _BUILT[key]
 
 
+def _rebuild(store: TableStore, dim: Dimension, runs: list[tuple[date, str]]) -> DataFrame:
+    versions = store.read(dim.table, spec_ddl(dim.spec), runs).drop("run_date")
+    closures = store.read(dim.closures, dim.closures_ddl, runs).drop("run_date")
+    return apply_closures(versions, closures, dim.surrogate).select(*dim.spec.names)
+
+
 def dimension_as_of(store: TableStore, dim: Dimension, day: date | None = None) -> DataFrame:
-    """The dimension snapshot of the last committed run on or before ``day``."""
-    runs = store.committed(day)
-    picked = [(runs[-1].run_date, runs[-1].attempt)] if runs else []
-    return store.read(dim.table, spec_ddl(dim.spec), picked).drop("run_date")
+    """The dimension after the last committed run on or before ``day``."""
+    return _rebuild(store, dim, [(r.run_date, r.attempt) for r in store.committed(day)])
 
 
 def fact_as_of(store: TableStore, day: date | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ registration included:
   uncommitted files); ``orders`` keeps ``purchase_date`` as a partition
   column, so filters on it prune folders;
 * staging and fact tables read the attempts listed in the run log;
-* dimensions read the attempt of the latest committed run.
+* dimensions apply the committed closures to the committed versions.
 """
 
 from __future__ import annotations
@@ -51,12 +51,16 @@ def register_tables(spark: SparkSession, lake_root: str | None, store: TableStor
             )
             names.append(f"{prefix}{table}")
         for table, spec in SNAPSHOTS.items():
+            key = spec.names[0]
+            committed = f"LEFT SEMI JOIN {runs} r ON {{a}}.run_date = r.run_date AND {{a}}.attempt = r.attempt"
+            versions = f"(SELECT v.* FROM parquet.`{store.table_root(table)}` v {committed.format(a='v')})"
+            closures = f"(SELECT c.* FROM parquet.`{store.table_root(table + '_closures')}` c {committed.format(a='c')})"
+            attrs = ", ".join(f"t.`{c}`" for c in spec.names if c not in ("expiration_date", "is_current", "created_at"))
             spark.sql(
-                f"CREATE OR REPLACE TEMP VIEW {prefix}{table} AS SELECT {_columns(spec)} "
-                f"FROM parquet.`{store.table_root(table)}` t "
-                f"LEFT SEMI JOIN (SELECT run_date, attempt FROM {runs} "
-                f"WHERE run_date = (SELECT max(run_date) FROM {runs})) r "
-                f"ON t.run_date = r.run_date AND t.attempt = r.attempt"
+                f"CREATE OR REPLACE TEMP VIEW {prefix}{table} AS SELECT {attrs}, "
+                f"COALESCE(x.expiration_date, t.expiration_date) AS expiration_date, "
+                f"x.`{key}` IS NULL AND t.is_current AS is_current, t.created_at "
+                f"FROM {versions} t LEFT JOIN {closures} x ON t.`{key}` = x.`{key}`"
             )
             names.append(f"{prefix}{table}")
     return names
