@@ -104,13 +104,23 @@ PENDING = "pending_items"  # staged items not yet in the fact, as of each run
 
 
 def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``new`` whose key (nulls equal) is not in ``old``; reads only old's keys."""
-    renamed = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_old_{k}"))
-        cond = c if cond is None else cond & c
-    return new.join(renamed, cond, "left_anti")
+    """Rows of ``new`` whose key (nulls equal) is not in ``old``; reads only old's keys.
+
+    ``old`` (all staged history) is first cut down to the keys that occur in
+    ``new`` (one day) with a semi-join, whose small side Spark can broadcast;
+    the history is then scanned, never shuffled.
+    """
+    def on(left: str, right: str):
+        cond = None
+        for k in keys:
+            c = F.col(f"{left}{k}").eqNullSafe(F.col(f"{right}{k}"))
+            cond = c if cond is None else cond & c
+        return cond
+
+    todays = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    history = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    relevant = history.join(todays, on("_old_", "_new_"), "left_semi")
+    return new.join(relevant, on("", "_old_"), "left_anti")
 
 
 class WarehouseRun:
