@@ -71,18 +71,16 @@ def cleaned_stream(records: DataFrame, dataset: str) -> DataFrame:
     return stamped.select(C.DATASETS[dataset][0])
 
 
-DATE_FILE_SPLITS = 4  # files per purchase date and batch: bounds the share of a hot date in one task
-
-
-def by_purchase_date(orders: DataFrame, splits: int = DATE_FILE_SPLITS) -> DataFrame:
+def by_purchase_date(orders: DataFrame) -> DataFrame:
     """Cluster orders by purchase date before a partitioned write.
 
     Each task then writes few date folders instead of every task writing a
-    small file into every date. A hash of the order id splits each date over
-    ``splits`` tasks, so one very busy date never lands on a single task.
+    small file into every date. In batch writes adaptive execution honours
+    the rebalance by splitting a very busy date over several tasks and
+    merging small ones; in a stream it is a hash by date, so a busy date's
+    share of one task is bounded by the micro-batch size.
     """
-    salt = F.pmod(F.xxhash64("order_id"), F.lit(splits))
-    return orders.repartition("purchase_date", salt)
+    return orders.hint("rebalance", "purchase_date")
 
 
 def _trigger(writer, trigger: str | None):
