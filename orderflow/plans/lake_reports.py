@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.operators import clean as C
 from orderflow.operators import fact as FX
-from orderflow.plans.cleaning import clean_items_job, clean_orders_job, clean_payments_job
+from orderflow.operators.envelope import ORDER_PAYLOAD
+from orderflow.plans.cleaning import clean_items_job, clean_orders_job, clean_payments_job, parsed_records
 from orderflow.sources.tables import event_records
 
 
@@ -156,3 +158,31 @@ def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
 
 def hot_partition_keys_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return hot_keys(event_records(spark, data_dir).select("partition_key"), k)
+
+
+def dropped_status_updates(orders: DataFrame) -> DataFrame:
+    """Orders whose later valid snapshots carry another status than the one the lake kept.
+
+    The lake keeps the first received snapshot per order, so later status
+    changes (shipped, then delivered) never reach it; this lists what was
+    left behind. Both ends come from one grouped minimum and maximum, which
+    pre-aggregate on the map side, so a constantly resent order stays cheap.
+    """
+    ends = orders.groupBy("order_id").agg(
+        F.min(F.struct("sequence_number", "order_status")).alias("_first"),
+        F.max(F.struct("sequence_number", "order_status")).alias("_last"),
+        F.count("*").alias("snapshots"),
+    )
+    return ends.filter(~F.col("_first.order_status").eqNullSafe(F.col("_last.order_status"))).select(
+        "order_id",
+        F.col("_first.order_status").alias("kept_status"),
+        F.col("_last.order_status").alias("latest_status"),
+        "snapshots",
+        F.col("_last.sequence_number").alias("latest_sequence_number"),
+    )
+
+
+def dropped_status_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes the lake's first-received rule left behind, per order."""
+    orders = C.valid_orders(C.project_orders(parsed_records(spark, data_dir, ORDER_PAYLOAD)))
+    return dropped_status_updates(orders)

@@ -79,3 +79,16 @@ total AS (SELECT count(*) AS n FROM event_records)
 SELECT CAST(row_number() OVER (ORDER BY records DESC, partition_key) AS INTEGER) AS rank,
        partition_key, records, records / (SELECT n FROM total) AS share
 FROM counts ORDER BY records DESC, partition_key LIMIT 10"""
+
+DROPPED_STATUS_UPDATES_SQL = f"""{FIRST_SEEN_CTES},
+valid AS (SELECT * FROM orders_typed WHERE order_id IS NOT NULL AND purchase_ts IS NOT NULL),
+ends AS (
+    SELECT order_id,
+           arg_min(order_status, sequence_number) AS kept_status,
+           arg_max(order_status, sequence_number) AS latest_status,
+           count(*) AS snapshots,
+           max(sequence_number) AS latest_sequence_number
+    FROM valid GROUP BY order_id
+)
+SELECT order_id, kept_status, latest_status, snapshots, latest_sequence_number
+FROM ends WHERE kept_status IS DISTINCT FROM latest_status"""

@@ -15,6 +15,7 @@ CASES = [
     ("fact_projection", J.fact_projection_job, S.FACT_PROJECTION_SQL),
     ("reconciliation", J.order_payment_reconciliation_job, S.RECONCILIATION_SQL),
     ("hot_keys", J.hot_partition_keys_job, S.HOT_PARTITION_KEYS_SQL),
+    ("dropped_status_updates", J.dropped_status_updates_job, S.DROPPED_STATUS_UPDATES_SQL),
 ]
 
 
