@@ -57,3 +57,47 @@ def read_csv_extract(spark: SparkSession, path: str, columns: list[str]) -> Data
         ignoreTrailingWhiteSpace=False,
     )
     return as_text(raw)
+
+
+CUSTOMER_DROP_COLUMNS = [
+    "customer_id",
+    "customer_unique_id",
+    "customer_zip_code_prefix",
+    "customer_city",
+    "customer_state",
+]
+PRODUCT_DROP_COLUMNS = [
+    "product_id",
+    "product_category_name",
+    "product_name_lenght",
+    "product_description_lenght",
+    "product_photos_qty",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+]
+
+
+def read_csv_drops(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Rows of every CSV file dropped under ``path``, with the file's path and landing time.
+
+    Columns are taken by position after the header, as text (empty cells are
+    null); ``source_file`` and ``arrived_at`` come from the file's metadata,
+    so each row knows which drop it came from and when that drop landed.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    raw = spark.read.csv(
+        path,
+        header=True,
+        schema=schema,
+        mode="FAILFAST",
+        recursiveFileLookup=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    return raw.select(
+        *columns,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+    )
