@@ -78,3 +78,13 @@ def test_stream_counts_match_batch(spark, sf001):
     assert counts["items"][0] == J.clean_items_job(spark, sf001).count()
     assert counts["payments"][0] == J.clean_payments_job(spark, sf001).count()
     assert counts["raw"][0] == spark.read.parquet(f"{sf001}/event_records.parquet").count()
+
+
+def test_exact_first_received_inside_one_batch(spark, tmp_path):
+    # made-up records: an order resent with a new status, and an exact copy of a record, all in one batch
+    events = [R.order("o1", status="shipped"), R.order("o1", status="delivered"), R.order("o2", status="created")]
+    folder = R.write_records(spark, str(tmp_path / "in"), events + [events[2]])
+    counts = {r.order_status: r.orders for r in L.stream_status_counts_job(spark, folder).collect()}
+    assert counts == {"shipped": 1, "created": 1}
+    lag = L.stream_arrival_lag_job(spark, folder).collect()
+    assert sum(r.records for r in lag) == 4 and sum(r.copies for r in lag) == 1
