@@ -7,13 +7,19 @@ drops that arrived up to D:
    whose keys were never staged before (first received wins, as in the
    stream), conformed to the staging tables;
 2. stage the customer and product drops that arrived on D, each file once;
-   a file that breaks the staging definition is quarantined whole;
-3. merge customers, then products, as type-2 dimensions with as_of = D;
-4. append fact rows for staged items not yet in the fact whose order and
-   current customer and product versions exist, with the payment whose
-   number equals the item number;
+   rows that break the staging definition are set aside and reported (or,
+   in a strict load, fail it);
+3. merge customers, then products, as type-2 dimensions with as_of = D,
+   appending new versions and closures;
+4. append fact rows for staged items not yet in the fact (the previous
+   run's pending items plus D's new items) whose order and current customer
+   and product versions exist, with the payment whose number equals the item
+   number; the rest stay pending;
 5. commit the run in the ``_runs`` log, with the highest keys given.
 
+Steps 1 and 2-3 for customers and for products are independent and are
+submitted side by side.
+
 A run that is already committed is skipped, so a second refresh of a date
 changes nothing. Every table is stored through ``TableStore``, so readers
 never see a half-written run and a retry needs no clean-up.
@@ -126,7 +132,7 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFram
 class WarehouseRun:
     """One business date's refresh against a ``TableStore``."""
 
-    def __init__(self, store: TableStore, day: date, now: datetime | None = None, on_bad_file: str = "quarantine"):
+    def __init__(self, store: TableStore, day: date, now: datetime | None = None, on_bad_rows: str = "set_aside"):
         self.store = store
         self.spark = store.spark
         self.day = day
@@ -136,7 +142,7 @@ class WarehouseRun:
         before = [r for r in self.log if r.run_date < day]
         self.previous = before[-1] if before else None
         self.maxima: dict[str, int] = {}
-        self.on_bad_file = on_bad_file
+        self.on_bad_rows = on_bad_rows
         self.written: dict[str, tuple[date, str]] = {}
 
     # -- reading -----------------------------------------------------------
@@ -181,14 +187,14 @@ class WarehouseRun:
         """Append the attribute rows of files that arrived on this date, each file once.
 
         Rows that break the staging definition either fail the load
-        (``on_bad_file='fail'``) or are set aside and reported per file with
+        (``on_bad_rows='fail'``) or are set aside and reported per file with
         the rule they break, while the file's other rows load.
         """
         spec = dim.staging_spec
         today = arrived_between(rows, "arrived_at", self.day, self.day)
         loaded = self.committed(dim.staging, spec_ddl(spec)).select("source_file").distinct()
         fresh = today.join(loaded, "source_file", "left_anti")
-        if self.on_bad_file == "quarantine":
+        if self.on_bad_rows == "set_aside":
             flagged = fresh.withColumn("_violation", K.violations(fresh, spec))
             bad = flagged.filter(F.col("_violation").isNotNull()).groupBy("source_file", "_violation").agg(
                 F.count("*").alias("rows")
@@ -275,7 +281,7 @@ def refresh(
     store: TableStore,
     days: list[date] | None = None,
     now: datetime | None = None,
-    on_bad_file: str = "quarantine",
+    on_bad_rows: str = "set_aside",
 ) -> TableStore:
     """Run the daily refresh for each date, in order, against ``store``."""
     storage_root(spark)
@@ -283,7 +289,7 @@ def refresh(
     customers = read_table(spark, data_dir, CUSTOMER_FILES)
     products = read_table(spark, data_dir, PRODUCT_FILES)
     for day in days or business_days(spark, data_dir):
-        WarehouseRun(store, day, now, on_bad_file).run(records, customers, products)
+        WarehouseRun(store, day, now, on_bad_rows).run(records, customers, products)
     return store
 
 
@@ -338,16 +344,17 @@ def ingest_drops(
     dim: Dimension,
     store: TableStore,
     days: list[date],
-    on_bad_file: str = "fail",
+    on_bad_rows: str = "fail",
 ) -> DataFrame:
     """Load attribute-file drops into staging, one run per arrival date, each file once.
 
-    With ``on_bad_file='fail'`` a value that breaks the staging definition
-    fails the load; with 'quarantine' the file is set aside whole.
+    With ``on_bad_rows='fail'`` a value that breaks the staging definition
+    fails the load; with 'set_aside' the breaking rows are set aside and
+    reported while the rest of the file loads.
     """
     storage_root(spark)
     for day in days:
-        run = WarehouseRun(store, day, on_bad_file=on_bad_file)
+        run = WarehouseRun(store, day, on_bad_rows=on_bad_rows)
         if any(r.run_date == day for r in run.log):
             continue
         run.stage_files(rows, dim)

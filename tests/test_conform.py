@@ -57,10 +57,10 @@ def test_drops_load_once_and_bad_rows_are_set_aside(spark, tmp_path):
         ("c3", "u3", "2", "Town", "AA", "customers/b.csv", T0),
     ])
     store = TableStore(spark, str(tmp_path / "q"))
-    staged = W.ingest_drops(spark, rows, W.CUSTOMERS, store, [date(2025, 3, 3)], on_bad_file="quarantine")
+    staged = W.ingest_drops(spark, rows, W.CUSTOMERS, store, [date(2025, 3, 3)], on_bad_rows="set_aside")
     assert sorted(r.customer_id for r in staged.collect()) == ["c1", "c3"]
     again = W.ingest_drops(spark, rows, W.CUSTOMERS, store, [date(2025, 3, 3), date(2025, 3, 4)],
-                           on_bad_file="quarantine")
+                           on_bad_rows="set_aside")
     assert again.count() == 2
     strict = TableStore(spark, str(tmp_path / "s"))
     with pytest.raises(PySparkException, match="customer_zip_code_prefix"):
