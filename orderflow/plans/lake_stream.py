@@ -33,11 +33,18 @@ def _landed(spark: SparkSession, data_dir: str, folder: str, first=None, last=No
 
 
 def run_lake(spark: SparkSession, landing: str, paths: P.LakePaths, trigger: str | None = "availableNow",
-             datasets=P.DATASETS) -> None:
-    """Run the lake queries over everything landed so far, then stop them."""
+             datasets=P.DATASETS, clean_from_archive: bool = False) -> None:
+    """Run the lake queries over everything landed so far, then stop them.
+
+    Reading from the archive, the raw query runs first so the cleaners see
+    every archived line of this run.
+    """
     P.use_rocksdb_state(spark)
     records = record_stream(spark, "parquet", landing)
-    P.drain(P.start_lake_queries(records, paths, trigger, datasets))
+    if clean_from_archive and "raw" in datasets:
+        P.drain(P.start_lake_queries(records, paths, trigger, ("raw",)))
+        datasets = tuple(d for d in datasets if d != "raw")
+    P.drain(P.start_lake_queries(records, paths, trigger, datasets, clean_from_archive))
 
 
 def lake_counts(spark: SparkSession, paths: P.LakePaths, datasets=P.DATASETS) -> DataFrame:

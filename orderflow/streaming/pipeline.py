@@ -61,8 +61,12 @@ def archive_lines(records: DataFrame) -> DataFrame:
 
 
 def cleaned_stream(records: DataFrame, dataset: str) -> DataFrame:
-    """Cleaned rows of one dataset as a stream: project, validate, then first-seen per key."""
-    events = parse_events(decode_records(records, keep=["sequence_number"]), "json_str", _PAYLOADS[dataset])
+    """Cleaned rows of one dataset as a stream: project, validate, then first-seen per key.
+
+    ``records`` holds raw records (``data`` bytes) or archived lines (``json_str``).
+    """
+    text = records if "json_str" in records.columns else decode_records(records, keep=["sequence_number"])
+    events = parse_events(text, "json_str", _PAYLOADS[dataset])
     valid = _PROJECT[dataset](events).filter(_VALID[dataset]())
     firsts = valid.dropDuplicates(C.DATASETS[dataset][1]).drop("sequence_number")
     stamped = C.with_clock(firsts)
@@ -89,20 +93,32 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def archive_stream(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """The raw archive as a stream source; its sink log exposes only committed lines."""
+    return spark.readStream.schema("json_str string, sequence_number bigint").json(paths.data("raw"))
+
+
 def start_lake_queries(
     records: DataFrame,
     paths: LakePaths,
     trigger: str | None = "availableNow",
     datasets: tuple[str, ...] = DATASETS,
+    clean_from_archive: bool = False,
 ) -> dict[str, StreamingQuery]:
-    """Start the archive and the cleaned sinks; each query has its own checkpoint."""
+    """Start the archive and the cleaned sinks; each query has its own checkpoint.
+
+    With ``clean_from_archive`` the cleaned sinks read the raw archive instead
+    of the source, so the stream service is read once and every cleaned row
+    comes from an archived line; they then trail the archive by one trigger.
+    """
     queries = {}
     for dataset in datasets:
         if dataset == "raw":
             out = archive_lines(records)
             writer = out.writeStream.format("json")
         else:
-            out = cleaned_stream(records, dataset)
+            source = archive_stream(records.sparkSession, paths) if clean_from_archive else records
+            out = cleaned_stream(source, dataset)
             if dataset == "orders":
                 out = by_purchase_date(out)
             writer = out.writeStream.format("parquet")

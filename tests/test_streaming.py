@@ -88,3 +88,18 @@ def test_exact_first_received_inside_one_batch(spark, tmp_path):
     assert counts == {"shipped": 1, "created": 1}
     lag = L.stream_arrival_lag_job(spark, folder).collect()
     assert sum(r.records for r in lag) == 4 and sum(r.copies for r in lag) == 1
+
+
+def test_cleaning_from_the_archive_matches_cleaning_from_the_source(spark, source, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_records(source, landing, None, date(2025, 3, 5))
+    direct, archived = P.LakePaths(str(tmp_path / "direct")), P.LakePaths(str(tmp_path / "archived"))
+    L.run_lake(spark, landing, direct)
+    L.run_lake(spark, landing, archived, clean_from_archive=True)
+    land_records(source, landing, date(2025, 3, 6), None)
+    L.run_lake(spark, landing, direct)
+    L.run_lake(spark, landing, archived, clean_from_archive=True)
+    for dataset in ("orders", "items", "payments"):
+        a = P.read_lake(spark, direct, dataset).drop("ingested_at")
+        b = P.read_lake(spark, archived, dataset).drop("ingested_at")
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
