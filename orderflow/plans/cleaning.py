@@ -1,7 +1,7 @@
 """Batch cleaning of the stream records: the lake's three datasets and their steps.
 
 Every job reads ``event_records`` of a data folder and returns a DataFrame;
-reference SQL for each lives in ``cleaning_sql``. The full pipeline parses
+expected-result SQL for each lives in ``cleaning_sql``. The full pipeline parses
 each record once, routes it by exact event type, types the payload,
 validates, and keeps the first received valid row per key.
 """

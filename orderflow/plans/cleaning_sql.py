@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stream-record cleaning jobs.
+"""Expected-result SQL (DuckDB dialect) for the stream-record cleaning jobs.
 
 Each constant states, over the input tables registered as views under their
 own names, what one cleaning job returns. The test suite runs them with

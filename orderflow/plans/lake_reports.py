@@ -3,7 +3,7 @@
 Each job of (spark, data_dir) cleans the stream records of that folder and
 aggregates them. Aggregations pre-aggregate on the map side before their
 shuffle; top-k reports use Spark's ordered limit, which keeps k rows per
-partition instead of sorting everything. Reference SQL is in
+partition instead of sorting everything. Expected-result SQL is in
 ``lake_reports_sql``.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lake reports, over the input tables."""
+"""Expected-result SQL (DuckDB dialect) for the lake reports, over the input tables."""
 
 from orderflow.plans.cleaning_sql import FIRST_SEEN_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stream jobs whose results are fixed."""
+"""Expected-result SQL (DuckDB dialect) for the stream jobs whose results are fixed."""
 
 from orderflow.plans.cleaning_sql import PARSED_RECORDS_CTE
 from orderflow.plans.lake_reports_sql import CLEAN_CTES

@@ -2,7 +2,7 @@
 
 One lazy plan per job: the three extracts are read as text, wrapped as
 events, mixed, optionally sampled, encoded, and written by any Spark writer.
-Reference SQL for the deterministic parts is in ``publishing_sql``.
+Expected-result SQL for the deterministic parts is in ``publishing_sql``.
 """
 
 from __future__ import annotations

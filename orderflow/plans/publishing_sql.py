@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the producer jobs without a clock."""
+"""Expected-result SQL (DuckDB dialect) for the producer jobs without a clock."""
 
 CSV_SOURCE_SQL = """
 SELECT COALESCE(order_id, '') AS order_id, COALESCE(customer_id, '') AS customer_id,

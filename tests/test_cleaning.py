@@ -1,4 +1,4 @@
-"""Cleaning jobs compared with their reference SQL over the sf0.01 tables."""
+"""Cleaning jobs compared with their expected-result SQL over the sf0.01 tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Lake reports compared with their reference SQL over the sf0.01 tables."""
+"""Lake reports compared with their expected-result SQL over the sf0.01 tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Reference SQL comparisons on the small copy of the tables with nulls, repeated rows and keys."""
+"""Expected-result SQL comparisons on the small copy of the tables with nulls, repeated rows and keys."""
 
 import os
 
