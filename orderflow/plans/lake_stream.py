@@ -229,13 +229,15 @@ def stream_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = parse_events(marked, "json_str", [], keep=keep).select(*keep, "event_type")
     flags = flag_repeats(narrow, "digest", "sequence_number", ["hour", "event_type"],
                          "hour timestamp_ntz, event_type string, is_copy boolean")
-    q = (flags.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoints/flags")
-         .trigger(availableNow=True).start(f"{folder}/flags"))
-    q.awaitTermination()
-    stored = spark.read.parquet(f"{folder}/flags")
-    return stored.groupBy("hour", "event_type").agg(
+    health = flags.groupBy("hour", "event_type").agg(
         F.count("*").alias("records"), F.count_if("is_copy").alias("copies")
-    ).select(F.col("hour").cast("timestamp").alias("hour"), "event_type", "records", "copies")
+    )
+    q = (health.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{folder}/health"))
+         .option("checkpointLocation", f"{folder}/checkpoints/health").trigger(availableNow=True).start())
+    q.awaitTermination()
+    latest = latest_rows(spark, f"{folder}/health", ["hour", "event_type"],
+                         "hour timestamp_ntz, event_type string, records bigint, copies bigint")
+    return latest.select(F.col("hour").cast("timestamp").alias("hour"), "event_type", "records", "copies")
 
 
 def lake_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
