@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from orderflow.operators import clean as C
 from orderflow.operators import conform as K
 from orderflow.operators.envelope import ORDER_PAYLOAD, decode_records, parse_events
-from orderflow.plans.warehouse import business_days
+from orderflow.plans.warehouse import built_warehouse, business_days
 from orderflow.session import new_run_folder
+from orderflow.sources.catalog import register_tables
 from orderflow.sources.tables import event_records
 from orderflow.streaming import pipeline as P
 from orderflow.streaming.epochs import epoch_writer, latest_rows
@@ -242,9 +243,6 @@ def stream_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lake, staging and warehouse table registered by name; rows per name."""
-    from orderflow.plans.warehouse import built_warehouse
-    from orderflow.sources.catalog import register_tables
-
     folder = new_run_folder(spark, "lake_tables")
     paths = P.LakePaths(folder)
     run_lake(spark, _landed(spark, data_dir, folder), paths, datasets=("orders", "items", "payments"))
