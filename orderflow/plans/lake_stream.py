@@ -168,14 +168,14 @@ def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str) -> dict[
 STAGING_SPECS = {"orders": K.STAGING_ORDERS, "items": K.STAGING_ITEMS, "payments": K.STAGING_PAYMENTS}
 
 
-def ingest_staging(spark: SparkSession, lake: P.LakePaths, staging_root: str, dataset: str) -> None:
-    """Append lake files not yet ingested to a staging table; the file source remembers them."""
+def start_staging_ingest(spark: SparkSession, lake: P.LakePaths, staging_root: str, dataset: str):
+    """Start appending lake files not yet ingested to a staging table; the file source remembers them."""
     sample = spark.read.parquet(lake.data(dataset))
     stream = spark.readStream.schema(sample.schema).parquet(lake.data(dataset))
     conformed = K.conform(stream, STAGING_SPECS[dataset])
-    q = (conformed.writeStream.format("parquet").option("checkpointLocation", f"{staging_root}/_checkpoints/{dataset}")
-         .trigger(availableNow=True).start(f"{staging_root}/{dataset}"))
-    q.awaitTermination()
+    return (conformed.writeStream.format("parquet")
+            .option("checkpointLocation", f"{staging_root}/_checkpoints/{dataset}")
+            .trigger(availableNow=True).start(f"{staging_root}/{dataset}"))
 
 
 def ingest_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +190,8 @@ def ingest_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in business_days(spark, data_dir):
         land_records(records, landing, day, day)
         run_lake(spark, landing, paths, datasets=("orders", "items", "payments"))
+        P.drain({d: start_staging_ingest(spark, paths, staging, d) for d in STAGING_SPECS})
         for dataset in STAGING_SPECS:
-            ingest_staging(spark, paths, staging, dataset)
             total = spark.read.parquet(f"{staging}/{dataset}").count()
             counts.append((day, dataset, total - totals[dataset], total))
             totals[dataset] = total

@@ -103,3 +103,15 @@ def test_cleaning_from_the_archive_matches_cleaning_from_the_source(spark, sourc
         a = P.read_lake(spark, direct, dataset).drop("ingested_at")
         b = P.read_lake(spark, archived, dataset).drop("ingested_at")
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_staging_ingest_appends_each_lake_file_once(spark, sf001):
+    from orderflow.plans import cleaning as J
+    rows = L.ingest_staging_job(spark, sf001).collect()
+    last = max(r.run_date for r in rows)
+    totals = {r.table_name: r.total for r in rows if r.run_date == last}
+    assert totals == {"orders": J.clean_orders_job(spark, sf001).count(),
+                      "items": J.clean_items_job(spark, sf001).count(),
+                      "payments": J.clean_payments_job(spark, sf001).count()}
+    for table in totals:
+        assert sum(r.added for r in rows if r.table_name == table) == totals[table]
