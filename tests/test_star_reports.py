@@ -105,3 +105,18 @@ def test_blocked_and_unattached_partition_the_leftovers(spark, sf01):
     unattached = S.unattached_payments_job(spark, sf01)
     attached = S.load_fact_job(spark, sf01).filter("payment_sequential is not null").count()
     assert unattached.count() + attached == J.clean_payments_job(spark, sf01).count()
+
+
+def test_delivery_quantiles_within_rank_bound(spark, sf01):
+    import math
+    rows = S._delivered_with_state(spark, sf01).select("customer_state", "delivery_days").collect()
+    by_state = defaultdict(list)
+    for r in rows:
+        by_state[r.customer_state].append(r.delivery_days)
+    for q in S.delivery_days_quantiles_job(spark, sf01).collect():
+        values = sorted(v for v in by_state[q.customer_state] if v is not None)
+        assert q.n == len(by_state[q.customer_state])
+        for p, got in ((0.5, q.p50), (0.9, q.p90)):
+            target = math.ceil(p * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(values) + 1e-9, (q.customer_state, p)
