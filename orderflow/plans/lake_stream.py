@@ -9,6 +9,7 @@ instead. Outputs live in a new folder under the storage root.
 
 from __future__ import annotations
 
+import time
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,15 +118,20 @@ def stream_restart_job(spark: SparkSession, data_dir: str, split: date = date(20
 
 
 def live_stream_exactly_once_job(
-    spark: SparkSession, data_dir: str, trigger: str = "5 seconds", split: date = date(2025, 3, 5)
+    spark: SparkSession,
+    data_dir: str,
+    trigger: str = "5 seconds",
+    split: date = date(2025, 3, 5),
+    interrupt_after: float = 1.5,
 ) -> DataFrame:
-    """The lake stream on a processing-time trigger, interrupted and resumed while records arrive.
-
-    The queries run continuously on the trigger; the first wave of records
-    (arrived up to ``split``) lands while they run, then every query is
-    stopped as if the driver died, restarted on the same checkpoints, and the
-    second wave lands. Rows and keys per output equal one batch over all
-    records: no loss, no repeats.
+    """The lake stream on a processing-time trigger, killed mid-batch and resumed, while records arrive.
+
+    For each of two waves of records (arrived up to ``split``, then the rest)
+    the queries start on the trigger, are stopped ``interrupt_after`` seconds
+    later wherever they are (a micro-batch may be half written), then start
+    again on the same checkpoints and run until drained. Uncommitted batches
+    are redone; the sinks' commit logs hide their partial files. Rows and keys
+    per output equal one batch over all records: no loss, no repeats.
     """
     folder = new_run_folder(spark, "live_stream")
     paths = P.LakePaths(folder)
@@ -134,8 +140,11 @@ def live_stream_exactly_once_job(
     P.use_rocksdb_state(spark)
     for first, last in ((None, split), (split + timedelta(days=1), None)):
         land_records(records, landing, first, last)
-        queries = P.start_lake_queries(record_stream(spark, "parquet", landing), paths, trigger)
-        P.drain(queries)
+        interrupted = P.start_lake_queries(record_stream(spark, "parquet", landing), paths, trigger)
+        time.sleep(interrupt_after)
+        for q in interrupted.values():
+            q.stop()
+        P.drain(P.start_lake_queries(record_stream(spark, "parquet", landing), paths, trigger))
     return lake_counts(spark, paths)
 
 

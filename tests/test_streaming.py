@@ -115,3 +115,10 @@ def test_staging_ingest_appends_each_lake_file_once(spark, sf001):
                       "payments": J.clean_payments_job(spark, sf001).count()}
     for table in totals:
         assert sum(r.added for r in rows if r.table_name == table) == totals[table]
+
+
+def test_killed_mid_batch_and_resumed_counts_once(spark, sf001):
+    killed = {r.dataset: (r.rows, r.keys) for r in
+              L.live_stream_exactly_once_job(spark, sf001, trigger="1 second", interrupt_after=1.0).collect()}
+    whole = {r.dataset: (r.rows, r.keys) for r in L.stream_to_lake_job(spark, sf001).collect()}
+    assert killed == whole
