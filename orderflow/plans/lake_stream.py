@@ -49,6 +49,31 @@ def run_lake(spark: SparkSession, landing: str, paths: P.LakePaths, trigger: str
     P.drain(P.start_lake_queries(records, paths, trigger, datasets, clean_from_archive))
 
 
+def stream_state_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of de-duplication state per cleaned dataset after each micro-batch, one batch per arrival date.
+
+    The state keeps every key ever seen, so its size tracks the key space;
+    this is what the state store must hold as the stream grows.
+    """
+    folder = new_run_folder(spark, "state_size")
+    paths = P.LakePaths(folder)
+    landing = f"{folder}/landing"
+    records = event_records(spark, data_dir)
+    P.use_rocksdb_state(spark)
+    sizes = []
+    for day in business_days(spark, data_dir):
+        land_records(records, landing, day, day)
+        queries = P.start_lake_queries(record_stream(spark, "parquet", landing), paths, "availableNow",
+                                       ("orders", "items", "payments"))
+        P.drain(queries)
+        for dataset, q in queries.items():
+            for progress in q.recentProgress:
+                operators = progress.get("stateOperators") or []
+                if operators and progress.get("numInputRows", 0) > 0:
+                    sizes.append((day, dataset, int(progress["batchId"]), int(operators[0]["numRowsTotal"])))
+    return spark.createDataFrame(sizes, "run_date date, dataset string, batch_id bigint, state_rows bigint")
+
+
 def lake_counts(spark: SparkSession, paths: P.LakePaths, datasets=P.DATASETS) -> DataFrame:
     return P.dataset_counts(spark, {d: P.read_lake(spark, paths, d) for d in datasets})
 

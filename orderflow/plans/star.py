@@ -374,3 +374,25 @@ def quarantined_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
         for dim in (W.CUSTOMERS, W.PRODUCTS)
     ]
     return parts[0].unionByName(parts[1]).select("run_date", "table_name", "source_file", "violation", "rows")
+
+
+def fact_version_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension: fact rows, and those whose referenced version is no longer current.
+
+    Facts keep the version that was current at load time; this shows how
+    many now point at a closed version, and how many business days before
+    the last run the oldest of them loaded.
+    """
+    store, _, customers, products = _final(spark, data_dir)
+    fact = store.read_committed(W.FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS))  # keeps each row's run date
+    as_of = F.lit(_last_day(store).isoformat()).cast("date")
+    parts = []
+    for name, dim, key in (("customer", customers, "customer_key"), ("product", products, "product_key")):
+        joined = fact.select(key, "run_date").join(dim.select(key, "is_current"), key, "left")
+        stale = ~F.coalesce(F.col("is_current"), F.lit(True))
+        parts.append(joined.agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(stale).alias("stale_rows"),
+            F.max(F.when(stale, F.datediff(as_of, F.col("run_date")))).alias("max_days_since_load"),
+        ).select(F.lit(name).alias("dimension"), "fact_rows", "stale_rows", "max_days_since_load"))
+    return parts[0].unionByName(parts[1])

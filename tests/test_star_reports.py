@@ -120,3 +120,12 @@ def test_delivery_quantiles_within_rank_bound(spark, sf01):
             target = math.ceil(p * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(values) + 1e-9, (q.customer_state, p)
+
+
+def test_fact_version_drift_counts_closed_versions(spark, sf01):
+    drift = {r.dimension: r for r in S.fact_version_drift_job(spark, sf01).collect()}
+    fact = S.load_fact_job(spark, sf01)
+    closed = S.scd2_customer_job(spark, sf01).filter("not is_current").select("customer_key")
+    assert drift["customer"].fact_rows == fact.count()
+    assert drift["customer"].stale_rows == fact.join(closed, "customer_key", "left_semi").count()
+    assert drift["customer"].max_days_since_load is None or 0 <= drift["customer"].max_days_since_load <= 6
