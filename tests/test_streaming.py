@@ -122,3 +122,14 @@ def test_killed_mid_batch_and_resumed_counts_once(spark, sf001):
               L.live_stream_exactly_once_job(spark, sf001, trigger="1 second", interrupt_after=1.0).collect()}
     whole = {r.dataset: (r.rows, r.keys) for r in L.stream_to_lake_job(spark, sf001).collect()}
     assert killed == whole
+
+
+def test_state_size_ends_at_the_number_of_keys(spark, sf001):
+    from orderflow.plans import cleaning as J
+    sizes = L.stream_state_size_job(spark, sf001).collect()
+    final = {}
+    for r in sorted(sizes, key=lambda r: r.batch_id):
+        final[r.dataset] = r.state_rows
+    assert final == {"orders": J.clean_orders_job(spark, sf001).count(),
+                     "items": J.clean_items_job(spark, sf001).count(),
+                     "payments": J.clean_payments_job(spark, sf001).count()}
