@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 def epoch_writer(root: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{root}/epoch={epoch_id}/attempt={uuid.uuid4().hex[:12]}")
+        attempt = "a" + uuid.uuid4().hex[:12]  # a letter first: never read back as a number
+        batch.write.mode("errorifexists").parquet(f"{root}/epoch={epoch_id}/attempt={attempt}")
 
     return write
 
