@@ -81,3 +81,21 @@ def test_fact_files_split_by_customer_and_sorted(spark, sf01):
     for f, seq in by_file.items():
         assert seq == sorted(seq, key=lambda t: (t[0] is not None, t[0] or 0, t[1])), f
     assert per_key.count() > 0
+
+
+def test_fact_amounts_round_half_up_and_overflow_fails(spark):
+    from decimal import Decimal
+
+    from orderflow.operators.fact import fact_projection
+    # made-up joined rows for the test
+    ddl = ("order_id string, order_item_id int, purchase_ts timestamp_ntz, approved_ts timestamp_ntz, "
+           "delivered_ts timestamp_ntz, order_status string, seller_id string, payment_type string, "
+           "payment_sequential int, payment_installments int, price double, freight_value double, "
+           "payment_value double, delivery_days int, delivery_delay_days int")
+    row = ("o1", 1, datetime(2020, 3, 6, 10), None, datetime(2020, 3, 9, 1), "delivered", "s1", None, None, None,
+           1.005, 7.25, None, 3, -4)
+    out = fact_projection(spark.createDataFrame([row], ddl)).first()
+    assert out.item_price == Decimal("1.01") and out.freight_value == Decimal("7.25") and out.payment_value is None
+    assert out.purchase_date_key == 20200306 and out.approved_date_key is None
+    with pytest.raises(PySparkException):
+        fact_projection(spark.createDataFrame([row[:10] + (1e17,) + row[11:]], ddl)).collect()
