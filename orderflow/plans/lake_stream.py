@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import clean as C
 from orderflow.operators import conform as K
-from orderflow.operators.envelope import ORDER_PAYLOAD, decode_records, parse_events
+from orderflow.operators.envelope import ALL_PAYLOAD, ORDER_PAYLOAD, decode_records, parse_events
 from orderflow.plans.warehouse import built_warehouse, business_days
 from orderflow.session import new_run_folder
 from orderflow.sources.catalog import register_tables
@@ -185,7 +185,7 @@ def replay_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Parse, validate and de-duplicate archived records (arrival order decides) into Parquet."""
     archive = spark.read.schema("json_str string, sequence_number bigint").json(archive_dir)
-    events = parse_events(archive, "json_str", None, keep=["sequence_number"]).checkpoint()
+    events = parse_events(archive, "json_str", ALL_PAYLOAD, keep=["sequence_number"]).checkpoint()
     out = {}
     for dataset, cleaner in C.CLEANERS.items():
         cleaned = cleaner(events)
