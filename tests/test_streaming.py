@@ -133,3 +133,14 @@ def test_state_size_ends_at_the_number_of_keys(spark, sf001):
     assert final == {"orders": J.clean_orders_job(spark, sf001).count(),
                      "items": J.clean_items_job(spark, sf001).count(),
                      "payments": J.clean_payments_job(spark, sf001).count()}
+
+
+def test_await_any_stops_the_rest(spark, source, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_records(source, landing)
+    records = L.record_stream(spark, "parquet", landing)
+    paths = P.LakePaths(str(tmp_path / "lake"))
+    raw = P.start_lake_queries(records, paths, "availableNow", ("raw",))
+    live = P.start_lake_queries(records, paths, "1 second", ("orders",))
+    P.await_any(spark, {**raw, **live})
+    assert not raw["raw"].isActive and not live["orders"].isActive
