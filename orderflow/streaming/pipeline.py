@@ -163,21 +163,20 @@ def dataset_counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFra
     return out
 
 
-def await_any(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:
-    """Run until any query ends, then stop the others; a failure is raised, not swallowed.
+def await_any(queries: dict[str, StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Run until any of these queries ends, then stop the others; a failure is raised, not swallowed.
 
     This is how a long-running deployment keeps the archive and the cleaned
     sinks together: when one stops, the whole pipeline stops and can be
-    restarted from its checkpoints.
+    restarted from its checkpoints. Only the given queries are watched.
     """
-    spark.streams.resetTerminated()  # forget queries that ended before these started
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries.values()):
+            next(iter(queries.values())).awaitTermination(poll_seconds)
     finally:
         for q in queries.values():
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
     for q in queries.values():
         if q.exception() is not None:
             raise q.exception()

@@ -142,5 +142,5 @@ def test_await_any_stops_the_rest(spark, source, tmp_path):
     paths = P.LakePaths(str(tmp_path / "lake"))
     raw = P.start_lake_queries(records, paths, "availableNow", ("raw",))
     live = P.start_lake_queries(records, paths, "1 second", ("orders",))
-    P.await_any(spark, {**raw, **live})
+    P.await_any({**raw, **live}, poll_seconds=0.5)
     assert not raw["raw"].isActive and not live["orders"].isActive
