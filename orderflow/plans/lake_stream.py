@@ -35,14 +35,15 @@ def _landed(spark: SparkSession, data_dir: str, folder: str, first=None, last=No
 
 
 def run_lake(spark: SparkSession, landing: str, paths: P.LakePaths, trigger: str | None = "availableNow",
-             datasets=P.DATASETS, clean_from_archive: bool = False) -> None:
+             datasets=P.DATASETS, clean_from_archive: bool = False, max_files_per_trigger: int | None = None) -> None:
     """Run the lake queries over everything landed so far, then stop them.
 
     Reading from the archive, the raw query runs first so the cleaners see
-    every archived line of this run.
+    every archived line of this run. ``max_files_per_trigger`` bounds each
+    micro-batch (and so how many rows of one hot key meet in one task).
     """
     P.use_rocksdb_state(spark)
-    records = record_stream(spark, "parquet", landing)
+    records = record_stream(spark, "parquet", landing, max_files_per_trigger=max_files_per_trigger)
     if clean_from_archive and "raw" in datasets:
         P.drain(P.start_lake_queries(records, paths, trigger, ("raw",)))
         datasets = tuple(d for d in datasets if d != "raw")

@@ -144,3 +144,15 @@ def test_await_any_stops_the_rest(spark, source, tmp_path):
     live = P.start_lake_queries(records, paths, "1 second", ("orders",))
     P.await_any({**raw, **live}, poll_seconds=0.5)
     assert not raw["raw"].isActive and not live["orders"].isActive
+
+
+def test_bounded_micro_batches_give_the_same_lake(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/event_records.parquet")
+    landing = str(tmp_path / "landing")
+    for day in range(3, 10):  # one landed file set per arrival date
+        land_records(records.repartition(2), landing, date(2025, 3, day), date(2025, 3, day))
+    paths = P.LakePaths(str(tmp_path / "lake"))
+    L.run_lake(spark, landing, paths, max_files_per_trigger=2)
+    got = {r.dataset: (r.rows, r.keys) for r in L.lake_counts(spark, paths).collect()}
+    whole = {r.dataset: (r.rows, r.keys) for r in L.stream_to_lake_job(spark, sf001).collect()}
+    assert got == whole
