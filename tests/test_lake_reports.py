@@ -45,3 +45,12 @@ def test_top_sellers_within_bound(spark, sf01):
     for seller, revenue in reported.items():
         if seller in exact_all:
             assert abs(revenue - exact_all[seller]) <= 0.01 * abs(exact_all[seller])
+
+
+def test_hot_keys_break_ties_by_key(spark):
+    from orderflow.plans.lake_reports import hot_keys
+    # made-up partition keys for the test
+    keys = ["b"] * 3 + ["a"] * 3 + ["unknown"] * 5 + ["c"]
+    out = hot_keys(spark.createDataFrame([(k,) for k in keys], "partition_key string"), k=3).collect()
+    assert [(r.rank, r.partition_key, r.records) for r in out] == [(1, "unknown", 5), (2, "a", 3), (3, "b", 3)]
+    assert abs(sum(r.share for r in out) - 11 / 12) < 1e-12
