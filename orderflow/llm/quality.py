@@ -26,6 +26,11 @@ WINDOW = 8  # words that count as repeated when they occur together again
 SAMPLE_ROWS = 400
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def words(text: Column) -> Column:
     """The text's words in order."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
@@ -59,16 +64,25 @@ def covered_words(windows: Column) -> Column:
     order, then cover up to ``WINDOW`` words each. Only texts that have equal
     windows are sorted.
     """
-    placed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-    again = F.transform(placed, lambda x, i: F.when(
-        (x["w"] == F.get(placed, i - 1)["w"]) | (x["w"] == F.get(placed, i + 1)["w"]), x["i"]))
-    places = F.array_sort(F.filter(again, lambda i: i.isNotNull()))
-    covered = F.aggregate(
-        places, F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
-        lambda a, i: F.struct((a["n"] + i + WINDOW - F.greatest(i, a["upto"])).alias("n"), (i + WINDOW).alias("upto")),
-        lambda a: a["n"],
-    )
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered).cast("bigint")
+
+    def covered(placed: Column) -> Column:
+        again = F.transform(placed, lambda x, i: F.when(
+            (x["w"] == F.get(placed, i - 1)["w"]) | (x["w"] == F.get(placed, i + 1)["w"]), x["i"]))
+        return F.aggregate(
+            F.array_sort(F.filter(again, lambda i: i.isNotNull())),
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
+            lambda a, i: F.struct(
+                (a["n"] + i + WINDOW - F.greatest(i, a["upto"])).alias("n"), (i + WINDOW).alias("upto")),
+            lambda a: a["n"],
+        )
+
+    def placed(w: Column) -> Column:
+        return F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("w"), i.alias("i"))))
+
+    def count(w: Column) -> Column:
+        return F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(given(placed(w), covered))
+
+    return given(windows, count).cast("bigint")
 
 
 def n_stutters(words_: Column) -> Column:
@@ -96,22 +110,21 @@ RULES = (
 )
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """Add the words and their hashes, which most measures start from."""
-    split = docs.withColumn("_words", words(F.col("text")))
-    return split.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+def from_words(text: Column, use: Callable[[dict[str, Column]], Column]) -> Column:
+    """``use`` of the text's measures by name. Words are split and hashed once, and nothing else before it is asked for."""
 
+    def measured(x: Column) -> Column:
+        return use({
+            "n_words": F.size(x["words"]).cast("bigint"),
+            "word_chars": F.char_length(F.array_join(x["words"], "")).cast("bigint"),
+            "n_symbols": n_symbols(text),
+            "n_dup_lines": n_duplicate_lines(text),
+            "n_repeat_words": covered_words(window_hashes(x["hashes"])),
+            "n_stutters": n_stutters(x["hashes"]),
+        })
 
-def measures() -> dict[str, Column]:
-    """Each measure as an expression over ``with_words``; nothing is computed before it is asked for."""
-    return {
-        "n_words": F.size("_words").cast("bigint"),
-        "word_chars": F.char_length(F.array_join("_words", "")).cast("bigint"),
-        "n_symbols": n_symbols(F.col("text")),
-        "n_dup_lines": n_duplicate_lines(F.col("text")),
-        "n_repeat_words": covered_words(window_hashes(F.col("_hashes"))),
-        "n_stutters": n_stutters(F.col("_hashes")),
-    }
+    return given(words(text), lambda w: given(
+        F.struct(w.alias("words"), F.transform(w, lambda x: F.xxhash64(x)).alias("hashes")), measured))
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
@@ -120,18 +133,18 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
     Each rule runs twice over the sample, and the second run counts: the first
     one compiles. What reading and splitting takes alone is subtracted.
     """
-    sample = with_words(docs.select("text").limit(SAMPLE_ROWS))
+    sample = docs.select("text").limit(SAMPLE_ROWS)
 
-    def run(condition: Column) -> tuple[float, int]:
-        query = sample.agg(F.count_if(condition), F.sum(F.size("_hashes")))
+    def run(rule: Rule) -> tuple[float, int]:
+        condition = from_words(F.col("text"), lambda m: rule.rejects(m) & (m["n_words"] >= 0))
+        query = sample.agg(F.count_if(condition))
         query.first()
         began = time.perf_counter()
         rejected = query.first()[0]
         return time.perf_counter() - began, rejected
 
-    known = measures()
-    alone, _ = run(F.lit(False))
-    found = [(rule, *run(rule.rejects(known))) for rule in rules]
+    alone, _ = run(Rule("nothing", lambda m: F.lit(False)))
+    found = [(rule, *run(rule)) for rule in rules]
     return [rule for rule, *_ in sorted(found, key=lambda x: -x[2] / max(x[1] - alone, 0.001))]
 
 
@@ -147,16 +160,17 @@ def passes(rules: Iterable[Rule], known: dict[str, Column]) -> Column:
 @keep_columns
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their columns."""
-    kept = with_words(docs).filter(passes(order_rules(docs), measures()))
-    return kept.select(*[kept[c] for c in docs.columns])
+    rules = order_rules(docs)
+    return docs.filter(from_words(F.col("text"), lambda m: passes(rules, m)))
 
 
 def report(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measures, ``base_failed`` (a rule of ``BASE_RULES`` rejects) and ``kept`` (none does)."""
-    known = measures()
-    measured = with_words(docs).select("doc_id", *[c.alias(name) for name, c in known.items()])
-    given = {name: F.col(name) for name in known}
+    everything = from_words(F.col("text"), lambda m: F.struct(*[c.alias(name) for name, c in m.items()]))
+    measured = docs.select("doc_id", everything.alias("m")).select("doc_id", "m.*")
+    names = measured.columns[1:]
+    known = {name: F.col(name) for name in names}
     return measured.select(
-        "doc_id", *known, (~passes(BASE_RULES, given)).alias("base_failed"),
-        passes(order_rules(docs), given).alias("kept"),
+        "doc_id", *names, (~passes(BASE_RULES, known)).alias("base_failed"),
+        passes(order_rules(docs), known).alias("kept"),
     )
