@@ -120,11 +120,14 @@ def frequent_contexts(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     least = (full.agg(F.sum("n")).first()[0] or 0) / CONTEXTS
     parts = None
     for order in range(ORDER + 1):
-        mask = (1 << 8 * (order + 1)) - 1
-        own = full.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
-        own = own.withColumn("context", F.shiftright("key", 8))
-        kept = own.groupBy("context").agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
-        own = own.join(kept, "context", "left_semi").select(F.lit(order).alias("length"), "key", "n")
+        own = full
+        if order < ORDER:
+            mask = (1 << 8 * (order + 1)) - 1
+            own = full.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
+        # a context has at most 256 bytes behind it, so they can travel in one row
+        own = own.groupBy(F.shiftright("key", 8).alias("context")).agg(
+            F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("next")
+        ).filter(F.col("total") >= least).select(F.lit(order).alias("length"), F.inline("next"))
         parts = own if parts is None else parts.union(own)
     table = parts.toArrow()  # at most 256 rows for each of CONTEXTS contexts of each length
     length, key, n = (table.column(c).to_numpy() for c in ("length", "key", "n"))

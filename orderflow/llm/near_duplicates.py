@@ -146,7 +146,8 @@ def confirm_links(links: DataFrame, docs: DataFrame, width: int, percent: int) -
                 alike[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["high", "low"]).filter(pa.array(alike))
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("high"), "text")
+    named = links.select(F.explode(F.array("high", "low")).alias("high")).distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("high"), "text").join(named, "high", "left_semi").checkpoint()
     low_texts = texts.select(F.col("high").alias("low"), F.col("text").alias("low_text"))
     pairs = links.join(texts, "high").join(low_texts, "low").select("high", "low", "text", "low_text")
     return pairs.mapInArrow(run, "high bigint, low bigint")
@@ -169,7 +170,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     standing = filled.select("doc_id", "buckets").join(
         classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    links = confirm_links(propose_links(standing), docs, width, percent)
+    links = confirm_links(propose_links(standing).checkpoint(), docs, width, percent)
     found = components(links).withColumnRenamed("node", "first_id")
     labelled = classes.join(found, "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
