@@ -28,7 +28,7 @@ from orderflow.llm.automaton import TokenEnds
 from orderflow.llm.spans import KeyIndex, SpanMemo, gather, hash_spans, slices, span_strings, text_bytes, word_spans
 
 NEVER = np.iinfo(np.int64).max
-TEXT_BYTES = 16 << 20  # text encoded at a time
+TEXT_BYTES = 6 << 20  # text encoded at a time
 
 
 class PrefixEncoder:

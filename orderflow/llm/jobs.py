@@ -13,7 +13,7 @@ from orderflow.session import new_run_folder, storage_root
 END_OF_TEXT = 2
 BLOCK_BYTES = 8 << 20  # text that a task scores at a time
 TOXICITY_SAMPLE = 1000  # toxic labelled texts, and clean ones, that a toxicity model learns from
-LANGUAGE_SAMPLE = 1000  # labelled texts that a language model learns from, for each language
+LANGUAGE_SAMPLE = 400  # labelled texts that a language model learns from, for each language
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ class SpanMemo:
     changes no result.
     """
 
-    def __init__(self, compute, dtype=np.uint32, most: int = 1_500_000):
+    def __init__(self, compute, dtype=np.uint32, most: int = 1_000_000):
         self.compute, self.most, self.dtype = compute, most, dtype
         self._clear()
 

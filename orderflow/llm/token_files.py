@@ -31,7 +31,7 @@ from orderflow.llm.spans import SPACE, SpanMemo, gather, hash_spans, slices, spa
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-TEXT_BYTES = 16 << 20  # text encoded at a time
+TEXT_BYTES = 6 << 20  # text encoded at a time
 
 CHUNKS = pa.schema([
     ("part", pa.int32()), ("first_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
