@@ -29,9 +29,10 @@ def truncated_int(c: Column) -> Column:
     """A number or numeric text truncated toward zero ('2.7' gives 2), else null.
 
     Going through a decimal accepts '2.0' and '2.7', which a direct integer
-    cast rejects; values outside the int range become null.
+    cast rejects; values outside the int range become null. The decimal holds
+    27 places, so '2.9999999' is not rounded up first.
     """
-    return c.try_cast("decimal(38,6)").try_cast("int")
+    return c.try_cast("decimal(38,27)").try_cast("int")
 
 
 def finite_double(c: Column) -> Column:

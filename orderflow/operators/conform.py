@@ -9,7 +9,7 @@ silently cutting or dropping data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -132,6 +132,11 @@ FACT_ORDER_TRANSACTIONS = TableSpec(
 )
 
 
+def without_length_limits(spec: TableSpec) -> TableSpec:
+    """The spec with text of any length allowed."""
+    return TableSpec(spec.name, tuple(replace(c, max_len=None) for c in spec.columns))
+
+
 def with_arrival(spec: TableSpec) -> TableSpec:
     """The spec followed by the arrival columns of a file drop."""
     return TableSpec(spec.name, spec.columns + ARRIVAL)
@@ -171,7 +176,14 @@ def conform_column(df: DataFrame, col: Col, table: str, now: datetime | None = N
 
 
 def conform(df: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:
-    """Exactly the spec's columns in order, typed, checked and defaulted."""
+    """Exactly the spec's columns in order, typed, checked and defaulted.
+
+    The checks also stand in a filter, which holds even where a query reads
+    none of the columns, such as a count.
+    """
+    broken = violations(df, spec)
+    message = F.concat(F.lit(f"{spec.name}."), broken)
+    df = df.filter(F.when(broken.isNotNull(), F.raise_error(message).cast("boolean")).otherwise(True))
     return df.select(*[conform_column(df, c, spec.name, now) for c in spec.columns])
 
 
@@ -183,7 +195,7 @@ def violations(df: DataFrame, spec: TableSpec) -> Column:
             continue
         text = F.col(col.name).cast("string")
         rules = []
-        if col.required:
+        if col.required and col.default is None:
             rules.append((F.col(col.name).isNull(), f"{col.name}: null in a required column"))
         if col.max_len is not None:
             rules.append((F.length(text) > col.max_len, f"{col.name}: text longer than {col.max_len}"))

@@ -7,10 +7,9 @@ expressions over distributed rows; nothing is gathered on one machine.
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.clean import run_clock
@@ -84,22 +83,15 @@ def union_events(*parts: DataFrame) -> DataFrame:
 def sample_events(events: DataFrame, n: int = 50000, seed: int = 0) -> DataFrame:
     """A seeded uniform sample of min(n, count) events, in random order.
 
-    Each row draws an independent uniform value from a seeded generator
-    (deterministic per input partition), and the n smallest win, so every
-    subset of size n is equally likely and repeated lines are separate rows.
-    When n is well below the count, rows above a threshold that keeps more
-    than n rows with overwhelming probability are dropped before the ordered
-    limit; if the threshold ever keeps too few, the unfiltered draw is used.
+    Each row's place comes from a hash of the seed, its content and, for
+    repeated lines, a running number, so the same input gives the same sample
+    however its files are split. The event time is left out: payments carry
+    the clock of the run.
     """
-    drawn = events.withColumn("_draw", F.rand(seed))
-    total = events.count()
-    if total > 4 * n:
-        p = n / total
-        slack = 8 * math.sqrt(n) / total
-        kept = drawn.filter(F.col("_draw") <= F.lit(min(1.0, p + slack)))
-        if kept.count() >= n:
-            drawn = kept
-    return drawn.orderBy("_draw").limit(n).drop("_draw")
+    content = events.withColumn("_row", F.xxhash64("event_type", "order_id", F.to_json("data")))
+    copies = content.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("event_time")))
+    placed = copies.withColumn("_place", F.xxhash64(F.lit(seed), "_row", "_copy"))
+    return placed.orderBy("_place", "_row", "_copy").limit(n).drop("_row", "_copy", "_place")
 
 
 def partition_key() -> Column:

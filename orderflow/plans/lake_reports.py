@@ -165,15 +165,20 @@ def dropped_status_updates(orders: DataFrame) -> DataFrame:
 
     The lake keeps the first received snapshot per order, so later status
     changes (shipped, then delivered) never reach it; this lists what was
-    left behind. Both ends come from one grouped minimum and maximum, which
-    pre-aggregate on the map side, so a constantly resent order stays cheap.
+    left behind, also where the last snapshot repeats the first status. All
+    comes from grouped minima and maxima, which pre-aggregate on the map side,
+    so a constantly resent order stays cheap.
     """
     ends = orders.groupBy("order_id").agg(
         F.min(F.struct("sequence_number", "order_status")).alias("_first"),
         F.max(F.struct("sequence_number", "order_status")).alias("_last"),
         F.count("*").alias("snapshots"),
+        F.min("order_status").alias("_low"),
+        F.max("order_status").alias("_high"),
+        F.count("order_status").alias("_named"),
     )
-    return ends.filter(~F.col("_first.order_status").eqNullSafe(F.col("_last.order_status"))).select(
+    partly_null = (F.col("_named") > 0) & (F.col("_named") < F.col("snapshots"))
+    return ends.filter((F.col("_low") != F.col("_high")) | partly_null).select(
         "order_id",
         F.col("_first.order_status").alias("kept_status"),
         F.col("_last.order_status").alias("latest_status"),

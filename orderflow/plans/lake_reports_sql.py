@@ -87,8 +87,9 @@ ends AS (
            arg_min(order_status, sequence_number) AS kept_status,
            arg_max(order_status, sequence_number) AS latest_status,
            count(*) AS snapshots,
-           max(sequence_number) AS latest_sequence_number
+           max(sequence_number) AS latest_sequence_number,
+           count(DISTINCT coalesce(order_status, chr(0))) AS statuses
     FROM valid GROUP BY order_id
 )
 SELECT order_id, kept_status, latest_status, snapshots, latest_sequence_number
-FROM ends WHERE kept_status IS DISTINCT FROM latest_status"""
+FROM ends WHERE statuses > 1"""

@@ -25,7 +25,7 @@ from orderflow.sources.tables import event_records
 from orderflow.streaming import pipeline as P
 from orderflow.streaming.epochs import epoch_writer, latest_rows
 from orderflow.streaming.sources import land_records, record_stream
-from orderflow.streaming.state import first_received, flag_repeats
+from orderflow.streaming.state import earliest_in_batch, first_received, flag_repeats
 
 
 def _landed(spark: SparkSession, data_dir: str, folder: str, first=None, last=None) -> str:
@@ -241,7 +241,7 @@ def stream_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = record_stream(spark, "parquet", landing)
     events = parse_events(decode_records(records), "json_str", ORDER_PAYLOAD)
     valid = C.project_orders(events).filter(C.order_is_valid()).select("order_id", "sequence_number", "order_status")
-    firsts = first_received(valid, ["order_id"], "sequence_number", ["order_status"], "order_status string")
+    firsts = first_received(earliest_in_batch(valid, ["order_id"], "sequence_number"), ["order_id"], "sequence_number", ["order_status"], "order_status string")
     counts = firsts.groupBy("order_status").agg(F.count("*").alias("orders"))
     q = (counts.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{folder}/counts"))
          .option("checkpointLocation", f"{folder}/checkpoints/counts").trigger(availableNow=True).start())

@@ -84,8 +84,11 @@ def surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact as stored: files split by customer_key, sorted by purchase date key and order."""
-    return _final(spark, data_dir)[1].select("order_id", "order_item_id", "customer_key", "purchase_date_key")
+    """The whole fact rewritten with each customer's rows in one file, sorted by purchase date key and order."""
+    path = new_run_folder(spark, "clustered-fact")
+    fact = _final(spark, data_dir)[1]
+    fact.repartition("customer_key").sortWithinPartitions("purchase_date_key", "order_id").write.parquet(path)
+    return spark.read.parquet(path).select("order_id", "order_item_id", "customer_key", "purchase_date_key")
 
 
 def _merge_inputs(spark: SparkSession, data_dir: str):
@@ -359,23 +362,12 @@ def repeat_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = orders.join(current, "customer_id")
     out = joined.groupBy("customer_unique_id").agg(
         F.count_distinct("customer_id").alias("accounts"),
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.min("purchase_ts").alias("first_purchase"),
     )
     return out.withColumn("repeat", F.col("orders") > 1)
 
 
-def quarantined_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of attribute files that each daily run set aside, per file and broken rule."""
-    store = W.built_warehouse(spark, data_dir)
-    runs = [(r.run_date, r.attempt) for r in store.runs()]
-    parts = [
-        store.read(f"_quarantine_{dim.staging}", W.QUARANTINE_DDL, runs).withColumn("table_name", F.lit(dim.staging))
-        for dim in (W.CUSTOMERS, W.PRODUCTS)
-    ]
-    return parts[0].unionByName(parts[1]).select("run_date", "table_name", "source_file", "violation", "rows")
-
-
 def fact_version_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension: fact rows, and those whose referenced version is no longer current.
 

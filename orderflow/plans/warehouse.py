@@ -57,7 +57,6 @@ STAGED_LAKE = {
 }
 STAGING_CUSTOMERS = K.with_arrival(K.STAGING_CUSTOMERS)
 STAGING_PRODUCTS = K.with_arrival(K.STAGING_PRODUCTS)
-QUARANTINE_DDL = "source_file string, violation string, rows bigint"
 
 CUSTOMER_ATTRS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
 PRODUCT_RENAMES = {"product_name_lenght": "product_name_length", "product_description_lenght": "product_description_length"}
@@ -132,17 +131,20 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFram
 class WarehouseRun:
     """One business date's refresh against a ``TableStore``."""
 
-    def __init__(self, store: TableStore, day: date, now: datetime | None = None, on_bad_rows: str = "set_aside"):
+    def __init__(self, store: TableStore, day: date, now: datetime | None = None, limit_text: bool = False):
         self.store = store
         self.spark = store.spark
         self.day = day
         self.now = now or datetime.now()
         self.attempt = store.new_attempt()
         self.log = store.runs()
+        if any(r.run_date > day for r in self.log):
+            raise ValueError(f"{day} comes before a date that is committed already")
         before = [r for r in self.log if r.run_date < day]
         self.previous = before[-1] if before else None
         self.maxima: dict[str, int] = {}
-        self.on_bad_rows = on_bad_rows
+        self.first_day = self.previous.run_date + timedelta(days=1) if self.previous else None
+        self.limit_text = limit_text
         self.written: dict[str, tuple[date, str]] = {}
 
     # -- reading -----------------------------------------------------------
@@ -174,8 +176,8 @@ class WarehouseRun:
 
     # -- steps -------------------------------------------------------------
     def stage_lake(self, records: DataFrame) -> None:
-        """Clean the records that arrived on this date; append never-staged keys."""
-        today = arrived_between(records, "arrival_ts", self.day, self.day)
+        """Clean the records that arrived since the last run; append never-staged keys."""
+        today = arrived_between(records, "arrival_ts", self.first_day, self.day)
         parsed = parse_events(decode_records(today), "json_str", ALL_PAYLOAD).checkpoint()
         for table, (dataset, spec, keys) in STAGED_LAKE.items():
             firsts = C.CLEANERS[dataset](parsed, self.now)
@@ -184,24 +186,15 @@ class WarehouseRun:
             self._write(K.conform(fresh, spec, self.now), table)
 
     def stage_files(self, rows: DataFrame, dim: Dimension) -> None:
-        """Append the attribute rows of files that arrived on this date, each file once.
+        """Append the attribute rows of files that arrived since the last run, each file once.
 
-        Rows that break the staging definition either fail the load
-        (``on_bad_rows='fail'``) or are set aside and reported per file with
-        the rule they break, while the file's other rows load.
+        A row that breaks the staging definition fails the load. Text longer
+        than defined does so only with ``limit_text``; a refresh keeps it whole.
         """
-        spec = dim.staging_spec
-        today = arrived_between(rows, "arrived_at", self.day, self.day)
+        spec = dim.staging_spec if self.limit_text else K.without_length_limits(dim.staging_spec)
+        today = arrived_between(rows, "arrived_at", self.first_day, self.day)
         loaded = self.committed(dim.staging, spec_ddl(spec)).select("source_file").distinct()
         fresh = today.join(loaded, "source_file", "left_anti")
-        if self.on_bad_rows == "set_aside":
-            flagged = fresh.withColumn("_violation", K.violations(fresh, spec))
-            bad = flagged.filter(F.col("_violation").isNotNull()).groupBy("source_file", "_violation").agg(
-                F.count("*").alias("rows")
-            )
-            self._write(bad.select("source_file", F.col("_violation").alias("violation"), "rows"),
-                        f"_quarantine_{dim.staging}")
-            fresh = flagged.filter(F.col("_violation").isNull()).drop("_violation")
         self._write(K.conform(fresh, spec, self.now), dim.staging)
 
     def merge(self, dim: Dimension) -> None:
@@ -215,7 +208,7 @@ class WarehouseRun:
         )
         clustered = opened.repartition(dim.key).sortWithinPartitions(dim.key)
         self._write(closures, dim.closures)
-        self._write(K.conform(clustered, dim.spec, self.now), dim.table)
+        self._write(K.conform(clustered, K.without_length_limits(dim.spec), self.now), dim.table)
 
     def load_fact(self) -> None:
         """Append fact rows for items that became loadable; remember the rest as pending.
@@ -223,15 +216,17 @@ class WarehouseRun:
         Candidates are the items staged today plus the previous run's pending
         items (staged earlier, never loaded), which is exactly the set of staged
         items not yet in the fact; so no run scans the fact or all staged items.
-        Orders and payments are read whole, but only rows matching candidate
-        order ids survive the joins (runtime filters prune the scan).
+        Orders and payments are first cut to the candidates' order ids, so no
+        others are shuffled.
         """
         ddl = spec_ddl(K.STAGING_ITEMS)
         new_items = self.store.read("staging_items", ddl, [self.written["staging_items"]])
         previous = [(self.previous.run_date, self.previous.attempt)] if self.previous else []
         candidates = new_items.unionByName(self.store.read(PENDING, ddl, previous)).drop("run_date")
+        ids = candidates.select("order_id").distinct()
         orders = self.current("staging_orders", spec_ddl(K.STAGING_ORDERS)).drop("run_date")
         payments = self.current("staging_payments", spec_ddl(K.STAGING_PAYMENTS)).drop("run_date")
+        orders, payments = (df.join(ids, "order_id", "left_semi") for df in (orders, payments))
         rows = FX.candidate_fact_rows(
             orders, candidates, payments, self.snapshot(CUSTOMERS), self.snapshot(PRODUCTS), None
         )
@@ -281,15 +276,20 @@ def refresh(
     store: TableStore,
     days: list[date] | None = None,
     now: datetime | None = None,
-    on_bad_rows: str = "set_aside",
 ) -> TableStore:
-    """Run the daily refresh for each date, in order, against ``store``."""
+    """Run the refresh for each date, in order, against ``store``; committed dates are skipped.
+
+    A run takes in all that arrived since the last committed run, so a date
+    left out is made up for by the next one.
+    """
     storage_root(spark)
     records = event_records(spark, data_dir)
     customers = read_table(spark, data_dir, CUSTOMER_FILES)
     products = read_table(spark, data_dir, PRODUCT_FILES)
+    done = {r.run_date for r in store.runs()}
     for day in days or business_days(spark, data_dir):
-        WarehouseRun(store, day, now, on_bad_rows).run(records, customers, products)
+        if day not in done:
+            WarehouseRun(store, day, now).run(records, customers, products)
     return store
 
 
@@ -297,16 +297,17 @@ _BUILT: dict[tuple[str, str, str], TableStore] = {}
 
 
 def built_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
-    """The warehouse of a data folder after every daily run, built once per session.
+    """The warehouse of a data folder after every daily run, kept for the session.
+
+    Each use first runs the dates that arrived since the last one.
 
     Reports on the star share one build; the store lives under the session's
     storage root.
     """
     key = (spark.sparkContext.applicationId, storage_root(spark), data_dir)
     if key not in _BUILT:
-        store = TableStore(spark, new_run_folder(spark, "warehouse"))
-        _BUILT[key] = refresh(spark, data_dir, store)
-    return _BUILT[key]
+        _BUILT[key] = TableStore(spark, new_run_folder(spark, "warehouse"))
+    return refresh(spark, data_dir, _BUILT[key])
 
 
 def _rebuild(store: TableStore, dim: Dimension, runs: list[tuple[date, str]]) -> DataFrame:
@@ -344,19 +345,17 @@ def ingest_drops(
     dim: Dimension,
     store: TableStore,
     days: list[date],
-    on_bad_rows: str = "fail",
 ) -> DataFrame:
     """Load attribute-file drops into staging, one run per arrival date, each file once.
 
-    With ``on_bad_rows='fail'`` a value that breaks the staging definition
-    fails the load; with 'set_aside' the breaking rows are set aside and
-    reported while the rest of the file loads.
+    A value that breaks the staging definition fails the load.
     """
     storage_root(spark)
+    done = {r.run_date for r in store.runs()}
     for day in days:
-        run = WarehouseRun(store, day, on_bad_rows=on_bad_rows)
-        if any(r.run_date == day for r in run.log):
+        if day in done:
             continue
+        run = WarehouseRun(store, day, limit_text=True)
         run.stage_files(rows, dim)
         store.commit(day, run.attempt, {}, run.now)
     return staging_as_of(store, dim.staging)

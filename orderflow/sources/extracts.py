@@ -52,6 +52,7 @@ def read_csv_extract(spark: SparkSession, path: str, columns: list[str]) -> Data
         header=True,
         schema=schema,
         mode="FAILFAST",
+        escape='"',  # a doubled quote inside a quoted cell is one quote
         enforceSchema=False,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -92,6 +93,7 @@ def read_csv_drops(spark: SparkSession, path: str, columns: list[str]) -> DataFr
         header=True,
         schema=schema,
         mode="FAILFAST",
+        escape='"',  # a doubled quote inside a quoted cell is one quote
         recursiveFileLookup=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

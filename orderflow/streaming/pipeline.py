@@ -30,6 +30,7 @@ from orderflow.operators.envelope import (
     decode_records,
     parse_events,
 )
+from orderflow.streaming.state import earliest_in_batch, first_received
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DATASETS = ("raw", "orders", "items", "payments")
@@ -68,7 +69,12 @@ def cleaned_stream(records: DataFrame, dataset: str) -> DataFrame:
     text = records if "json_str" in records.columns else decode_records(records, keep=["sequence_number"])
     events = parse_events(text, "json_str", _PAYLOADS[dataset])
     valid = _PROJECT[dataset](events).filter(_VALID[dataset]())
-    firsts = valid.dropDuplicates(C.DATASETS[dataset][1]).drop("sequence_number")
+    keys = C.DATASETS[dataset][1]
+    columns = [f for f in valid.schema if f.name != "sequence_number"]
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns)
+    firsts = first_received(
+        earliest_in_batch(valid, keys, "sequence_number"), keys, "sequence_number", [f.name for f in columns], ddl
+    )
     stamped = C.with_clock(firsts)
     if dataset == "orders":
         stamped = C.with_delivery_metrics(stamped)

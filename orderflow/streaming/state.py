@@ -3,8 +3,7 @@
 ``dropDuplicates`` keeps an arbitrary row when one micro-batch holds several
 rows of a key. These operators keep the row with the smallest sequence
 number instead, and remember per key (in the state store) that it was seen,
-so later batches never emit it again. Each group arrives as Arrow batches;
-the functions scan them without concatenating a hot key's rows.
+so later batches never emit it again.
 """
 
 from __future__ import annotations
@@ -12,10 +11,27 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
+def earliest_in_batch(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Keep each key's row with the smallest ``order_col`` within every Arrow batch of a task.
+
+    A key that makes up a large share of the stream then sends a few rows per
+    task through the shuffle instead of all its rows.
+    """
+    keys = list(keys)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.select([*keys, order_col]).to_pandas().sort_values(order_col, kind="stable")
+            yield batch.take(pa.array(rows.drop_duplicates(keys).index.to_numpy()))
+
+    return df.mapInArrow(reduce, df.schema)
+
+
 def first_received(df: DataFrame, keys: Sequence[str], order_col: str, columns: Sequence[str], out_ddl: str) -> DataFrame:
     """Per key, emit once the row with the smallest ``order_col``; later rows are dropped forever."""
     columns = list(columns)

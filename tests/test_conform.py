@@ -50,24 +50,25 @@ def test_defaults_fill_missing_columns(spark):
     assert row.expiration_date == date(9999, 12, 31) and row.is_current is True and row.created_at == T0
 
 
-def test_drops_load_once_and_bad_rows_are_set_aside(spark, tmp_path):
-    rows = _rows(spark, [
-        ("c1", "u1", "01037", "Town", "AA", "customers/a.csv", T0),
-        ("c2", "u2", "abc", "Town", "AA", "customers/b.csv", T0),
-        ("c3", "u3", "2", "Town", "AA", "customers/b.csv", T0),
-    ])
+def test_drops_load_once_and_bad_rows_fail(spark, tmp_path):
+    good = _rows(spark, [("c1", "u1", "01037", "Town", "AA", "customers/a.csv", T0)])
     store = TableStore(spark, str(tmp_path / "q"))
-    staged = W.ingest_drops(spark, rows, W.CUSTOMERS, store, [date(2025, 3, 3)], on_bad_rows="set_aside")
-    assert sorted(r.customer_id for r in staged.collect()) == ["c1", "c3"]
-    again = W.ingest_drops(spark, rows, W.CUSTOMERS, store, [date(2025, 3, 3), date(2025, 3, 4)],
-                           on_bad_rows="set_aside")
-    assert again.count() == 2
+    assert W.ingest_drops(spark, good, W.CUSTOMERS, store, [date(2025, 3, 3)]).count() == 1
+    assert W.ingest_drops(spark, good, W.CUSTOMERS, store, [date(2025, 3, 3), date(2025, 3, 4)]).count() == 1
+    bad = _rows(spark, [("c2", "u2", "abc", "Town", "AA", "customers/b.csv", T0)])
     strict = TableStore(spark, str(tmp_path / "s"))
     with pytest.raises(PySparkException, match="customer_zip_code_prefix"):
-        W.ingest_drops(spark, rows, W.CUSTOMERS, strict, [date(2025, 3, 3)])
+        W.ingest_drops(spark, bad, W.CUSTOMERS, strict, [date(2025, 3, 3)])
     assert strict.runs() == []
 
 
+def test_checks_hold_for_a_count(spark):
+    bad = _rows(spark, [("c2", "u2", "1", "T" * 300, "AA", "customers/b.csv", T0)])
+    with pytest.raises(PySparkException, match="longer than 256"):
+        K.conform(bad, W.STAGING_CUSTOMERS).count()
+    assert K.conform(bad, K.without_length_limits(W.STAGING_CUSTOMERS)).count() == 1
+
+
 def test_fact_files_split_by_customer_and_sorted(spark, sf01):
     fact = S.clustered_write_job(spark, sf01).withColumn("file", F.input_file_name())
     per_key = fact.groupBy("customer_key").agg(F.countDistinct("file").alias("files"))
@@ -75,9 +76,7 @@ def test_fact_files_split_by_customer_and_sorted(spark, sf01):
     by_file = {}
     for r in rows:
         by_file.setdefault(r.file, []).append((r.purchase_date_key, r.order_id))
-    keys_per_run_file = fact.groupBy("customer_key", F.regexp_extract("file", "run_date=([^/]+)", 1).alias("run")).agg(
-        F.countDistinct("file").alias("files"))
-    assert keys_per_run_file.filter("files > 1").count() == 0
+    assert per_key.filter("files > 1").count() == 0
     for f, seq in by_file.items():
         assert seq == sorted(seq, key=lambda t: (t[0] is not None, t[0] or 0, t[1])), f
     assert per_key.count() > 0
