@@ -88,8 +88,10 @@ def sample_events(events: DataFrame, n: int = 50000, seed: int = 0) -> DataFrame
     however its files are split. The event time is left out: payments carry
     the clock of the run.
     """
-    content = events.withColumn("_row", F.xxhash64("event_type", "order_id", F.to_json("data")))
-    copies = content.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("event_time")))
+    content = [F.to_json(f.name) if f.dataType.typeName() == "map" else F.col(f.name)
+               for f in events.schema if f.name != "event_time"]
+    hashed = events.withColumn("_row", F.xxhash64(*content))
+    copies = hashed.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
     placed = copies.withColumn("_place", F.xxhash64(F.lit(seed), "_row", "_copy"))
     return placed.orderBy("_place", "_row", "_copy").limit(n).drop("_row", "_copy", "_place")
 
