@@ -30,6 +30,7 @@ ORDER = 5  # bytes of context at most
 CONTEXTS = 1 << 17
 END = 255  # never a byte of UTF-8
 TEXT_BYTES = 4 << 20
+ASK_BYTES = 16 << 20  # text whose distinct words are asked for at a time: more of it asks for fewer words twice
 PIECE = 1 << 20  # positions scored at a time
 
 
@@ -228,7 +229,7 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct words of each block, more than once if the block comes in several batches."""
-        for batch in slices(batches, "text", TEXT_BYTES):
+        for batch in slices(batches, "text", ASK_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, upto = word_spans(data, offsets)
             hashes = hash_spans(data, starts, ends, lower=True).view(np.int64)
