@@ -3,21 +3,23 @@
 The model is a trie of byte contexts with the counts of the bytes that follow
 them. A byte is predicted from the longest known context; what that context
 has never seen gets its escape share (half a count from each follower it knows),
-dealt by the next shorter context with the known followers excluded. Probabilities over all 256 bytes add up to one in every context.
+dealt by the next shorter context with the known followers excluded.
+Probabilities over all 256 bytes add up to one in every context.
 
 Texts are read as their words, lower-cased (A-Z), with single spaces between
 and an end mark; both scores are log10 probabilities of that sequence.
 
-Counts cover every training text. A context of any length is kept if it makes
-up at least one in ``CONTEXTS`` of all positions, so at most that many of each
-length exist and the trie can be sent to every executor. Word counts have no
-such bound: each block of texts asks for the counts of its own distinct words.
+Counts cover every training text, and the model grows with them. Contexts that
+make up at least one in ``CONTEXTS`` of all positions form the top of the trie:
+at most that many of each length exist, so it can be sent to every executor.
+All rarer contexts of full length stay in a distributed table, as word counts
+do, and each block of texts asks for those that it holds.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ ORDER = 5  # bytes of context at most
 CONTEXTS = 1 << 17
 END = 255  # never a byte of UTF-8
 TEXT_BYTES = 4 << 20
-ASK_BYTES = 16 << 20  # text whose distinct words are asked for at a time: more of it asks for fewer words twice
+ASKED = 4_000_000  # distinct words or contexts that a task gathers before it asks for them
 PIECE = 1 << 20  # positions scored at a time
 
 
@@ -176,35 +178,70 @@ class ContextTrie:
                 parent = self._node(known, length - 1, packed & ((1 << 8 * (length - 1)) - 1))
                 self.child[parent, self.code[packed >> 8 * (length - 1)]] = own
         self.child = self.child.ravel()
+        self.whole = known[ORDER][0] if ORDER in known else np.zeros(0, np.int64)  # contexts of full length
 
     @staticmethod
     def _node(known: dict, length: int, packed: np.ndarray) -> np.ndarray:
         keys, nodes = known[length]
         return nodes[np.searchsorted(keys, packed)]
 
-    def scores(self, stream: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    def descend(self, before: Callable[[int, np.ndarray | slice], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The node of the longest known context of each row, and the rows whose whole context is known.
+
+        ``before(k, rows)`` gives the code of the byte ``k`` places back.
+        """
+        node = self.child[before(1, slice(None))].astype(np.int64)
+        deeper = np.flatnonzero(node >= 0)
+        node = np.maximum(node, 0)
+        for k in range(2, ORDER + 1):
+            step = self.child[node[deeper] * self.width + before(k, deeper)]
+            on = step >= 0
+            deeper = deeper[on]
+            node[deeper] = step[on]
+        return node, deeper
+
+    def scores(self, stream: np.ndarray, wanted: np.ndarray, rare: RareContexts | None = None) -> np.ndarray:
         """log10 probability of the byte at each wanted position."""
         codes = self.code[stream]
         out = np.empty(len(wanted))
         for at in range(0, len(wanted), PIECE):
             places = wanted[at : at + PIECE]
-            node = np.zeros(len(places), np.int64)
-            deeper = None
-            for k in range(1, ORDER + 1):
-                if deeper is None:
-                    step = self.child[node * self.width + codes[places - k]]
-                    deeper = np.flatnonzero(step >= 0)
-                else:
-                    step = self.child[node[deeper] * self.width + codes[places[deeper] - k]]
-                    on = step >= 0
-                    deeper, step = deeper[on], step[on]
-                    node[deeper] = step
-                    continue
-                node[deeper] = step[deeper]
-            out[at : at + PIECE] = self.log[node * self.width + codes[places]]
+            node, whole = self.descend(lambda k, rows: codes[places[rows] - k])
+            values = self.log[node * self.width + codes[places]].astype(float)
+            if rare is not None:
+                left = np.ones(len(places), bool)
+                left[whole] = False
+                left = np.flatnonzero(left)
+                values[left] = rare.refine(grams(stream, places[left]), values[left])
+            out[at : at + PIECE] = values
         return out
 
 
+class RareContexts:
+    """Contexts of full length that are not in the trie; they escape to the longest context that is."""
+
+    def __init__(self, trie: ContextTrie, keys: np.ndarray, counts: np.ndarray):
+        self.keys, first = np.unique(keys, return_index=True)
+        counts = counts[first]
+        self.contexts, rows = np.unique(self.keys >> 8, return_inverse=True)
+        total, kinds = 2 * np.bincount(rows, counts), np.bincount(rows)
+        node, _ = trie.descend(lambda k, at: trie.code[self.contexts[at] >> 8 * (k - 1) & 255])
+        lower = 10.0 ** trie.log[node[rows] * trie.width + trie.code[self.keys & 255]]
+        self.seen = np.log10((2 * counts - 1) / total[rows])
+        self.escape = np.log10(kinds / total / np.maximum(1 - np.bincount(rows, lower), 1e-6))
+
+    def refine(self, keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """log10 probabilities of packed contexts with next byte, given those by shorter contexts."""
+        if not len(self.keys) or not len(keys):
+            return shorter
+        codes, first = distinct(keys)
+        own = keys[first]
+        at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
+        context = np.minimum(np.searchsorted(self.contexts, own >> 8), len(self.contexts) - 1)
+        escape = np.where(self.contexts[context] == own >> 8, self.escape[context], 0.0)
+        return np.where((self.keys[at] == own)[codes], self.seen[at][codes], shorter + escape[codes])
+
+
 def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame:
     """Score every text with counts of the texts for which ``training`` holds.
 
@@ -228,21 +265,51 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
     ).repartition("block")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct words of each block, more than once if the block comes in several batches."""
-        for batch in slices(batches, "text", ASK_BYTES):
+        """The distinct words and rare contexts of each block; more than once only if a task holds very many."""
+        whole = _trie(name, contexts).whole
+
+        def once(of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            _, first = distinct(keys ^ of << 40)  # contexts have 40 bits
+            return of[first], keys[first]
+
+        def rows(kind: int) -> pa.RecordBatch:
+            of, keys = seen[kind]
+            seen[kind] = nothing
+            return pa.RecordBatch.from_arrays(
+                [pa.array(of.astype(np.int32)), pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys)],
+                names=["block", "kind", "asked"],
+            )
+
+        nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        seen = [nothing, nothing]
+        for batch in slices(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, upto = word_spans(data, offsets)
+            block = batch.column("block").to_numpy().astype(np.int64)
+            stream, wanted, places = byte_stream(data, starts, ends, upto)
             hashes = hash_spans(data, starts, ends, lower=True).view(np.int64)
-            block = np.repeat(batch.column("block").to_numpy(), np.diff(upto))
-            _, first = distinct((hashes.view(np.uint64) ^ (block.astype(np.uint64) << np.uint64(40))))
-            yield pa.RecordBatch.from_arrays([pa.array(block[first]), pa.array(hashes[first])], names=["block", "key"])
-
-    asked = dealt.select("block", "text").mapInArrow(ask, "block int, key bigint")
-    answers = asked.join(counts.filter("kind = 0").select("key", "n"), "key").select("block", "key", "n")
+            for kind, keys, edges in ((0, hashes, upto), (1, grams(stream, wanted) >> 8, places)):
+                of, keys = once(np.repeat(block, np.diff(edges)), keys)
+                if kind:
+                    rare = ~np.isin(keys, whole)
+                    of, keys = of[rare], keys[rare]
+                seen[kind] = once(*(np.concatenate(x) for x in zip(seen[kind], (of, keys))))
+                if len(seen[kind][0]) > ASKED:
+                    yield rows(kind)
+        yield rows(0)
+        yield rows(1)
+
+    # all columns go in, so that both readers of the dealt texts share one shuffle
+    asked = dealt.mapInArrow(ask, "block int, kind int, asked bigint")
+    by = F.when(F.col("kind") == 1, F.shiftright("key", 8)).otherwise(F.col("key"))
+    known_counts = counts.filter("kind < 2").select("kind", by.alias("asked"), "key", "n")
+    answers = asked.join(known_counts, ["kind", "asked"]).select("block", "kind", "key", "n")
 
     def score(texts_: pa.Table, known: pa.Table) -> pa.Table:
         trie = _trie(name, contexts)
-        keys, n = known.column("key").to_numpy(), known.column("n").to_numpy()
+        kind, keys, n = (known.column(c).to_numpy() for c in ("kind", "key", "n"))
+        rare = RareContexts(trie, keys[kind == 1], n[kind == 1])
+        keys, n = keys[kind == 0], n[kind == 0]
         order = np.argsort(keys)
         keys, logs = keys[order], np.log10(n[order] + 0.5)
         out = []
@@ -256,7 +323,7 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
             base = np.diff(np.concatenate([[0], np.cumsum(value)])[upto])
             words = np.diff(upto)
             stream, wanted, places = byte_stream(data, starts, ends, upto)
-            bits = np.concatenate([[0], np.cumsum(trie.scores(stream, wanted))])
+            bits = np.concatenate([[0], np.cumsum(trie.scores(stream, wanted, rare))])
             out.append(pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(words + 1),
                 pa.array(np.diff(np.concatenate([[0], np.cumsum(hit)])[upto]) + int(texts > 0)),
