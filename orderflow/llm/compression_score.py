@@ -32,7 +32,7 @@ ORDER = 5  # bytes of context at most
 CONTEXTS = 1 << 17
 END = 255  # never a byte of UTF-8
 TEXT_BYTES = 4 << 20
-ASKED = 4_000_000  # distinct words or contexts that a task gathers before it asks for them
+ASKED = 2_000_000  # distinct words or contexts that a task gathers before it asks for them
 PIECE = 1 << 20  # positions scored at a time
 
 
@@ -313,7 +313,7 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
         order = np.argsort(keys)
         keys, logs = keys[order], np.log10(n[order] + 0.5)
         out = []
-        for batch in slices(iter(texts_.combine_chunks().to_batches()), "text", TEXT_BYTES):
+        for batch in slices(iter(texts_.to_batches()), "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, upto = word_spans(data, offsets)
             hashes = hash_spans(data, starts, ends, lower=True).view(np.int64)

@@ -11,7 +11,7 @@ from orderflow.llm import bpe, compression_score, language, mixing, near_duplica
 from orderflow.session import new_run_folder, storage_root
 
 END_OF_TEXT = 2
-BLOCK_BYTES = 32 << 20  # text that a task scores at a time
+BLOCK_BYTES = 16 << 20  # text that a task scores at a time
 TOXICITY_SAMPLE = 1000  # toxic labelled texts, and clean ones, that a toxicity model learns from
 LANGUAGE_SAMPLE = 400  # labelled texts that a language model learns from, for each language
 
