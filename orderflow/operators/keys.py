@@ -55,13 +55,11 @@ def assign_keys_counted(
         "_pos", F.monotonically_increasing_id()
     ).checkpoint()
     counts = positioned.groupBy("_pid").count().collect()
-    offsets, running = {}, start
+    offsets, running = [], start
     for row in sorted(counts, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
+        offsets.append((row["_pid"], running))
         running += row["count"]
-    if not offsets:
-        return positioned.drop("_pid", "_pos").withColumn(key_col, F.lit(None).cast("bigint")), start
-    offset = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
+    table = df.sparkSession.createDataFrame(offsets, "_pid int, _offset bigint")
     local = F.col("_pos") - F.col("_pid").cast("bigint") * F.lit(_SHIFT)
-    key = (offset[F.col("_pid")] + local + F.lit(1)).cast("bigint")
-    return positioned.withColumn(key_col, key).drop("_pid", "_pos"), running
+    keyed = positioned.join(F.broadcast(table), "_pid")  # one row per partition
+    return keyed.withColumn(key_col, F.col("_offset") + local + F.lit(1)).drop("_pid", "_pos", "_offset"), running

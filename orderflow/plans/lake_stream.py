@@ -25,7 +25,7 @@ from orderflow.sources.tables import event_records
 from orderflow.streaming import pipeline as P
 from orderflow.streaming.epochs import epoch_writer, latest_rows
 from orderflow.streaming.sources import land_records, record_stream
-from orderflow.streaming.state import earliest_in_batch, first_received, flag_repeats
+from orderflow.streaming.state import earliest_in_batch, first_received
 
 
 def _landed(spark: SparkSession, data_dir: str, folder: str, first=None, last=None) -> str:
@@ -263,17 +263,22 @@ def stream_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keep = ["sequence_number", "digest", "hour"]
     narrow = parse_events(marked, "json_str", [], keep=keep).select(*keep, "event_type")
-    flags = flag_repeats(narrow, "digest", "sequence_number", ["hour", "event_type"],
-                         "hour timestamp_ntz, event_type string, is_copy boolean")
-    health = flags.groupBy("hour", "event_type").agg(
-        F.count("*").alias("records"), F.count_if("is_copy").alias("copies")
+    # one row of state per distinct record and hour, however often it is resent
+    seen = narrow.groupBy("digest", "hour", "event_type").agg(
+        F.count("*").alias("records"), F.min("sequence_number").alias("first")
     )
-    q = (health.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{folder}/health"))
+    q = (seen.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{folder}/health"))
          .option("checkpointLocation", f"{folder}/checkpoints/health").trigger(availableNow=True).start())
     q.awaitTermination()
-    latest = latest_rows(spark, f"{folder}/health", ["hour", "event_type"],
-                         "hour timestamp_ntz, event_type string, records bigint, copies bigint")
-    return latest.select(F.col("hour").cast("timestamp").alias("hour"), "event_type", "records", "copies")
+    latest = latest_rows(spark, f"{folder}/health", ["digest", "hour", "event_type"],
+                         "digest string, hour timestamp_ntz, event_type string, records bigint, first bigint")
+    # every record counts as a copy but the first of its kind
+    originals = latest.groupBy("digest", "event_type").agg(F.min(F.struct("first", "hour"))["hour"].alias("hour"))
+    rows = latest.select("hour", "event_type", "records", F.col("records").alias("copies")).union(
+        originals.select("hour", "event_type", F.lit(0), F.lit(-1))
+    )
+    health = rows.groupBy("hour", "event_type").agg(F.sum("records").alias("records"), F.sum("copies").alias("copies"))
+    return health.select(F.col("hour").cast("timestamp").alias("hour"), "event_type", "records", "copies")
 
 
 def lake_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,26 +52,3 @@ def first_received(df: DataFrame, keys: Sequence[str], order_col: str, columns:
     return df.groupBy(*keys).applyInPandasWithState(
         pick, out_ddl, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
-
-
-def flag_repeats(df: DataFrame, key: str, order_col: str, columns: Sequence[str], out_ddl: str) -> DataFrame:
-    """Every row with ``is_copy``: true unless it is the earliest row ever seen for its key."""
-    columns = list(columns)
-
-    def flag(_key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.exists
-        chunks = [pdf[[order_col, *columns]] for pdf in pdfs if not pdf.empty]
-        if not chunks:
-            return
-        rows = pd.concat(chunks, ignore_index=True)
-        is_copy = pd.Series(True, index=rows.index)
-        if not seen:
-            is_copy[rows[order_col].idxmin()] = False
-            state.update((True,))
-        out = rows[columns].copy()
-        out["is_copy"] = is_copy.values
-        yield out
-
-    return df.groupBy(key).applyInPandasWithState(
-        flag, out_ddl, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
