@@ -169,6 +169,28 @@ def test_context_probabilities_add_up(spark):
     assert np.allclose(chances[:, :-1].sum(1) + unseen * chances[:, -1], 1, atol=1e-4)
 
 
+def test_rare_contexts_add_up():
+    column = pa.array(made_up(20))
+    data, offsets = compression_score.text_bytes(column)
+    stream, wanted, _ = compression_score.byte_stream(data, *compression_score.word_spans(data, offsets))
+    full, parts = compression_score.grams(stream, wanted), []
+    for length in range(compression_score.ORDER + 1):
+        keys, n = np.unique(full & ((1 << 8 * (length + 1)) - 1), return_counts=True)
+        _, context = np.unique(keys >> 8, return_inverse=True)
+        common = np.bincount(context, n)[context] >= 30
+        parts.append((keys[common], n[common]))
+    trie = compression_score.ContextTrie(parts)
+    keys, n = np.unique(full, return_counts=True)
+    rare = ~np.isin(keys >> 8, trie.whole)
+    assert 0 < rare.sum() < len(keys)
+    own = compression_score.RareContexts(trie, keys[rare], n[rare])
+    for context in own.contexts[:50]:
+        asked = context << 8 | np.arange(256)
+        node, _ = trie.descend(lambda k, rows: trie.code[np.full(256, context >> 8 * (k - 1) & 255)[rows]])
+        shorter = trie.log[node * trie.width + trie.code[np.arange(256)]].astype(float)
+        assert (10 ** own.refine(asked, shorter)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_scores_of_odd_texts(spark):
     from pyspark.sql import functions as F
 
