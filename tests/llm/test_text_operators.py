@@ -242,3 +242,13 @@ def test_empty_tables(spark):
     assert quality.keep_good(none).count() == 0
     texts, names = language.labelled_sample(none, 10)
     assert language.identify(none, language.learn(texts, names, tokenizer("byte_bpe_50k.tiktoken"))).count() == 0
+
+
+def test_scores_without_training_texts(spark):
+    from pyspark.sql import functions as F
+
+    docs = table(spark, ["a b", None])
+    rows = compression_score.score_documents(docs, F.lit(False), blocks=1).orderBy("doc_id").collect()
+    assert [(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows] == [(3, 0, 0), (1, 0, 0)]
+    assert rows[0]["score"] == pytest.approx(4 * np.log10(1 / 256))
+    assert compression_score.score_documents(docs.limit(0), F.lit(True), blocks=1).count() == 0
