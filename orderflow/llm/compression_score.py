@@ -19,7 +19,7 @@ do, and each block of texts asks for those that it holds.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,9 @@ from orderflow.llm.spans import distinct, hash_spans, slices, text_bytes, word_s
 ORDER = 5  # bytes of context at most
 CONTEXTS = 1 << 17
 END = 255  # never a byte of UTF-8
-TEXT_BYTES = 4 << 20
-ASKED = 2_000_000  # distinct words or contexts that a task gathers before it asks for them
+TEXT_BYTES = 1 << 20
+GATHERED = 2_000_000  # distinct keys that a task holds before it passes them on
+LOOSE = 500_000  # keys that may wait before they join those
 PIECE = 1 << 20  # positions scored at a time
 
 
@@ -77,7 +78,7 @@ def grams(stream: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return out
 
 
-def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -95,7 +96,7 @@ def count_training(docs: DataFrame) -> DataFrame:
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        seen, loose = [], 0  # arrays of keys and of their counts; the first holds each key once
         for batch in slices(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, upto = word_spans(data, offsets)
@@ -106,12 +107,14 @@ def count_training(docs: DataFrame) -> DataFrame:
             stream, wanted, _ = byte_stream(data, starts, ends, upto)
             keys = np.sort(grams(stream, wanted))
             edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-            seen = _add_up([seen[0], keys[edges[:-1]]], [seen[1], np.diff(edges)])
-            if len(seen[0]) > 2_000_000:
-                yield rows(1, *seen)
-                seen = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if len(seen[0]):
-            yield rows(1, *seen)
+            seen.append((keys[edges[:-1]], np.diff(edges)))
+            loose += len(edges) - 1
+            if loose > LOOSE:
+                seen, loose = [_add_up(*zip(*seen))], 0
+                if len(seen[0][0]) > GATHERED:
+                    yield rows(1, *seen.pop())
+        if seen:
+            yield rows(1, *_add_up(*zip(*seen)))
 
     found = docs.select("text").mapInArrow(count, "kind int, key bigint, n bigint")
     return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
@@ -273,15 +276,18 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
             return of[first], keys[first]
 
         def rows(kind: int) -> pa.RecordBatch:
-            of, keys = seen[kind]
-            seen[kind] = nothing
+            of, keys = seen[kind].pop()
             return pa.RecordBatch.from_arrays(
                 [pa.array(of.astype(np.int32)), pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys)],
                 names=["block", "kind", "asked"],
             )
 
-        nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        seen = [nothing, nothing]
+        def gathered(kind: int) -> int:
+            seen[kind] = [once(*(np.concatenate(x) for x in zip(*seen[kind])))] if seen[kind] else []
+            loose[kind] = 0
+            return len(seen[kind][0][0]) if seen[kind] else 0
+
+        seen, loose = [[], []], [0, 0]
         for batch in slices(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, upto = word_spans(data, offsets)
@@ -293,11 +299,13 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
                 if kind:
                     rare = ~np.isin(keys, whole)
                     of, keys = of[rare], keys[rare]
-                seen[kind] = once(*(np.concatenate(x) for x in zip(seen[kind], (of, keys))))
-                if len(seen[kind][0]) > ASKED:
+                seen[kind].append((of, keys))
+                loose[kind] += len(keys)
+                if loose[kind] > LOOSE and gathered(kind) > GATHERED:
                     yield rows(kind)
-        yield rows(0)
-        yield rows(1)
+        for kind in range(2):
+            if gathered(kind):
+                yield rows(kind)
 
     # all columns go in, so that both readers of the dealt texts share one shuffle
     asked = dealt.mapInArrow(ask, "block int, kind int, asked bigint")
