@@ -19,14 +19,14 @@ do, and each block of texts asks for those that it holds.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.spans import distinct, hash_spans, slices, text_bytes, word_spans
+from orderflow.llm.spans import LOWER, SPACE, KeyIndex, distinct, hash_spans, slices, text_bytes, word_spans
 
 ORDER = 5  # bytes of context at most
 CONTEXTS = 1 << 17
@@ -34,7 +34,7 @@ END = 255  # never a byte of UTF-8
 TEXT_BYTES = 1 << 20
 GATHERED = 2_000_000  # distinct keys that a task holds before it passes them on
 LOOSE = 500_000  # keys that may wait before they join those
-PIECE = 1 << 20  # positions scored at a time
+PIECE = 1 << 16  # positions scored at a time; their numbers fit beside a packed context and byte in 64 bits
 
 
 def byte_stream(
@@ -46,36 +46,32 @@ def byte_stream(
     for each text the number of them before it.
     """
     words = np.diff(rows)
-    empty = np.flatnonzero(words == 0)  # a text without words is its end mark alone
-    at = rows[empty]
-    starts, ends = np.insert(starts, at, 0), np.insert(ends, at, 0)
-    words = np.maximum(words, 1)
-    final = np.cumsum(words) - 1
-    lengths, gaps = ends - starts, np.ones(len(starts), np.int64)
+    lengths = np.insert(ends - starts, rows[:-1][words == 0], 0)  # a text without words is its end mark alone
+    final = np.cumsum(np.maximum(words, 1)) - 1
+    gaps = np.ones(len(lengths), np.int64)
     gaps[final] = ORDER
-    places = np.cumsum(lengths + gaps) - lengths - gaps + ORDER
-    stream = np.full(ORDER + int((lengths + gaps).sum()), END, np.uint8)
-    step = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    letters = data[np.repeat(starts, lengths) + step]
-    stream[np.repeat(places, lengths) + step] = np.where((letters >= 65) & (letters <= 90), letters + 32, letters)
-    marks = places + lengths
-    inner = np.ones(len(marks), bool)
-    inner[final] = False
-    stream[marks[inner]] = 32
-    wanted = np.ones(len(stream), bool)
+    marks = np.cumsum(lengths + gaps) - gaps + ORDER
+    closing = marks[final]
+    wanted = np.ones(ORDER + int((lengths + gaps).sum()), bool)
     wanted[:ORDER] = False
     for k in range(1, ORDER):
-        wanted[marks[final] + k] = False
+        wanted[closing + k] = False
+    letters = wanted.copy()
+    letters[marks] = False
+    stream = np.full(len(wanted), END, np.uint8)
+    stream[marks] = 32
+    stream[closing] = END
+    stream[letters] = LOWER[data[~SPACE[data]]]
     wanted = np.flatnonzero(wanted)
-    return stream, wanted, np.concatenate([[0], np.searchsorted(wanted, marks[final], "right")])
+    return stream, wanted, np.concatenate([[0], np.searchsorted(wanted, closing, "right")])
 
 
 def grams(stream: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Each position's context and byte, packed into one number with the byte lowest."""
-    out = stream[wanted].astype(np.int64)
+    out = stream[ORDER:].astype(np.int64)
     for k in range(1, ORDER + 1):
-        out |= stream[wanted - k].astype(np.int64) << 8 * k
-    return out
+        out |= stream[ORDER - k : -k].astype(np.int64) << 8 * k
+    return out[wanted - ORDER]
 
 
 def _add_up(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -188,35 +184,34 @@ class ContextTrie:
         keys, nodes = known[length]
         return nodes[np.searchsorted(keys, packed)]
 
-    def descend(self, before: Callable[[int, np.ndarray | slice], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The node of the longest known context of each row, and the rows whose whole context is known.
-
-        ``before(k, rows)`` gives the code of the byte ``k`` places back.
-        """
-        node = self.child[before(1, slice(None))].astype(np.int64)
+    def descend(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The node of the longest known context of each packed one, and which of them are known whole."""
+        node = self.child[self.code[contexts & 255]].astype(np.int64)
         deeper = np.flatnonzero(node >= 0)
         node = np.maximum(node, 0)
-        for k in range(2, ORDER + 1):
-            step = self.child[node[deeper] * self.width + before(k, deeper)]
+        for k in range(1, ORDER):
+            step = self.child[node[deeper] * self.width + self.code[contexts[deeper] >> 8 * k & 255]]
             on = step >= 0
             deeper = deeper[on]
             node[deeper] = step[on]
         return node, deeper
 
-    def scores(self, stream: np.ndarray, wanted: np.ndarray, rare: RareContexts | None = None) -> np.ndarray:
-        """log10 probability of the byte at each wanted position."""
-        codes = self.code[stream]
-        out = np.empty(len(wanted))
-        for at in range(0, len(wanted), PIECE):
-            places = wanted[at : at + PIECE]
-            node, whole = self.descend(lambda k, rows: codes[places[rows] - k])
-            values = self.log[node * self.width + codes[places]].astype(float)
+    def scores(self, keys: np.ndarray, rare: RareContexts | None = None) -> np.ndarray:
+        """log10 probability of each packed context's next byte; equal ones are looked up once."""
+        out = np.empty(len(keys))
+        for at in range(0, len(keys), PIECE):
+            piece = keys[at : at + PIECE].astype(np.uint64)
+            piece = np.sort(piece << np.uint64(16) | np.arange(len(piece), dtype=np.uint64))
+            own, places = (piece >> np.uint64(16)).astype(np.int64), (piece & np.uint64(PIECE - 1)).astype(np.int64)
+            new = np.diff(own, prepend=-1) != 0
+            own = own[new]
+            node, whole = self.descend(own >> 8)
+            values = self.log[node * self.width + self.code[own & 255]].astype(float)
             if rare is not None:
-                left = np.ones(len(places), bool)
+                left = np.ones(len(own), bool)
                 left[whole] = False
-                left = np.flatnonzero(left)
-                values[left] = rare.refine(grams(stream, places[left]), values[left])
-            out[at : at + PIECE] = values
+                values[left] = rare.refine(own[left], values[left])
+            out[at + places] = values[np.cumsum(new) - 1]
         return out
 
 
@@ -228,7 +223,7 @@ class RareContexts:
         counts = counts[first]
         self.contexts, rows = np.unique(self.keys >> 8, return_inverse=True)
         total, kinds = 2 * np.bincount(rows, counts), np.bincount(rows)
-        node, _ = trie.descend(lambda k, at: trie.code[self.contexts[at] >> 8 * (k - 1) & 255])
+        node, _ = trie.descend(self.contexts)
         lower = 10.0 ** trie.log[node[rows] * trie.width + trie.code[self.keys & 255]]
         self.seen = np.log10((2 * counts - 1) / total[rows])
         self.escape = np.log10(kinds / total / np.maximum(1 - np.bincount(rows, lower), 1e-6))
@@ -237,12 +232,10 @@ class RareContexts:
         """log10 probabilities of packed contexts with next byte, given those by shorter contexts."""
         if not len(self.keys) or not len(keys):
             return shorter
-        codes, first = distinct(keys)
-        own = keys[first]
-        at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
-        context = np.minimum(np.searchsorted(self.contexts, own >> 8), len(self.contexts) - 1)
-        escape = np.where(self.contexts[context] == own >> 8, self.escape[context], 0.0)
-        return np.where((self.keys[at] == own)[codes], self.seen[at][codes], shorter + escape[codes])
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        context = np.minimum(np.searchsorted(self.contexts, keys >> 8), len(self.contexts) - 1)
+        escape = np.where(self.contexts[context] == keys >> 8, self.escape[context], 0.0)
+        return np.where(self.keys[at] == keys, self.seen[at], shorter + escape)
 
 
 def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame:
@@ -269,10 +262,14 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct words and rare contexts of each block; more than once only if a task holds very many."""
-        whole = _trie(name, contexts).whole
-
-        def once(of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            _, first = distinct(keys ^ of << 40)  # contexts have 40 bits
+        whole = KeyIndex(_trie(name, contexts).whole)
+
+        def once(kind: int, of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if kind:  # contexts have 40 bits, so the block fits beside them
+                both = np.sort(of << 40 | keys)
+                both = both[np.diff(both, prepend=-1) != 0]
+                return both >> 40, both & (1 << 40) - 1
+            _, first = distinct(keys ^ of << 40)
             return of[first], keys[first]
 
         def rows(kind: int) -> pa.RecordBatch:
@@ -283,7 +280,7 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
             )
 
         def gathered(kind: int) -> int:
-            seen[kind] = [once(*(np.concatenate(x) for x in zip(*seen[kind])))] if seen[kind] else []
+            seen[kind] = [once(kind, *(np.concatenate(x) for x in zip(*seen[kind])))] if seen[kind] else []
             loose[kind] = 0
             return len(seen[kind][0][0]) if seen[kind] else 0
 
@@ -295,9 +292,9 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
             stream, wanted, places = byte_stream(data, starts, ends, upto)
             hashes = hash_spans(data, starts, ends, lower=True).view(np.int64)
             for kind, keys, edges in ((0, hashes, upto), (1, grams(stream, wanted) >> 8, places)):
-                of, keys = once(np.repeat(block, np.diff(edges)), keys)
+                of, keys = once(kind, np.repeat(block, np.diff(edges)), keys)
                 if kind:
-                    rare = ~np.isin(keys, whole)
+                    rare = whole.find(keys) < 0
                     of, keys = of[rare], keys[rare]
                 seen[kind].append((of, keys))
                 loose[kind] += len(keys)
@@ -331,7 +328,7 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
             base = np.diff(np.concatenate([[0], np.cumsum(value)])[upto])
             words = np.diff(upto)
             stream, wanted, places = byte_stream(data, starts, ends, upto)
-            bits = np.concatenate([[0], np.cumsum(trie.scores(stream, wanted, rare))])
+            bits = np.concatenate([[0], np.cumsum(trie.scores(grams(stream, wanted), rare))])
             out.append(pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(words + 1),
                 pa.array(np.diff(np.concatenate([[0], np.cumsum(hit)])[upto]) + int(texts > 0)),

@@ -17,8 +17,8 @@ import pyarrow as pa
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _PIECE = 1 << 20  # bytes hashed at a time, so that 64-bit intermediates stay small
 _BASE = 0x9E3779B97F4A7C13
@@ -98,7 +98,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     follows the text and not the number of spans.
     """
     powers, inverse = _power_tables()
-    codes = _CODES[_LOWER] if lower else _CODES
+    codes = _CODES[LOWER] if lower else _CODES
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):

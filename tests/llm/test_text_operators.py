@@ -186,7 +186,7 @@ def test_rare_contexts_add_up():
     own = compression_score.RareContexts(trie, keys[rare], n[rare])
     for context in own.contexts[:50]:
         asked = context << 8 | np.arange(256)
-        node, _ = trie.descend(lambda k, rows: trie.code[np.full(256, context >> 8 * (k - 1) & 255)[rows]])
+        node, _ = trie.descend(np.full(256, context))
         shorter = trie.log[node * trie.width + trie.code[np.arange(256)]].astype(float)
         assert (10 ** own.refine(asked, shorter)).sum() == pytest.approx(1, abs=1e-3)
 
