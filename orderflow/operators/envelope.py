@@ -110,3 +110,14 @@ def route_name() -> Column:
 def route(events: DataFrame, name: str) -> DataFrame:
     """Events of one route; other types, other casing and nulls go nowhere."""
     return events.filter(F.col("event_type") == ROUTES[name])
+
+
+def store_by_type(events: DataFrame, path: str) -> DataFrame:
+    """Write the parsed events of all routes to ``path``, a folder for each type, and read them from there.
+
+    Records are then parsed once, and whoever asks for one route reads only
+    its folder.
+    """
+    routed = events.filter(F.col("event_type").isin(*ROUTES.values()))
+    routed.write.partitionBy("event_type").parquet(path)
+    return events.sparkSession.read.schema(events.schema).parquet(path)

@@ -24,6 +24,7 @@ from orderflow.operators.envelope import (
     parse_envelope,
     parse_events,
     route_name,
+    store_by_type,
 )
 from orderflow.session import new_run_folder
 from orderflow.sources.tables import event_records
@@ -122,6 +123,12 @@ def clean_payments_job(spark: SparkSession, data_dir: str, now: datetime | None
     return C.clean_payments(parsed_records(spark, data_dir, PAYMENT_PAYLOAD), now)
 
 
+def cleaned_datasets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned orders, items and payments, with every record parsed once for all three."""
+    events = store_by_type(parsed_records(spark, data_dir, ALL_PAYLOAD), new_run_folder(spark, "parsed-events"))
+    return C.clean_orders(events), C.clean_items(events), C.clean_payments(events)
+
+
 def record_outcomes(records: DataFrame) -> DataFrame:
     """Each record with the first rule it fails, or 'kept' / 'duplicate'.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderflow.operators import clean as C
 from orderflow.operators import fact as FX
 from orderflow.operators.envelope import ORDER_PAYLOAD
-from orderflow.plans.cleaning import clean_items_job, clean_orders_job, clean_payments_job, parsed_records
+from orderflow.plans.cleaning import clean_orders_job, clean_payments_job, cleaned_datasets, parsed_records
 from orderflow.sources.tables import event_records
 
 
@@ -50,7 +50,8 @@ def payment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned orders paired with their cleaned items (inner join on order_id)."""
-    joined = FX.join_order_items(clean_orders_job(spark, data_dir), clean_items_job(spark, data_dir))
+    orders, items, _ = cleaned_datasets(spark, data_dir)
+    joined = FX.join_order_items(orders, items)
     return joined.select("order_id", "order_item_id", "customer_id", "order_status", "product_id", "seller_id", "price")
 
 
@@ -66,7 +67,8 @@ def seller_performance(order_items: DataFrame) -> DataFrame:
 
 
 def seller_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = FX.join_order_items(clean_orders_job(spark, data_dir), clean_items_job(spark, data_dir))
+    orders, items, _ = cleaned_datasets(spark, data_dir)
+    joined = FX.join_order_items(orders, items)
     return seller_performance(joined)
 
 
@@ -82,14 +84,16 @@ def top_sellers(order_items: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_top_sellers_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    joined = FX.join_order_items(clean_orders_job(spark, data_dir), clean_items_job(spark, data_dir))
+    orders, items, _ = cleaned_datasets(spark, data_dir)
+    joined = FX.join_order_items(orders, items)
     return top_sellers(joined, k)
 
 
 def attach_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item n of each order with that order's payment n, items without one kept."""
-    joined = FX.join_order_items(clean_orders_job(spark, data_dir), clean_items_job(spark, data_dir))
-    attached = FX.attach_payments(joined, clean_payments_job(spark, data_dir))
+    orders, items, payments = cleaned_datasets(spark, data_dir)
+    joined = FX.join_order_items(orders, items)
+    attached = FX.attach_payments(joined, payments)
     return attached.select(
         "order_id", "order_item_id", "payment_type", "payment_sequential", "payment_installments", "payment_value"
     )
@@ -97,8 +101,9 @@ def attach_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact columns for every cleaned order item with its matching payment."""
-    joined = FX.join_order_items(clean_orders_job(spark, data_dir), clean_items_job(spark, data_dir))
-    return FX.fact_projection(FX.attach_payments(joined, clean_payments_job(spark, data_dir)))
+    orders, items, payments = cleaned_datasets(spark, data_dir)
+    joined = FX.join_order_items(orders, items)
+    return FX.fact_projection(FX.attach_payments(joined, payments))
 
 
 def reconcile(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -126,9 +131,7 @@ def reconcile(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataF
 
 
 def order_payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile(
-        clean_orders_job(spark, data_dir), clean_items_job(spark, data_dir), clean_payments_job(spark, data_dir)
-    )
+    return reconcile(*cleaned_datasets(spark, data_dir))
 
 
 def distinct_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streaming jobs over the record table: the lake stream, restarts, replay, staging
 ingest and stream monitoring.
 
-Each job first lands the record table (or a wave of it, by arrival date) as
-Parquet files in a landing folder that a file stream source reads; with a
-stream service the same pipeline reads ``record_stream(spark, "kafka", ...)``
-instead. Outputs live in a new folder under the storage root.
+A file stream source reads the record table where it lies; jobs that take
+records in waves, by arrival date, first land each wave as Parquet files in a
+folder of their own. With a stream service the same pipeline reads
+``record_stream(spark, "kafka", ...)`` instead. Outputs live in a new folder
+under the storage root.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import clean as C
 from orderflow.operators import conform as K
-from orderflow.operators.envelope import ALL_PAYLOAD, ORDER_PAYLOAD, decode_records, parse_events
+from orderflow.operators.envelope import ALL_PAYLOAD, ORDER_PAYLOAD, decode_records, parse_events, store_by_type
 from orderflow.plans.warehouse import built_warehouse, business_days
 from orderflow.session import new_run_folder
 from orderflow.sources.catalog import register_tables
@@ -28,10 +29,9 @@ from orderflow.streaming.sources import land_records, record_stream
 from orderflow.streaming.state import earliest_in_batch, first_received
 
 
-def _landed(spark: SparkSession, data_dir: str, folder: str, first=None, last=None) -> str:
-    landing = f"{folder}/landing"
-    land_records(event_records(spark, data_dir), landing, first, last)
-    return landing
+def _in_place(data_dir: str) -> str:
+    """The record table as a stream's path: a pattern, since a stream reads no single file by its name."""
+    return f"{data_dir}/event_records.parque[t]"
 
 
 def run_lake(spark: SparkSession, landing: str, paths: P.LakePaths, trigger: str | None = "availableNow",
@@ -82,7 +82,7 @@ def lake_counts(spark: SparkSession, paths: P.LakePaths, datasets=P.DATASETS) ->
 def stream_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record stream read from its oldest record to the end, unparsed."""
     folder = new_run_folder(spark, "stream_source")
-    landing = _landed(spark, data_dir, folder)
+    landing = _in_place(data_dir)
     stream = record_stream(spark, "parquet", landing)
     q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoints/source")
          .trigger(availableNow=True).start(f"{folder}/records"))
@@ -93,18 +93,20 @@ def stream_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON-lines archive of every record, read back."""
+    """The JSON-lines archive of every record's text alone, read back."""
     folder = new_run_folder(spark, "raw_archive")
-    paths = P.LakePaths(folder)
-    run_lake(spark, _landed(spark, data_dir, folder), paths, datasets=("raw",))
-    return P.read_lake(spark, paths, "raw").select("json_str")
+    lines = decode_records(record_stream(spark, "parquet", _in_place(data_dir)), keep=[])
+    q = (lines.writeStream.format("json").option("checkpointLocation", f"{folder}/checkpoints/raw")
+         .trigger(availableNow=True).start(f"{folder}/raw"))
+    q.awaitTermination()
+    return spark.read.schema("json_str string").json(f"{folder}/raw")
 
 
 def sink_partitioned_job(spark: SparkSession, data_dir: str, first=date(2024, 1, 1), last=date(2024, 1, 31)) -> DataFrame:
     """Cleaned orders written by the stream, partitioned by purchase date, read back for one month."""
     folder = new_run_folder(spark, "sink_partitioned")
     paths = P.LakePaths(folder)
-    run_lake(spark, _landed(spark, data_dir, folder), paths, datasets=("orders",))
+    run_lake(spark, _in_place(data_dir), paths, datasets=("orders",))
     orders = P.read_lake(spark, paths, "orders")
     month = orders.filter(F.col("purchase_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     return month.select("order_id", "customer_id", "order_status", "purchase_ts", "delivered_ts", "delivery_days",
@@ -115,7 +117,7 @@ def sink_unpartitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned items and payments written by the stream, read back."""
     folder = new_run_folder(spark, "sink_unpartitioned")
     paths = P.LakePaths(folder)
-    run_lake(spark, _landed(spark, data_dir, folder), paths, datasets=("items", "payments"))
+    run_lake(spark, _in_place(data_dir), paths, datasets=("items", "payments"))
     items = P.read_lake(spark, paths, "items").select(
         F.lit("items").alias("dataset"), "order_id", F.col("order_item_id").alias("number"), F.col("price").alias("amount"))
     payments = P.read_lake(spark, paths, "payments").select(
@@ -128,7 +130,7 @@ def stream_to_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lake stream over all records: rows and keys per output."""
     folder = new_run_folder(spark, "stream_to_lake")
     paths = P.LakePaths(folder)
-    run_lake(spark, _landed(spark, data_dir, folder), paths)
+    run_lake(spark, _in_place(data_dir), paths)
     return lake_counts(spark, paths)
 
 
@@ -136,9 +138,10 @@ def stream_restart_job(spark: SparkSession, data_dir: str, split: date = date(20
     """The lake stream stopped after the records of ``split`` and resumed on the same checkpoints."""
     folder = new_run_folder(spark, "stream_restart")
     paths = P.LakePaths(folder)
-    landing = _landed(spark, data_dir, folder, None, split)
+    landing, records = f"{folder}/landing", event_records(spark, data_dir)
+    land_records(records, landing, None, split)
     run_lake(spark, landing, paths)
-    land_records(event_records(spark, data_dir), landing, split + timedelta(days=1), None)
+    land_records(records, landing, split + timedelta(days=1), None)
     run_lake(spark, landing, paths)
     return lake_counts(spark, paths)
 
@@ -178,7 +181,7 @@ def replay_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three cleaned datasets from the raw archive alone."""
     folder = new_run_folder(spark, "replay_raw")
     paths = P.LakePaths(folder)
-    run_lake(spark, _landed(spark, data_dir, folder), paths, datasets=("raw",))
+    run_lake(spark, _in_place(data_dir), paths, datasets=("raw",))
     replayed = replay_archive(spark, paths.data("raw"), f"{folder}/replayed")
     return P.dataset_counts(spark, replayed)
 
@@ -186,7 +189,7 @@ def replay_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Parse, validate and de-duplicate archived records (arrival order decides) into Parquet."""
     archive = spark.read.schema("json_str string, sequence_number bigint").json(archive_dir)
-    events = parse_events(archive, "json_str", ALL_PAYLOAD, keep=["sequence_number"]).checkpoint()
+    events = store_by_type(parse_events(archive, "json_str", ALL_PAYLOAD), f"{out_dir}/events")
     out = {}
     for dataset, cleaner in C.CLEANERS.items():
         cleaned = cleaner(events)
@@ -236,7 +239,7 @@ def ingest_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of cleaned orders per status; an order counts once, with its first valid status."""
     folder = new_run_folder(spark, "status_counts")
-    landing = _landed(spark, data_dir, folder)
+    landing = _in_place(data_dir)
     P.use_rocksdb_state(spark)
     records = record_stream(spark, "parquet", landing)
     events = parse_events(decode_records(records), "json_str", ORDER_PAYLOAD)
@@ -252,7 +255,7 @@ def stream_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, malformed records and resent copies per arrival hour and event type."""
     folder = new_run_folder(spark, "arrival_lag")
-    landing = _landed(spark, data_dir, folder)
+    landing = _in_place(data_dir)
     P.use_rocksdb_state(spark)
     records = record_stream(spark, "parquet", landing)
     marked = records.select(
@@ -285,6 +288,6 @@ def lake_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lake, staging and warehouse table registered by name; rows per name."""
     folder = new_run_folder(spark, "lake_tables")
     paths = P.LakePaths(folder)
-    run_lake(spark, _landed(spark, data_dir, folder), paths, datasets=("orders", "items", "payments"))
+    run_lake(spark, _in_place(data_dir), paths, datasets=("orders", "items", "payments"))
     names = register_tables(spark, folder, built_warehouse(spark, data_dir))
     return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in names))

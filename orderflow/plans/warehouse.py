@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from orderflow.operators import clean as C
 from orderflow.operators import conform as K
 from orderflow.operators import fact as FX
-from orderflow.operators.envelope import ALL_PAYLOAD, decode_records, parse_events
+from orderflow.operators.envelope import ALL_PAYLOAD, decode_records, parse_events, store_by_type
 from orderflow.operators.keys import assign_keys_counted
 from orderflow.operators.scd2 import apply_closures, latest_staged, scd2_changes
 from orderflow.session import new_run_folder, storage_root
@@ -178,11 +178,15 @@ class WarehouseRun:
     def stage_lake(self, records: DataFrame) -> None:
         """Clean the records that arrived since the last run; append never-staged keys."""
         today = arrived_between(records, "arrival_ts", self.first_day, self.day)
-        parsed = parse_events(decode_records(today), "json_str", ALL_PAYLOAD).checkpoint()
+        parsed = parse_events(decode_records(today), "json_str", ALL_PAYLOAD)
+        events = store_by_type(parsed, new_run_folder(self.spark, "parsed-events"))
+        self.stage_cleaned({dataset: clean(events, self.now) for dataset, clean in C.CLEANERS.items()})
+
+    def stage_cleaned(self, datasets: dict[str, DataFrame]) -> None:
+        """Append cleaned orders, items and payments whose keys were never staged before."""
         for table, (dataset, spec, keys) in STAGED_LAKE.items():
-            firsts = C.CLEANERS[dataset](parsed, self.now)
             before = self.committed(table, spec_ddl(spec))
-            fresh = _null_safe_anti(firsts, before, keys)
+            fresh = _null_safe_anti(datasets[dataset], before, keys)
             self._write(K.conform(fresh, spec, self.now), table)
 
     def stage_files(self, rows: DataFrame, dim: Dimension) -> None:
@@ -238,14 +242,18 @@ class WarehouseRun:
         loaded = self.store.read(FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), [self.written[FACT]])
         self._write(FX.unloaded(candidates, loaded), PENDING)
 
-    def run(self, records: DataFrame, customer_rows: DataFrame, product_rows: DataFrame) -> bool:
-        """Run every step and commit; returns False when the date was already committed."""
+    def run(self, records: DataFrame | dict[str, DataFrame], customer_rows: DataFrame, product_rows: DataFrame) -> bool:
+        """Run every step and commit; returns False when the date was already committed.
+
+        ``records`` holds stream records, or the tables by name that a staging
+        ingest has filled from the lake.
+        """
         if any(r.run_date == self.day for r in self.log):
             return False
         # The lake and the two dimensions do not depend on each other: submit
         # their Spark jobs side by side, then load the fact, which needs all three.
         branches = [
-            lambda: self.stage_lake(records),
+            lambda: self.stage_cleaned(records) if isinstance(records, dict) else self.stage_lake(records),
             lambda: (self.stage_files(customer_rows, CUSTOMERS), self.merge(CUSTOMERS)),
             lambda: (self.stage_files(product_rows, PRODUCTS), self.merge(PRODUCTS)),
         ]

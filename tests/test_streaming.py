@@ -156,3 +156,27 @@ def test_bounded_micro_batches_give_the_same_lake(spark, sf001, tmp_path):
     got = {r.dataset: (r.rows, r.keys) for r in L.lake_counts(spark, paths).collect()}
     whole = {r.dataset: (r.rows, r.keys) for r in L.stream_to_lake_job(spark, sf001).collect()}
     assert got == whole
+
+
+def test_archive_lines_hold_the_record_text_alone(spark, tmp_path):
+    folder = R.write_records(spark, str(tmp_path), EVENTS)
+    archive = L.raw_archive_job(spark, folder)
+    assert archive.count() == len(EVENTS)
+    assert spark.read.json(archive.inputFiles()).columns == ["json_str"]
+
+
+def test_warehouse_loads_from_the_lake(spark, sf001, tmp_path):
+    from orderflow.plans import warehouse as W
+    from orderflow.sources.store import TableStore
+
+    lake, staging = P.LakePaths(str(tmp_path / "lake")), str(tmp_path / "staging")
+    L.run_lake(spark, L._in_place(sf001), lake, datasets=("orders", "items", "payments"))
+    P.drain({d: L.start_staging_ingest(spark, lake, staging, d) for d in L.STAGING_SPECS})
+    staged = {d: spark.read.parquet(f"{staging}/{d}") for d in L.STAGING_SPECS}
+    files = [spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("customer_files", "product_files")]
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    assert W.WarehouseRun(store, date(2025, 3, 9)).run(staged, *files)
+    direct = W.refresh(spark, sf001, TableStore(spark, str(tmp_path / "direct")), [date(2025, 3, 9)])
+    columns = ["order_id", "order_item_id", "order_status", "item_price", "payment_value"]
+    got, wanted = (W.fact_as_of(s).select(columns) for s in (store, direct))
+    assert got.count() == wanted.count() > 0 and got.exceptAll(wanted).count() == 0
