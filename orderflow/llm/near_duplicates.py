@@ -15,6 +15,11 @@ and no links. Two texts are linked if they share enough of their sets.
    over all buckets, which an original does whose copies differ among
    themselves, and to one that the bucket picks at random.
 5. Proposed links are confirmed on the full sets, and components follow.
+6. A bucket of four or more that still spans several components holds members
+   that were never compared, as where many texts share a template but are not
+   quite alike. Such texts are dealt into buckets again by fresh hashes, with
+   members of two components picked anew in each bucket, until ``QUIET`` rounds
+   in a row confirm no link.
 """
 
 from __future__ import annotations
@@ -36,6 +41,7 @@ ROWS = 6  # bins in a band
 BINS = 256
 EMPTY = np.uint64((1 << 64) - 1)
 TEXT_BYTES = 4 << 20
+QUIET = 2  # rounds without a new link that end the search
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +96,19 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
-def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: ``n_shingles``, a two-part key of its set, and its buckets (none for an empty set)."""
+def rehash(hashes: np.ndarray, offsets: np.ndarray, turn: int) -> np.ndarray:
+    """Every row's set by another hash function for each turn, in ascending order again."""
+    out = mix(hashes ^ mix(np.array([turn], np.uint64)))
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        out[a:b].sort()
+    return out
+
+
+def sketch_documents(docs: DataFrame, width: int, turn: int = 0) -> DataFrame:
+    """Per document: ``n_shingles``, a two-part key of its set, and its buckets (none for an empty set).
+
+    Each ``turn`` deals the documents into other buckets.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES):
@@ -103,6 +120,7 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
             if len(some):
                 keys[0, some] = np.add.reduceat(mix(hashes + np.uint64(1)), offsets[some])
                 keys[1, some] = np.add.reduceat(mix(hashes ^ np.uint64(0x5DEECE66D)), offsets[some])
+                hashes = rehash(hashes, offsets, turn) if turn else hashes
                 buckets = band_keys(signatures(hashes, np.append(offsets[some], offsets[-1])))
             edges = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))])
             yield pa.RecordBatch.from_arrays([
@@ -115,23 +133,61 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def propose_links(sketches: DataFrame) -> DataFrame:
-    """Links (``high``, ``low``) between members of a bucket and two of them."""
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """``doc_id``, ``bucket`` and its number of ``members``, for buckets of more than one."""
     rows = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    members = rows.join(shared, "bucket").checkpoint()
+    return rows.join(shared, "bucket").checkpoint()
+
+
+def propose_links(members: DataFrame) -> DataFrame:
+    """Links (``high``, ``low``) between members of a bucket and two of them."""
     meets = members.groupBy("doc_id").agg(F.sum("members").alias("meets"))
     # an id mixed with a hash of the bucket: its lowest value picks a member at random, and gives it back
-    scrambled = F.col("doc_id").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("bucket"), 1))
+    mask = F.shiftrightunsigned(F.xxhash64("bucket"), 1)
+    scrambled = F.col("doc_id").bitwiseXOR(mask)
     centres = members.join(meets, "doc_id").groupBy("bucket").agg(
-        F.max(F.struct("meets", "doc_id"))["doc_id"].alias("hub"), F.min(scrambled).alias("random")
+        F.max(F.struct("meets", "doc_id"))["doc_id"].alias("hub"),
+        F.min(scrambled).alias("random"), F.max(scrambled).alias("other"),
     )
-    picked = F.col("random").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("bucket"), 1))
+    random, other = F.col("random").bitwiseXOR(mask), F.col("other").bitwiseXOR(mask)
+    picked = F.when(random == F.col("hub"), other).otherwise(random)
     links = members.join(centres, "bucket").select("doc_id", F.explode(F.array("hub", picked)).alias("centre"))
     links = links.select(F.greatest("doc_id", "centre").alias("high"), F.least("doc_id", "centre").alias("low"))
     return links.filter("high > low").distinct()
 
 
+def with_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``component`` that links put each document in."""
+    found = components(links).withColumnRenamed("node", "doc_id")
+    return members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def open_documents(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``doc_id`` of all that share a bucket with members of other components beyond the two compared with all."""
+    large = with_components(members.filter("members > 3"), links)
+    mixed = large.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+    return large.join(mixed, "bucket", "left_semi").select("doc_id").distinct()
+
+
+def propose_across(members: DataFrame) -> DataFrame:
+    """Links between a bucket's members and two of other components, picked at random.
+
+    Components are picked before their members, so a large one does not crowd out the others.
+    """
+    pick = F.struct(
+        F.xxhash64("component", "bucket").alias("first"), F.xxhash64("doc_id", "bucket").alias("second"),
+        "doc_id", "component",
+    )
+    centres = members.groupBy("bucket").agg(F.min(pick).alias("one"), F.max(pick).alias("two"))
+    centres = centres.filter("one.component != two.component")
+    links = members.join(centres, "bucket").select("doc_id", "component", F.explode(F.array("one", "two")).alias("centre"))
+    links = links.filter("component != centre.component").select(
+        F.greatest("doc_id", "centre.doc_id").alias("high"), F.least("doc_id", "centre.doc_id").alias("low")
+    )
+    return links.distinct()
+
+
 def confirm_links(links: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The links whose texts' whole sets share ``percent`` of their union or more."""
 
@@ -153,6 +209,24 @@ def confirm_links(links: DataFrame, docs: DataFrame, width: int, percent: int) -
     return pairs.mapInArrow(run, "high bigint, low bigint")
 
 
+def find_links(standing: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links that join all near-duplicates among the documents of ``standing``, given their buckets."""
+    members = shared_buckets(standing)
+    links = confirm_links(propose_links(members).checkpoint(), docs, width, percent).checkpoint()
+    left = open_documents(members, links).checkpoint()
+    if left.isEmpty():
+        return links
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(left, "doc_id", "left_semi").checkpoint()
+    turn = quiet = 0
+    while quiet < QUIET:
+        turn += 1
+        members = with_components(shared_buckets(sketch_documents(texts, width, turn)), links)
+        found = confirm_links(propose_across(members).checkpoint(), texts, width, percent).checkpoint()
+        quiet = quiet + 1 if found.isEmpty() else 0
+        links = links.union(found)
+    return links
+
+
 def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -170,8 +244,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     standing = filled.select("doc_id", "buckets").join(
         classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    links = confirm_links(propose_links(standing).checkpoint(), docs, width, percent)
-    found = components(links).withColumnRenamed("node", "first_id")
+    found = components(find_links(standing, docs, width, percent)).withColumnRenamed("node", "first_id")
     labelled = classes.join(found, "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )

@@ -87,6 +87,47 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(s), lowest[i], lowest[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_within_a_template(spark):
+    """Texts of one template are a little too different to be linked, but for some pairs among them."""
+    draw = random.Random(8)
+    template = [f"t{i}" for i in range(400)]
+
+    def changed(words, n):
+        words = list(words)
+        for at in draw.sample([i for i, w in enumerate(words) if w[0] == "t"], n):
+            words[at] = f"c{draw.getrandbits(40)}"
+        return words
+
+    rows = [changed(template, 14) for _ in range(700)]
+    for _ in range(150):
+        start = changed(template, 4)
+        rows += [changed(start, 10), changed(start, 10)]
+    draw.shuffle(rows)
+    pairs = [set(zip(r, r[1:])) for r in rows]
+    code = {p: i for i, p in enumerate(sorted({p for r in pairs for p in r if p[0][0] == p[1][0] == "t"}))}
+    held = np.zeros((len(rows), len(code)), np.float32)
+    own = {}
+    for i, r in enumerate(pairs):
+        for p in r:
+            if p in code:
+                held[i, code[p]] = 1
+            else:
+                own.setdefault(p, []).append(i)
+    both = held @ held.T
+    for at in own.values():
+        for i in at:
+            for j in at:
+                both[i, j] += 1
+    sizes = np.diag(both)
+    alike = 100 * both >= 80 * (sizes[:, None] + sizes - both)
+    lowest = np.arange(len(rows))
+    while (lowest != (lower := np.where(alike, lowest, len(rows)).min(1))).any():
+        lowest = lower
+    assert 100 < (lowest != np.arange(len(rows))).sum() < 250
+    found = near_duplicates.find_near_duplicates(table(spark, [" ".join(r) for r in rows]), width=2)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(lowest.tolist()))
+
+
 def quality_words(text):
     return [w for w in (text or "").translate(str.maketrans("\t\n\v\f\r", "     ")).split(" ") if w]
 
