@@ -12,7 +12,7 @@ and an end mark; both scores are log10 probabilities of that sequence.
 Counts cover every training text, and the model grows with them. Contexts that
 make up at least one in ``CONTEXTS`` of all positions form the top of the trie:
 at most that many of each length exist, so it can be sent to every executor.
-All rarer contexts of full length stay in a distributed table, as word counts
+All rarer contexts, of every length, stay in a distributed table, as word counts
 do, and each block of texts asks for those that it holds.
 """
 
@@ -136,6 +136,19 @@ def frequent_contexts(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(key[length == k], n[length == k]) for k in range(ORDER + 1)]
 
 
+def asked_counts(counts: DataFrame) -> DataFrame:
+    """What blocks can ask for: ``kind`` 0 a word's count, else the bytes after a context of that length."""
+    full = counts.filter("kind = 1")
+    parts = counts.filter("kind = 0").select("kind", F.col("key").alias("asked"), "key", "n")
+    for length in range(1, ORDER + 1):
+        own = full.select("key", "n")
+        if length < ORDER:
+            mask = (1 << 8 * (length + 1)) - 1
+            own = own.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
+        parts = parts.union(own.select(F.lit(length).alias("kind"), F.shiftright("key", 8).alias("asked"), "key", "n"))
+    return parts
+
+
 class ContextTrie:
     """Probability of each next byte after the longest known context."""
 
@@ -177,26 +190,27 @@ class ContextTrie:
                 parent = self._node(known, length - 1, packed & ((1 << 8 * (length - 1)) - 1))
                 self.child[parent, self.code[packed >> 8 * (length - 1)]] = own
         self.child = self.child.ravel()
-        self.whole = known[ORDER][0] if ORDER in known else np.zeros(0, np.int64)  # contexts of full length
+        self.packed = [known[k][0] if k in known else np.zeros(0, np.int64) for k in range(ORDER + 1)]  # by length
+        self.whole = self.packed[ORDER]
 
     @staticmethod
     def _node(known: dict, length: int, packed: np.ndarray) -> np.ndarray:
         keys, nodes = known[length]
         return nodes[np.searchsorted(keys, packed)]
 
-    def descend(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The node of the longest known context of each packed one, and which of them are known whole."""
+    def descend(self, contexts: np.ndarray, length: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+        """The node of the longest known context of each packed one of ``length``, and which of them are known whole."""
         node = self.child[self.code[contexts & 255]].astype(np.int64)
         deeper = np.flatnonzero(node >= 0)
         node = np.maximum(node, 0)
-        for k in range(1, ORDER):
+        for k in range(1, length):
             step = self.child[node[deeper] * self.width + self.code[contexts[deeper] >> 8 * k & 255]]
             on = step >= 0
             deeper = deeper[on]
             node[deeper] = step[on]
         return node, deeper
 
-    def scores(self, keys: np.ndarray, rare: RareContexts | None = None) -> np.ndarray:
+    def scores(self, keys: np.ndarray, rare: Sequence[RareContexts] = ()) -> np.ndarray:
         """log10 probability of each packed context's next byte; equal ones are looked up once."""
         out = np.empty(len(keys))
         for at in range(0, len(keys), PIECE):
@@ -207,24 +221,32 @@ class ContextTrie:
             own = own[new]
             node, whole = self.descend(own >> 8)
             values = self.log[node * self.width + self.code[own & 255]].astype(float)
-            if rare is not None:
+            if rare:
                 left = np.ones(len(own), bool)
                 left[whole] = False
-                values[left] = rare.refine(own[left], values[left])
+                for level in rare:
+                    values[left] = level.refine(own[left], values[left])
             out[at + places] = values[np.cumsum(new) - 1]
         return out
 
 
 class RareContexts:
-    """Contexts of full length that are not in the trie; they escape to the longest context that is."""
+    """Contexts of one length that are not in the trie; they escape to the next shorter one, there or in ``shorter``."""
 
-    def __init__(self, trie: ContextTrie, keys: np.ndarray, counts: np.ndarray):
+    def __init__(
+        self, trie: ContextTrie, keys: np.ndarray, counts: np.ndarray,
+        length: int = ORDER, shorter: Sequence[RareContexts] = (),
+    ):
+        self.mask = (1 << 8 * (length + 1)) - 1
         self.keys, first = np.unique(keys, return_index=True)
         counts = counts[first]
         self.contexts, rows = np.unique(self.keys >> 8, return_inverse=True)
         total, kinds = 2 * np.bincount(rows, counts), np.bincount(rows)
-        node, _ = trie.descend(self.contexts)
-        lower = 10.0 ** trie.log[node[rows] * trie.width + trie.code[self.keys & 255]]
+        node, _ = trie.descend(self.contexts, length)
+        lower = trie.log[node[rows] * trie.width + trie.code[self.keys & 255]].astype(float)
+        for level in shorter:
+            lower = level.refine(self.keys, lower)
+        lower = 10.0**lower
         self.seen = np.log10((2 * counts - 1) / total[rows])
         self.escape = np.log10(kinds / total / np.maximum(1 - np.bincount(rows, lower), 1e-6))
 
@@ -232,6 +254,7 @@ class RareContexts:
         """log10 probabilities of packed contexts with next byte, given those by shorter contexts."""
         if not len(self.keys) or not len(keys):
             return shorter
+        keys = keys & self.mask
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         context = np.minimum(np.searchsorted(self.contexts, keys >> 8), len(self.contexts) - 1)
         escape = np.where(self.contexts[context] == keys >> 8, self.escape[context], 0.0)
@@ -262,7 +285,7 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct words and rare contexts of each block; more than once only if a task holds very many."""
-        whole = KeyIndex(_trie(name, contexts).whole)
+        known = [KeyIndex(packed) if len(packed) else None for packed in _trie(name, contexts).packed]
 
         def once(kind: int, of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if kind:  # contexts have 40 bits, so the block fits beside them
@@ -284,36 +307,41 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
             loose[kind] = 0
             return len(seen[kind][0][0]) if seen[kind] else 0
 
-        seen, loose = [[], []], [0, 0]
+        seen, loose = [[] for _ in range(ORDER + 1)], [0] * (ORDER + 1)
         for batch in slices(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, upto = word_spans(data, offsets)
             block = batch.column("block").to_numpy().astype(np.int64)
             stream, wanted, places = byte_stream(data, starts, ends, upto)
             hashes = hash_spans(data, starts, ends, lower=True).view(np.int64)
-            for kind, keys, edges in ((0, hashes, upto), (1, grams(stream, wanted) >> 8, places)):
-                of, keys = once(kind, np.repeat(block, np.diff(edges)), keys)
-                if kind:
-                    rare = whole.find(keys) < 0
+            found = [once(0, np.repeat(block, np.diff(upto)), hashes)]
+            of, keys = once(ORDER, np.repeat(block, np.diff(places)), grams(stream, wanted) >> 8)
+            for length in range(ORDER, 0, -1):  # what a rare context ends with may be rare, too
+                if length < ORDER:
+                    of, keys = once(length, of, keys & (1 << 8 * length) - 1)
+                if known[length]:
+                    rare = known[length].find(keys) < 0
                     of, keys = of[rare], keys[rare]
+                found.insert(1, (of, keys))
+            for kind, (of, keys) in enumerate(found):
                 seen[kind].append((of, keys))
                 loose[kind] += len(keys)
                 if loose[kind] > LOOSE and gathered(kind) > GATHERED:
                     yield rows(kind)
-        for kind in range(2):
+        for kind in range(ORDER + 1):
             if gathered(kind):
                 yield rows(kind)
 
     # all columns go in, so that both readers of the dealt texts share one shuffle
     asked = dealt.mapInArrow(ask, "block int, kind int, asked bigint")
-    by = F.when(F.col("kind") == 1, F.shiftright("key", 8)).otherwise(F.col("key"))
-    known_counts = counts.filter("kind < 2").select("kind", by.alias("asked"), "key", "n")
-    answers = asked.join(known_counts, ["kind", "asked"]).select("block", "kind", "key", "n")
+    answers = asked.join(asked_counts(counts), ["kind", "asked"]).select("block", "kind", "key", "n")
 
     def score(texts_: pa.Table, known: pa.Table) -> pa.Table:
         trie = _trie(name, contexts)
         kind, keys, n = (known.column(c).to_numpy() for c in ("kind", "key", "n"))
-        rare = RareContexts(trie, keys[kind == 1], n[kind == 1])
+        rare = []
+        for length in range(1, ORDER + 1):
+            rare.append(RareContexts(trie, keys[kind == length], n[kind == length], length, tuple(rare)))
         keys, n = keys[kind == 0], n[kind == 0]
         order = np.argsort(keys)
         keys, logs = keys[order], np.log10(n[order] + 0.5)

@@ -232,6 +232,17 @@ def test_rare_contexts_add_up():
         assert (10 ** own.refine(asked, shorter)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_trie(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    docs, scores = table(spark, ODD + made_up(30)), []
+    for contexts in (1 << 17, 40):  # all contexts in the trie, or the commonest alone
+        monkeypatch.setattr(compression_score, "CONTEXTS", contexts)
+        rows = compression_score.score_documents(docs, F.col("doc_id") % 3 > 0, blocks=2).orderBy("doc_id").collect()
+        scores.append([r["score"] for r in rows])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-3)
+
+
 def test_scores_of_odd_texts(spark):
     from pyspark.sql import functions as F
 
