@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import bpe, compression_score, language, mixing, near_duplicates, quality, severity, token_files
+from orderflow.llm import (
+    bpe, compression_score, language, mixing, near_duplicates, quality, sentence_pieces, severity, token_files,
+)
 from orderflow.session import new_run_folder, storage_root
 
 END_OF_TEXT = 2
@@ -85,3 +87,14 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 80 % of their word pairs; one of each group is kept."""
     storage_root(spark)
     return near_duplicates.find_near_duplicates(documents(spark, data_dir), width=2)
+
+
+def sentence_pieces_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document with a sentence-piece model; digests of the ids and of the decoded text."""
+    found = sentence_pieces.encode_documents(
+        documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), decoded=True
+    )
+    return found.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
