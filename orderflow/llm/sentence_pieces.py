@@ -115,8 +115,8 @@ class PieceTable:
         strings = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(self.pieces)]
         for value, i in enumerate(self.bytes):
             strings[i] = bytes([value])
-        self.unknown = model.unk_id()
-        strings[self.unknown] = " ⁇ ".encode()
+        strings[model.unk_id()] = " ⁇ ".encode()
+        self.leads = {i for p, i in self.ids.items() if p[0] == MARK}  # pieces that lose a space at a text's start
         self.string_lengths = np.array([len(s) for s in strings])
         self.string_starts = np.cumsum(self.string_lengths) - self.string_lengths
         self.strings = np.frombuffer(b"".join(strings), np.uint8)
@@ -197,8 +197,8 @@ class PieceTable:
         """The text that ids stand for; bytes that form no character give one replacement mark each."""
         ids = ids[self.string_lengths[ids] > 0]
         text = gather(self.strings, self.string_starts[ids], self.string_lengths[ids])[0].tobytes()
-        if len(ids) and ids[0] != self.unknown:
-            text = text.removeprefix(b" ")
+        if len(ids) and int(ids[0]) in self.leads:
+            text = text[1:]
         return text.decode("utf-8", "one-mark-per-byte")
 
 
