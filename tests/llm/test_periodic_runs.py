@@ -67,9 +67,8 @@ def test_documents_keep_every_row(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, runs int").repartition(3)
     found = periodic_runs.digests(periodic_runs.find_repetitions(docs)).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(r[0] for r in rows)
-    by_id = {r["doc_id"]: r for r in found}
-    assert by_id[4][1:6] == (1, 0, 600, 2, 300_000)
-    assert by_id[0][1:6] == (0, None, None, None, None)
+    assert (4, 1, 0, 600, 2, 300_000) in [r[:6] for r in found]
+    assert [r[1:6] for r in found if r["doc_id"] == 0] == [(0, None, None, None, None)] * 2
     assert periodic_runs.digests(periodic_runs.find_repetitions(docs.limit(0))).count() == 0
 
 
