@@ -8,6 +8,7 @@ validates, and keeps the first received valid row per key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,6 @@ from orderflow.operators.envelope import (
     parse_envelope,
     parse_events,
     route_name,
-    store_by_type,
 )
 from orderflow.session import new_run_folder
 from orderflow.sources.tables import event_records
@@ -124,23 +124,23 @@ def clean_payments_job(spark: SparkSession, data_dir: str, now: datetime | None
 
 
 def cleaned_datasets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cleaned orders, items and payments, with every record parsed once for all three."""
-    events = store_by_type(parsed_records(spark, data_dir, ALL_PAYLOAD), new_run_folder(spark, "parsed-events"))
-    return C.clean_orders(events), C.clean_items(events), C.clean_payments(events)
+    """Cleaned orders, items and payments.
+
+    Each is read from the records on its own, with the payload fields that it
+    needs, so a report pays only for the datasets that it uses and nothing is stored.
+    """
+    return clean_orders_job(spark, data_dir), clean_items_job(spark, data_dir), clean_payments_job(spark, data_dir)
 
 
-def record_outcomes(records: DataFrame) -> DataFrame:
-    """Each record with the first rule it fails, or 'kept' / 'duplicate'.
+def record_outcomes(records: DataFrame, keep: Iterable[str] = ("sequence_number",)) -> DataFrame:
+    """Each record with the first rule it fails, if any, in column ``failed``.
 
     Rules, in order: malformed, unknown_type, missing_order_id, then the
     route's own rule (bad_purchase_ts; bad_item_id, missing_price;
-    bad_payment_value). A valid record that is not the first for its key is a
-    duplicate. Winners are found with a grouped minimum (map-side combined,
-    so a hot key stays cheap) and matched back on the unique sequence number,
-    which spreads evenly however skewed the keys are.
+    bad_payment_value). ``sub_key`` numbers the item or payment of the order.
     """
-    decoded = decode_records(records, keep=["sequence_number"])
-    events = parse_events(decoded, "json_str", ALL_PAYLOAD, keep=["sequence_number"])
+    decoded = decode_records(records, keep=keep)
+    events = parse_events(decoded, "json_str", ALL_PAYLOAD, keep=keep)
     d = F.col("data")
     is_order = F.col("event_type") == "ORDER_SNAPSHOT"
     is_item = F.col("event_type") == "ITEM_ADDED"
@@ -158,7 +158,7 @@ def record_outcomes(records: DataFrame) -> DataFrame:
         .when(is_payment & ~F.coalesce(value > 0, F.lit(False)), "bad_payment_value")
     )
     sub_key = F.when(is_item, item_id).when(is_payment, truncated_int(d["payment_sequential"]))
-    return events.select("sequence_number", "event_type", "order_id", sub_key.alias("sub_key"), failed.alias("failed"))
+    return events.select(*keep, "event_type", "order_id", sub_key.alias("sub_key"), failed.alias("failed"))
 
 
 def rejected_records_job(spark: SparkSession, data_dir: str, keep_dir: str | None = None) -> DataFrame:

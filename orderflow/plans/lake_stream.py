@@ -10,7 +10,6 @@ under the storage root.
 
 from __future__ import annotations
 
-import time
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +18,16 @@ from pyspark.sql import functions as F
 from orderflow.operators import clean as C
 from orderflow.operators import conform as K
 from orderflow.operators.envelope import ALL_PAYLOAD, ORDER_PAYLOAD, decode_records, parse_events, store_by_type
+from orderflow.plans.cleaning import record_outcomes
 from orderflow.plans.warehouse import built_warehouse, business_days
 from orderflow.session import new_run_folder
 from orderflow.sources.catalog import register_tables
 from orderflow.sources.tables import event_records
 from orderflow.streaming import pipeline as P
+from orderflow.streaming.compaction import TARGET_BYTES, compact, folder_of, live_files
 from orderflow.streaming.epochs import epoch_writer, latest_rows
 from orderflow.streaming.sources import land_records, record_stream
-from orderflow.streaming.state import earliest_in_batch, first_received
+from orderflow.streaming.state import first_received
 
 
 def _in_place(data_dir: str) -> str:
@@ -146,37 +147,6 @@ def stream_restart_job(spark: SparkSession, data_dir: str, split: date = date(20
     return lake_counts(spark, paths)
 
 
-def live_stream_exactly_once_job(
-    spark: SparkSession,
-    data_dir: str,
-    trigger: str = "5 seconds",
-    split: date = date(2025, 3, 5),
-    interrupt_after: float = 1.5,
-) -> DataFrame:
-    """The lake stream on a processing-time trigger, killed mid-batch and resumed, while records arrive.
-
-    For each of two waves of records (arrived up to ``split``, then the rest)
-    the queries start on the trigger, are stopped ``interrupt_after`` seconds
-    later wherever they are (a micro-batch may be half written), then start
-    again on the same checkpoints and run until drained. Uncommitted batches
-    are redone; the sinks' commit logs hide their partial files. Rows and keys
-    per output equal one batch over all records: no loss, no repeats.
-    """
-    folder = new_run_folder(spark, "live_stream")
-    paths = P.LakePaths(folder)
-    landing = f"{folder}/landing"
-    records = event_records(spark, data_dir)
-    P.use_rocksdb_state(spark)
-    for first, last in ((None, split), (split + timedelta(days=1), None)):
-        land_records(records, landing, first, last)
-        interrupted = P.start_lake_queries(record_stream(spark, "parquet", landing), paths, trigger)
-        time.sleep(interrupt_after)
-        for q in interrupted.values():
-            q.stop()
-        P.drain(P.start_lake_queries(record_stream(spark, "parquet", landing), paths, trigger))
-    return lake_counts(spark, paths)
-
-
 def replay_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three cleaned datasets from the raw archive alone."""
     folder = new_run_folder(spark, "replay_raw")
@@ -244,7 +214,7 @@ def stream_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = record_stream(spark, "parquet", landing)
     events = parse_events(decode_records(records), "json_str", ORDER_PAYLOAD)
     valid = C.project_orders(events).filter(C.order_is_valid()).select("order_id", "sequence_number", "order_status")
-    firsts = first_received(earliest_in_batch(valid, ["order_id"], "sequence_number"), ["order_id"], "sequence_number", ["order_status"], "order_status string")
+    firsts = first_received(valid, ["order_id"], "sequence_number")
     counts = firsts.groupBy("order_status").agg(F.count("*").alias("orders"))
     q = (counts.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{folder}/counts"))
          .option("checkpointLocation", f"{folder}/checkpoints/counts").trigger(availableNow=True).start())
@@ -252,6 +222,88 @@ def stream_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(spark, f"{folder}/counts", ["order_status"], "order_status string, orders bigint")
 
 
+PARTS = {"ORDER_SNAPSHOT": "order", "ITEM_ADDED": "item", "PAYMENT_RECEIVED": "payment"}
+
+
+def complete_orders(records: DataFrame) -> DataFrame:
+    """Orders of which a valid snapshot, item and payment have arrived, as a stream in update mode.
+
+    The first record of each part passes once, so an order has three updates
+    at most and is complete in the last one alone: it is emitted once, however
+    often its records are resent and however long its parts lie apart.
+    """
+    keep = ["sequence_number", "arrival_ts"]
+    valid = record_outcomes(records, keep).filter("failed is null")
+    parts = valid.select(*keep, "order_id", F.create_map(*[F.lit(x) for p in PARTS.items() for x in p])[F.col("event_type")]
+                         .alias("part"))
+    firsts = first_received(parts, ["order_id", "part"], "sequence_number")
+    last = F.max(F.struct("sequence_number", "arrival_ts", "part"))
+    orders = firsts.groupBy("order_id").agg(
+        *(F.max(F.when(F.col("part") == p, F.col("arrival_ts"))).alias(f"{p}_at") for p in PARTS.values()),
+        last.alias("last"), F.count("*").alias("parts"),
+    )
+    return orders.filter(F.col("parts") == len(PARTS)).select(
+        "order_id", "order_at", "item_at", "payment_at", F.col("last.arrival_ts").alias("complete_at"),
+        F.col("last.part").alias("last_part"),
+    )
+
+
+COMPLETE_DDL = ("order_id string, order_at timestamp_ntz, item_at timestamp_ntz, payment_at timestamp_ntz, "
+                "complete_at timestamp_ntz, last_part string")
+
+
+def run_complete_orders(spark: SparkSession, landing: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed all records landed since the last run; returns every order that was complete so far."""
+    P.use_rocksdb_state(spark)
+    orders = complete_orders(record_stream(spark, "parquet", landing, max_files_per_trigger=max_files_per_trigger))
+    q = (orders.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{folder}/complete"))
+         .option("checkpointLocation", f"{folder}/checkpoints/complete").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return latest_rows(spark, f"{folder}/complete", ["order_id"], COMPLETE_DDL)
+
+
+def stream_complete_orders_job(spark: SparkSession, data_dir: str, split: date = date(2025, 3, 5)) -> DataFrame:
+    """Orders as they become complete; the feed is stopped after the records of ``split`` and goes on from there."""
+    folder = new_run_folder(spark, "complete_orders")
+    landing, records = f"{folder}/landing", event_records(spark, data_dir)
+    for first, last in ((None, split), (split + timedelta(days=1), None)):
+        land_records(records, landing, first, last)
+        complete = run_complete_orders(spark, landing, folder)
+    return complete
+
+
+def compact_lake(spark: SparkSession, paths: P.LakePaths, target: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the cleaned datasets; rows and files, before and after, of every folder."""
+    counts, rows = [], []
+    for dataset in ("orders", "items", "payments"):
+        folders = {}
+        for when in (0, 1):
+            for files in live_files(spark, paths.data(dataset), paths.merged(dataset)):
+                for file in files:
+                    folders.setdefault(folder_of(file), [0, 0])[when] += 1
+            if when == 0:
+                compact(spark, paths.data(dataset), paths.merged(dataset), target)
+        counts += [(dataset, f and f.split("=")[1], *n) for f, n in folders.items()]  # one row for each folder
+        day = F.col("purchase_date") if dataset == "orders" else F.lit(None)
+        stored = P.read_lake(spark, paths, dataset)
+        rows.append(stored.groupBy(day.cast("date").alias("purchase_date")).agg(F.count("*").alias("rows")).select(
+            F.lit(dataset).alias("dataset"), "purchase_date", "rows"))
+    files = spark.createDataFrame(counts, "name string, day string, files_before bigint, files_after bigint")
+    found = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    same = (F.col("name") == F.col("dataset")) & F.col("day").cast("date").eqNullSafe(F.col("purchase_date"))
+    return found.join(files, same).select("dataset", "purchase_date", "rows", "files_before", "files_after")
+
+
+def compact_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the lake with one micro-batch for each arrival date, then merge its files."""
+    folder = new_run_folder(spark, "compact_lake")
+    paths, landing, records = P.LakePaths(folder), f"{folder}/landing", event_records(spark, data_dir)
+    for day in business_days(spark, data_dir):
+        land_records(records, landing, day, day)
+        run_lake(spark, landing, paths, datasets=("orders", "items", "payments"))
+    return compact_lake(spark, paths)
+
+
 def stream_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, malformed records and resent copies per arrival hour and event type."""
     folder = new_run_folder(spark, "arrival_lag")

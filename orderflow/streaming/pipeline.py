@@ -30,7 +30,8 @@ from orderflow.operators.envelope import (
     decode_records,
     parse_events,
 )
-from orderflow.streaming.state import earliest_in_batch, first_received
+from orderflow.streaming.compaction import read_live
+from orderflow.streaming.state import first_received
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DATASETS = ("raw", "orders", "items", "payments")
@@ -47,6 +48,10 @@ class LakePaths:
     def data(self, dataset: str) -> str:
         return f"{self.root}/{'raw' if dataset == 'raw' else 'processed/' + dataset}"
 
+    def merged(self, dataset: str) -> str:
+        """Where compaction puts the merged files of a cleaned dataset."""
+        return f"{self.root}/merged/{dataset}"
+
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
 
@@ -69,12 +74,7 @@ def cleaned_stream(records: DataFrame, dataset: str) -> DataFrame:
     text = records if "json_str" in records.columns else decode_records(records, keep=["sequence_number"])
     events = parse_events(text, "json_str", _PAYLOADS[dataset])
     valid = _PROJECT[dataset](events).filter(_VALID[dataset]())
-    keys = C.DATASETS[dataset][1]
-    columns = [f for f in valid.schema if f.name != "sequence_number"]
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns)
-    firsts = first_received(
-        earliest_in_batch(valid, keys, "sequence_number"), keys, "sequence_number", [f.name for f in columns], ddl
-    )
+    firsts = first_received(valid, C.DATASETS[dataset][1], "sequence_number")
     stamped = C.with_clock(firsts)
     if dataset == "orders":
         stamped = C.with_delivery_metrics(stamped)
@@ -149,10 +149,10 @@ def drain(queries: dict[str, StreamingQuery]) -> None:
 
 
 def read_lake(spark: SparkSession, paths: LakePaths, dataset: str) -> DataFrame:
-    """A lake dataset as committed by its sink (the sink's log hides uncommitted files)."""
+    """A lake dataset as committed by its sink (the sink's log hides uncommitted files) and by compactions."""
     if dataset == "raw":
         return spark.read.schema("json_str string, sequence_number bigint").json(paths.data("raw"))
-    return spark.read.parquet(paths.data(dataset))
+    return read_live(spark, paths.data(dataset), paths.merged(dataset))
 
 
 def dataset_counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The lake stream on made-up records: restarts, exactly-once output, replay, pruning."""
 
-from datetime import date
+import time
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from orderflow.plans import lake_stream as L
 from orderflow.streaming import pipeline as P
 from orderflow.streaming.sources import land_records
+from orderflow.plans import lake_stream_sql as S
 from tests import records as R
+from tests.compare import assert_same_rows, duck_connection
 
 EVENTS = [
     R.order("o1", status="shipped"),
@@ -117,9 +120,32 @@ def test_staging_ingest_appends_each_lake_file_once(spark, sf001):
         assert sum(r.added for r in rows if r.table_name == table) == totals[table]
 
 
-def test_killed_mid_batch_and_resumed_counts_once(spark, sf001):
-    killed = {r.dataset: (r.rows, r.keys) for r in
-              L.live_stream_exactly_once_job(spark, sf001, trigger="1 second", interrupt_after=1.0).collect()}
+def counts_after_kills(spark, folder, data_dir, trigger="1 second", split=date(2025, 3, 5), interrupt_after=1.0):
+    """The lake stream on a processing-time trigger, killed mid-batch and resumed, while records arrive.
+
+    For each of two waves of records (arrived up to ``split``, then the rest)
+    the queries start on the trigger, are stopped ``interrupt_after`` seconds
+    later wherever they are (a micro-batch may be half written), then start
+    again on the same checkpoints and run until drained. Uncommitted batches
+    are redone; the sinks' commit logs hide their partial files. Rows and keys
+    per output equal one batch over all records: no loss, no repeats.
+    """
+    paths = P.LakePaths(folder)
+    landing = f"{folder}/landing"
+    records = spark.read.parquet(f"{data_dir}/event_records.parquet")
+    P.use_rocksdb_state(spark)
+    for first, last in ((None, split), (split + timedelta(days=1), None)):
+        land_records(records, landing, first, last)
+        interrupted = P.start_lake_queries(L.record_stream(spark, "parquet", landing), paths, trigger)
+        time.sleep(interrupt_after)
+        for q in interrupted.values():
+            q.stop()
+        P.drain(P.start_lake_queries(L.record_stream(spark, "parquet", landing), paths, trigger))
+    return L.lake_counts(spark, paths)
+
+
+def test_killed_mid_batch_and_resumed_counts_once(spark, sf001, tmp_path):
+    killed = {r.dataset: (r.rows, r.keys) for r in counts_after_kills(spark, str(tmp_path), sf001).collect()}
     whole = {r.dataset: (r.rows, r.keys) for r in L.stream_to_lake_job(spark, sf001).collect()}
     assert killed == whole
 
@@ -180,3 +206,25 @@ def test_warehouse_loads_from_the_lake(spark, sf001, tmp_path):
     columns = ["order_id", "order_item_id", "order_status", "item_price", "payment_value"]
     got, wanted = (W.fact_as_of(s).select(columns) for s in (store, direct))
     assert got.count() == wanted.count() > 0 and got.exceptAll(wanted).count() == 0
+
+
+def test_complete_orders_match_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data = f"{data_root}/{folder}"
+        assert_same_rows(L.stream_complete_orders_job(spark, data), duck_connection(data), S.COMPLETE_ORDERS_SQL)
+
+
+def test_complete_orders_are_emitted_once(spark, tmp_path):
+    """Made-up records, one per micro-batch, with copies after completion and restarts in between."""
+    events = [R.payment("o1", 1, 5.0), R.item("o1", 1), R.item("o2", 1), R.item("o1", 2), R.order("o1"),
+              R.order("o1", status="shipped"), R.payment("o1", 1, 5.0), R.order("", status="created"), R.item("", 1),
+              R.payment("", 1, 0), R.payment("", 2, 1.0), R.order("o2")]
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "out")
+    records = spark.createDataFrame(R.as_rows(events), R.RECORD_DDL).coalesce(1)
+    for k in range(len(events)):
+        records.filter(F.col("sequence_number") == k + 1).write.mode("append").parquet(landing)
+        if k % 4 == 3:
+            found = L.run_complete_orders(spark, landing, folder, max_files_per_trigger=1)
+    assert {r.order_id: r.last_part for r in found.collect()} == {"o1": "order", "": "payment"}
+    written = spark.read.schema(L.COMPLETE_DDL).option("recursiveFileLookup", "true").parquet(f"{folder}/complete")
+    assert written.count() == 2
