@@ -93,6 +93,16 @@ def sample_events(events: DataFrame, n: int = 50000, seed: int = 0) -> DataFrame
     hashed = events.withColumn("_row", F.xxhash64(*content))
     copies = hashed.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
     placed = copies.withColumn("_place", F.xxhash64(F.lit(seed), "_row", "_copy"))
+    # Places are spread evenly, so the first n lie below a known share of all places, give or take a little.
+    # Only these rows are sorted; should they be too few, a larger share is taken.
+    total = events.count()
+    share = (n + 10 * n**0.5 + 100) / max(total, 1)
+    while share < 1:
+        low = placed.filter(F.col("_place") < int((share - 0.5) * 2**64))
+        if low.count() >= n:
+            placed = low
+            break
+        share *= 2
     return placed.orderBy("_place", "_row", "_copy").limit(n).drop("_row", "_copy", "_place")
 
 

@@ -278,9 +278,8 @@ def compact_lake(spark: SparkSession, paths: P.LakePaths, target: int = TARGET_B
     for dataset in ("orders", "items", "payments"):
         folders = {}
         for when in (0, 1):
-            for files in live_files(spark, paths.data(dataset), paths.merged(dataset)):
-                for file in files:
-                    folders.setdefault(folder_of(file), [0, 0])[when] += 1
+            for file in live_files(spark, paths.data(dataset), paths.merged(dataset)):
+                folders.setdefault(folder_of(file), [0, 0])[when] += 1
             if when == 0:
                 compact(spark, paths.data(dataset), paths.merged(dataset), target)
         counts += [(dataset, f and f.split("=")[1], *n) for f, n in folders.items()]  # one row for each folder

@@ -40,7 +40,7 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = W.built_warehouse(spark, data_dir)
     runs = [(r.run_date, r.attempt) for r in store.runs()]
     # one row per run date: the frame every table's counts are laid on, so empty tables show zeros
-    days = spark.createDataFrame([(d,) for d, _ in runs], "run_date date")
+    days = spark.createDataFrame([(d,) for d in sorted({d for d, _ in runs})], "run_date date")
     out = []
     upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     for dim in (W.CUSTOMERS, W.PRODUCTS):

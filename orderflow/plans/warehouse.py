@@ -27,6 +27,7 @@ never see a half-written run and a retry needs no clean-up.
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -47,6 +48,7 @@ from orderflow.sources.tables import (
     PRODUCT_FILES,
     arrived_between,
     event_records,
+    from_files,
     read_table,
 )
 
@@ -104,6 +106,7 @@ PRODUCTS = Dimension(
     "dim_product", K.DIM_PRODUCT, "staging_products", STAGING_PRODUCTS, "product_id", "product_key",
     ("product_category_name",), tuple(PRODUCT_ATTRS), PRODUCT_RENAMES, "product_key_max",
 )
+MAXIMA = ("customer_key_max", "product_key_max", "transaction_key_max")
 FACT = "fact_order_transactions"
 PENDING = "pending_items"  # staged items not yet in the fact, as of each run
 
@@ -128,10 +131,15 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFram
     return new.join(relevant, on("", "_old_"), "left_anti")
 
 
+LAKE_FILES = "staged_lake_files"  # names of the lake files that each run staged
+LAKE_FILES_DDL = "file string"
+
+
 class WarehouseRun:
-    """One business date's refresh against a ``TableStore``."""
+    """One business date's refresh against a ``TableStore``; a backfill is a further run on the last date."""
 
-    def __init__(self, store: TableStore, day: date, now: datetime | None = None, limit_text: bool = False):
+    def __init__(self, store: TableStore, day: date, now: datetime | None = None, limit_text: bool = False,
+                 backfill: bool = False):
         self.store = store
         self.spark = store.spark
         self.day = day
@@ -140,16 +148,16 @@ class WarehouseRun:
         self.log = store.runs()
         if any(r.run_date > day for r in self.log):
             raise ValueError(f"{day} comes before a date that is committed already")
-        before = [r for r in self.log if r.run_date < day]
-        self.previous = before[-1] if before else None
-        self.maxima: dict[str, int] = {}
+        self.before = [r for r in self.log if r.run_date < day or backfill]
+        self.previous = self.before[-1] if self.before else None
+        self.maxima = {k: self.previous[k] for k in MAXIMA} if self.previous else {}
         self.first_day = self.previous.run_date + timedelta(days=1) if self.previous else None
         self.limit_text = limit_text
         self.written: dict[str, tuple[date, str]] = {}
 
     # -- reading -----------------------------------------------------------
     def _committed_runs(self) -> list[tuple[date, str]]:
-        return [(r.run_date, r.attempt) for r in self.log if r.run_date < self.day]
+        return [(r.run_date, r.attempt) for r in self.before]
 
     def committed(self, name: str, ddl: str) -> DataFrame:
         """The table as committed before this run."""
@@ -175,6 +183,14 @@ class WarehouseRun:
         return _rebuild(self.store, dim, runs + extra)
 
     # -- steps -------------------------------------------------------------
+    def _stage(self, records: DataFrame | dict[str, DataFrame | str]) -> None:
+        if not isinstance(records, dict):
+            self.stage_lake(records)
+        elif all(isinstance(source, str) for source in records.values()):
+            self.stage_new_files(records)
+        else:
+            self.stage_cleaned(records)
+
     def stage_lake(self, records: DataFrame) -> None:
         """Clean the records that arrived since the last run; append never-staged keys."""
         today = arrived_between(records, "arrival_ts", self.first_day, self.day)
@@ -189,6 +205,23 @@ class WarehouseRun:
             fresh = _null_safe_anti(datasets[dataset], before, keys)
             self._write(K.conform(fresh, spec, self.now), table)
 
+    def stage_new_files(self, lake: dict[str, str]) -> None:
+        """Append the rows of lake files that no committed run has staged.
+
+        The names of staged files are committed with the run, so a file is
+        staged exactly once, also after a failed run or a date left out.
+        """
+        seen = self.committed(LAKE_FILES, LAKE_FILES_DDL).select("file")
+        datasets, staged = {}, []
+        for dataset, folder in lake.items():
+            rows = self.spark.read.parquet(folder)
+            present = self.spark.createDataFrame([(os.path.basename(f),) for f in rows.inputFiles()], LAKE_FILES_DDL)
+            new = [r.file for r in present.join(seen, "file", "left_anti").collect()]  # the day's files
+            datasets[dataset] = rows.filter(from_files(new)) if new else rows.limit(0)
+            staged += [(file,) for file in new]
+        self.stage_cleaned(datasets)
+        self._write(self.spark.createDataFrame(staged, LAKE_FILES_DDL), LAKE_FILES)
+
     def stage_files(self, rows: DataFrame, dim: Dimension) -> None:
         """Append the attribute rows of files that arrived since the last run, each file once.
 
@@ -242,18 +275,34 @@ class WarehouseRun:
         loaded = self.store.read(FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), [self.written[FACT]])
         self._write(FX.unloaded(candidates, loaded), PENDING)
 
-    def run(self, records: DataFrame | dict[str, DataFrame], customer_rows: DataFrame, product_rows: DataFrame) -> bool:
+    def backfill(self, datasets: dict[str, DataFrame]) -> DataFrame:
+        """Add cleaned rows received after all others, load the items that they complete, and commit.
+
+        Keys that are staged already keep their rows, and the dimensions stay as
+        they are. Returns the new fact rows; a repeated backfill adds none.
+        """
+        self.stage_cleaned(datasets)
+        self.load_fact()
+        unchanged = {LAKE_FILES: LAKE_FILES_DDL}
+        for dim in (CUSTOMERS, PRODUCTS):
+            unchanged |= {dim.table: spec_ddl(dim.spec), dim.closures: dim.closures_ddl, dim.staging: spec_ddl(dim.staging_spec)}
+        for name, ddl in unchanged.items():  # every run holds every table
+            self._write(self.spark.createDataFrame([], ddl), name)
+        self.store.commit(self.day, self.attempt, self.maxima, self.now)
+        return self.store.read(FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), [self.written[FACT]]).drop("run_date")
+
+    def run(self, records: DataFrame | dict[str, DataFrame | str], customer_rows: DataFrame, product_rows: DataFrame) -> bool:
         """Run every step and commit; returns False when the date was already committed.
 
-        ``records`` holds stream records, or the tables by name that a staging
-        ingest has filled from the lake.
+        ``records`` holds stream records; or by name the tables that a staging
+        ingest has filled from the lake, or the folders of the lake's datasets.
         """
         if any(r.run_date == self.day for r in self.log):
             return False
         # The lake and the two dimensions do not depend on each other: submit
         # their Spark jobs side by side, then load the fact, which needs all three.
         branches = [
-            lambda: self.stage_cleaned(records) if isinstance(records, dict) else self.stage_lake(records),
+            lambda: self._stage(records),
             lambda: (self.stage_files(customer_rows, CUSTOMERS), self.merge(CUSTOMERS)),
             lambda: (self.stage_files(product_rows, PRODUCTS), self.merge(PRODUCTS)),
         ]

@@ -26,9 +26,16 @@ def spec_ddl(spec: TableSpec) -> str:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under ``root``; with ``base``, a branch that begins with all that another store holds now.
+
+    A branch reads the base's files where they lie and writes its own runs, so
+    a correction can be tried out without touching the base.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: TableStore | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base, self.inherited = base, base.runs() if base else []
 
     def table_root(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -41,21 +48,26 @@ class TableStore:
         return "a" + uuid.uuid4().hex[:12]
 
     def runs(self) -> list[Row]:
-        """Committed runs in date order; one small row per business date."""
+        """Committed runs in order; one small row per business date, and one for each backfill."""
         try:
             log = self.spark.read.schema(RUNS_DDL).parquet(self.table_root(RUNS))
         except Exception as err:  # the log does not exist before the first commit
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
+                return self.inherited
             raise
-        rows = log.collect()
-        return sorted(rows, key=lambda r: r.run_date)
+        rows = self.inherited + log.collect()
+        return sorted(rows, key=lambda r: (r.run_date, r.completed_at))
 
     def committed(self, upto: date | None = None) -> list[Row]:
         return [r for r in self.runs() if upto is None or r.run_date <= upto]
 
     def read(self, name: str, ddl: str, runs: list[tuple[date, str]]) -> DataFrame:
         """Rows of the given (run_date, attempt) folders, with a ``run_date`` column."""
+        inherited = {r.attempt for r in self.inherited}
+        if theirs := [(d, a) for d, a in runs if a in inherited]:
+            own = [(d, a) for d, a in runs if a not in inherited]
+            rows = self.base.read(name, ddl, theirs)
+            return rows.unionByName(self.read(name, ddl, own)) if own else rows
         paths = [self.attempt_path(name, d, a) for d, a in runs]
         full = f"{ddl}, run_date date, attempt string"
         if not paths:

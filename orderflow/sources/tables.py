@@ -6,7 +6,9 @@ the scan; Catalyst pushes filters and column selections into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EVENT_RECORDS = "event_records"
@@ -30,6 +32,11 @@ def event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENT_RECORDS)
 
 
+def from_files(names: Iterable[str]) -> Column:
+    """Whether a row comes from one of the files with these names; Spark then opens no others."""
+    return F.expr("_metadata.file_name in ({})".format(", ".join(f"'{name}'" for name in names)))
+
+
 def arrived_between(df: DataFrame, column: str, first_day=None, last_day=None) -> DataFrame:
     """Rows whose arrival date lies in [first_day, last_day]; open ends allowed.
 

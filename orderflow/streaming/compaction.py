@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.sources.tables import from_files
+
 TARGET_BYTES = 128 << 20
 REPLACED_DDL = "attempt string, replaced string"
 
@@ -29,31 +31,37 @@ def _log(merged: str) -> str:
     return f"{merged}/_replaced"  # a name that readers of the data skip
 
 
-def _committed(spark: SparkSession, folder: str) -> list[str]:
-    return spark.read.parquet(folder).inputFiles()
-
-
-def live_files(spark: SparkSession, sink: str, merged: str) -> tuple[list[str], list[str]]:
-    """Files that readers see now: those in the stream's own folder, and merged ones."""
+def _replacements(spark: SparkSession, merged: str) -> tuple[list[str], list[str]]:
+    """Folders of finished compactions, and the names of all files that they replaced."""
     try:
         log = spark.read.schema(REPLACED_DDL).parquet(_log(merged)).collect()  # one row for each replaced file
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return _committed(spark, sink), []
-    replaced = {r.replaced for r in log}
-    attempts = sorted({r.attempt for r in log})
-    found = [f for a in attempts for f in _committed(spark, f"{merged}/attempt={a}")]
-    return [f for f in _committed(spark, sink) if f not in replaced], [f for f in found if f not in replaced]
+        return [], []
+    return [f"{merged}/attempt={a}" for a in sorted({r.attempt for r in log})], [r.replaced for r in log]
+
+
+def _sources(spark: SparkSession, sink: str, merged: str, fmt: str) -> list[DataFrame]:
+    """The stream's own files that still count and, after a compaction, the merged ones."""
+    folders, replaced = _replacements(spark, merged)
+    own = spark.read.format(fmt).load(sink)
+    if not folders:
+        return [own]
+    together = spark.read.format(fmt).option("basePath", merged).load(folders)
+    return [rows.filter(~from_files(replaced)) for rows in (own, together)]
+
+
+def live_files(spark: SparkSession, sink: str, merged: str) -> dict[str, int]:
+    """Paths and sizes of the files that readers see now."""
+    found = [rows.select("path", "length") for rows in _sources(spark, sink, merged, "binaryFile")]
+    return {r.path: r.length for rows in found for r in rows.collect()}  # one row for each file
 
 
 def read_live(spark: SparkSession, sink: str, merged: str) -> DataFrame:
     """The dataset as it is now. A frame made before a compaction goes on reading the files it began with."""
-    own, together = live_files(spark, sink, merged)
-    if not together:
-        return spark.read.parquet(sink)
-    rows = spark.read.option("basePath", merged).parquet(*together).drop("attempt")
-    return rows.unionByName(spark.read.option("basePath", sink).parquet(*own)) if own else rows
+    own, *together = _sources(spark, sink, merged, "parquet")
+    return own.unionByName(together[0].drop("attempt")) if together else own
 
 
 def folder_of(file: str) -> str | None:
@@ -76,13 +84,11 @@ def pack(sizes: dict[str, int], target: int) -> list[list[str]]:
     return groups
 
 
-def _plan(spark: SparkSession, files: list[str], target: int) -> list[tuple[int, str]]:
+def _plan(files: dict[str, int], target: int) -> list[tuple[int, str]]:
     """Which task merges which file. A task writes one file per folder and about ``target`` bytes in all."""
     folders: dict[str | None, dict[str, int]] = defaultdict(dict)
-    listed = spark.read.format("binaryFile").load(files).select("path", "length") if files else None
-    lengths = {os.path.basename(r.path): r.length for r in listed.collect()} if files else {}
-    for file in files:
-        folders[folder_of(file)][file] = lengths[os.path.basename(file)]
+    for file, size in files.items():
+        folders[folder_of(file)][file] = size
     plan, task, held, last = [], -1, target, None
     for folder, sizes in folders.items():
         for group in pack(sizes, target):
@@ -103,22 +109,19 @@ def compact(spark: SparkSession, sink: str, merged: str, target: int = TARGET_BY
     at again. One compaction of a dataset may run at a time; the stream may go on.
     """
     replaced = 0
-    while plan := _plan(spark, [f for files in live_files(spark, sink, merged) for f in files], target):
+    while plan := _plan(live_files(spark, sink, merged), target):
         attempt = "a" + uuid.uuid4().hex[:12]
-        tasks = spark.createDataFrame([(t, os.path.basename(f)) for t, f in plan], "task int, file string")
-        chosen = {f for _, f in plan}
-        parts = []
-        for base, files in zip((sink, merged), live_files(spark, sink, merged)):
-            if files := [f for f in files if f in chosen]:
-                rows = spark.read.option("basePath", base).parquet(*files)
-                parts.append(rows.withColumn("file", F.col("_metadata.file_name")).drop("attempt"))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        dealt = rows.join(F.broadcast(tasks), "file").drop("file")  # one row for each file
+        names = [(task, os.path.basename(file)) for task, file in plan]
+        tasks = spark.createDataFrame(names, "task int, file string")  # one row for each file
+        own, *together = (rows.withColumn("file", F.col("_metadata.file_name")).filter(from_files(f for _, f in names))
+                          for rows in _sources(spark, sink, merged, "parquet"))
+        rows = own.unionByName(together[0].drop("attempt")) if together else own
+        dealt = rows.join(F.broadcast(tasks), "file").drop("file")
         dealt = dealt.repartitionById(plan[-1][0] + 1, F.col("task")).drop("task")
         folder = folder_of(plan[0][1])
         writer = dealt.write.partitionBy(folder.split("=")[0]) if folder else dealt.write
         writer.parquet(f"{merged}/attempt={attempt}")
-        log = spark.createDataFrame([(attempt, f) for _, f in plan], REPLACED_DDL)
+        log = spark.createDataFrame([(attempt, file) for _, file in names], REPLACED_DDL)
         log.coalesce(1).write.mode("append").parquet(_log(merged))
         replaced += len(plan)
     return replaced

@@ -70,9 +70,8 @@ def test_files_stay_apart_when_they_would_outgrow_the_target(spark, tmp_path):
         spark.range(k * 1000, k * 1000 + 1000).coalesce(1).write.mode("append").parquet(sink)
     size = max(r.length for r in spark.read.format("binaryFile").load(f"{sink}/*.parquet").select("length").collect())
     compaction.compact(spark, sink, merged, target=int(2.5 * size))
-    files = [f for fs in compaction.live_files(spark, sink, merged) for f in fs]
-    sizes = [r.length for r in spark.read.format("binaryFile").load(files).select("length").collect()]
-    assert 1 < len(files) < 6 and min(a + b for a, b in itertools.combinations(sizes, 2)) > 2.5 * size
+    sizes = list(compaction.live_files(spark, sink, merged).values())
+    assert 1 < len(sizes) < 6 and min(a + b for a, b in itertools.combinations(sizes, 2)) > 2.5 * size
     assert compaction.read_live(spark, sink, merged).distinct().count() == 6000
 
 
