@@ -228,3 +228,12 @@ def test_complete_orders_are_emitted_once(spark, tmp_path):
     assert {r.order_id: r.last_part for r in found.collect()} == {"o1": "order", "": "payment"}
     written = spark.read.schema(L.COMPLETE_DDL).option("recursiveFileLookup", "true").parquet(f"{folder}/complete")
     assert written.count() == 2
+
+
+def test_source_reads_every_record_unchanged(spark, sf001):
+    wanted = "SELECT sequence_number, partition_key, arrival_ts, data FROM event_records"
+    assert_same_rows(L.stream_source_job(spark, sf001), duck_connection(sf001), wanted)
+
+
+def test_unpartitioned_sinks_hold_the_cleaned_rows(spark, sf001):
+    assert_same_rows(L.sink_unpartitioned_job(spark, sf001), duck_connection(sf001), S.SINK_ROWS_SQL)
