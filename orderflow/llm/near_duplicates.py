@@ -10,10 +10,12 @@ and no links. Two texts are linked if they share enough of their sets.
    densification), so equal places stay comparable for short texts, too.
 3. Bands of neighbouring bins are buckets. Texts at the least similarity share
    one with a chance of over 99.999 %.
-4. A bucket proposes links to two of its members only, so their number follows
-   the texts, not the square of a group: to the member that meets most others
-   over all buckets, which an original does whose copies differ among
-   themselves, and to one that the bucket picks at random.
+4. Each text first proposes one link: to the member of its buckets that meets
+   most others over all buckets, as an original does whose copies differ among
+   themselves. Then every bucket proposes links to two of its members, to its
+   own such member and to one picked at random, but only between texts that no
+   links join yet. So the number of links follows the texts, not the square of
+   a group, and copies of one original cost one link each.
 5. Proposed links are confirmed on the full sets, and components follow.
 6. A bucket of four or more that still spans several components holds members
    that were never compared, as where many texts share a template but are not
@@ -140,23 +142,41 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     return rows.join(shared, "bucket").checkpoint()
 
 
-def propose_links(members: DataFrame) -> DataFrame:
-    """Links (``high``, ``low``) between members of a bucket and two of them."""
+def bucket_centres(members: DataFrame) -> DataFrame:
+    """Per member of a bucket: the bucket's ``hub``, how many others that one ``meets``, and a member ``picked`` at random."""
     meets = members.groupBy("doc_id").agg(F.sum("members").alias("meets"))
     # an id mixed with a hash of the bucket: its lowest value picks a member at random, and gives it back
     mask = F.shiftrightunsigned(F.xxhash64("bucket"), 1)
     scrambled = F.col("doc_id").bitwiseXOR(mask)
     centres = members.join(meets, "doc_id").groupBy("bucket").agg(
-        F.max(F.struct("meets", "doc_id"))["doc_id"].alias("hub"),
-        F.min(scrambled).alias("random"), F.max(scrambled).alias("other"),
+        F.max(F.struct("meets", "doc_id")).alias("hub"), F.min(scrambled).alias("random"), F.max(scrambled).alias("other")
     )
     random, other = F.col("random").bitwiseXOR(mask), F.col("other").bitwiseXOR(mask)
-    picked = F.when(random == F.col("hub"), other).otherwise(random)
-    links = members.join(centres, "bucket").select("doc_id", F.explode(F.array("hub", picked)).alias("centre"))
-    links = links.select(F.greatest("doc_id", "centre").alias("high"), F.least("doc_id", "centre").alias("low"))
+    picked = F.when(random == F.col("hub.doc_id"), other).otherwise(random)
+    return members.join(centres, "bucket").select("doc_id", "hub", picked.alias("picked"))
+
+
+def _as_links(pairs: DataFrame) -> DataFrame:
+    """Pairs (``doc_id``, ``centre``) as links (``high``, ``low``), each once."""
+    links = pairs.select(F.greatest("doc_id", "centre").alias("high"), F.least("doc_id", "centre").alias("low"))
     return links.filter("high > low").distinct()
 
 
+def propose_hubs(centres: DataFrame) -> DataFrame:
+    """One link for each document, to the hub that meets most others."""
+    return _as_links(centres.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("centre")))
+
+
+def propose_links(centres: DataFrame, links: DataFrame) -> DataFrame:
+    """Links to both centres of every bucket, between documents that ``links`` do not join yet."""
+    proposed = _as_links(centres.select("doc_id", F.explode(F.array("hub.doc_id", "picked")).alias("centre")))
+    found = components(links)
+    for end in ("high", "low"):
+        proposed = proposed.join(found.toDF(end, f"{end}_component"), end, "left")
+    apart = F.coalesce("high_component", "high") != F.coalesce("low_component", "low")
+    return proposed.filter(apart).select("high", "low")
+
+
 def with_components(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``component`` that links put each document in."""
     found = components(links).withColumnRenamed("node", "doc_id")
@@ -188,7 +208,7 @@ def propose_across(members: DataFrame) -> DataFrame:
     return links.distinct()
 
 
-def confirm_links(links: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def confirm_links(links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The links whose texts' whole sets share ``percent`` of their union or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,21 +222,28 @@ def confirm_links(links: DataFrame, docs: DataFrame, width: int, percent: int) -
                 alike[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["high", "low"]).filter(pa.array(alike))
 
-    named = links.select(F.explode(F.array("high", "low")).alias("high")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("high"), "text").join(named, "high", "left_semi").checkpoint()
-    low_texts = texts.select(F.col("high").alias("low"), F.col("text").alias("low_text"))
-    pairs = links.join(texts, "high").join(low_texts, "low").select("high", "low", "text", "low_text")
-    return pairs.mapInArrow(run, "high bigint, low bigint")
+    pairs = links.join(texts.toDF("high", "text"), "high").join(texts.toDF("low", "low_text"), "low")
+    return pairs.select("high", "low", "text", "low_text").mapInArrow(run, "high bigint, low bigint")
 
 
 def find_links(standing: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links that join all near-duplicates among the documents of ``standing``, given their buckets."""
+    """Confirmed links that join all near-duplicates among the documents of ``standing``, given their buckets.
+
+    The texts that have company in a bucket are stored once, for all rounds.
+    """
     members = shared_buckets(standing)
-    links = confirm_links(propose_links(members).checkpoint(), docs, width, percent).checkpoint()
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
+        members.select("doc_id").distinct(), "doc_id", "left_semi"
+    ).checkpoint()
+    centres = bucket_centres(members).checkpoint()
+    hubs = propose_hubs(centres).checkpoint()
+    links = confirm_links(hubs, texts, width, percent).checkpoint()
+    others = propose_links(centres, links).join(hubs, ["high", "low"], "left_anti").checkpoint()
+    links = links.union(confirm_links(others, texts, width, percent).checkpoint())
     left = open_documents(members, links).checkpoint()
     if left.isEmpty():
         return links
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(left, "doc_id", "left_semi").checkpoint()
+    texts = texts.join(left, "doc_id", "left_semi")
     turn = quiet = 0
     while quiet < QUIET:
         turn += 1
