@@ -12,12 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 1 << 16  # sequence numbers in a block, so the most snapshots of one order that a task folds at once
+LEAST_RECORDS = 10_000  # records in a block, at least
 
 
-def status_spells(snapshots: DataFrame, block_size: int = BLOCK) -> DataFrame:
+def block_width(records: DataFrame) -> int:
+    """How far sequence numbers run in a block, so that neither blocks nor their number grow too large.
+
+    Sequence numbers have gaps. With the square root of all records in a block,
+    one order has at most as many snapshots in a block as there are blocks.
+    """
+    n, low, high = records.agg(F.count("*"), F.min("sequence_number"), F.max("sequence_number")).first()
+    return 1 + (high - low) * max(LEAST_RECORDS, int(n**0.5)) // n if n else 1
+
+
+def status_spells(snapshots: DataFrame, width: int) -> DataFrame:
     """One row per spell of each order, numbered from 1 in order of sequence number.
 
+    Blocks of ``width`` sequence numbers are folded side by side; any width gives the same spells.
+
     ``snapshots``: ``order_id``, ``sequence_number``, ``order_status``,
     ``arrival_ts`` and ``delivered_ts``. Null statuses equal each other. A spell
     lasts from the arrival of its first snapshot to that of the next spell's.
@@ -26,7 +38,7 @@ def status_spells(snapshots: DataFrame, block_size: int = BLOCK) -> DataFrame:
     in_block = Window.partitionBy(*block).orderBy("sequence_number")
     rows = snapshots.select(
         "order_id", "sequence_number", F.struct("order_status").alias("status"), "arrival_ts", "delivered_ts",
-        F.floor(F.col("sequence_number") / block_size).alias("block"),
+        F.expr(f"sequence_number div {int(width)}").alias("block"),
     )
     opens = F.when(F.lag("status").over(in_block).eqNullSafe(F.col("status")), 0).otherwise(1)
     pieces = rows.withColumn("opens", opens).withColumn("number", F.sum("opens").over(in_block)).groupBy(

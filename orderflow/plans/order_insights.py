@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import clean as C
 from orderflow.operators.envelope import ORDER_PAYLOAD
-from orderflow.operators.status_history import status_spells
+from orderflow.operators.status_history import block_width, status_spells
 from orderflow.plans import warehouse as W
 from orderflow.plans.cleaning import clean_items_job, clean_orders_job, cleaned_datasets, parsed_records
 from orderflow.session import storage_root
+from orderflow.sources.tables import event_records
 
 
 def order_status_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's statuses over time, from all its valid snapshots; the cleaned orders hold only the first."""
     keep = ["sequence_number", "arrival_ts"]
     snapshots = C.valid_orders(C.project_orders(parsed_records(spark, data_dir, ORDER_PAYLOAD, keep), keep))
-    return status_spells(snapshots)
+    return status_spells(snapshots, block_width(event_records(spark, data_dir)))
 
 
 def late_delivery_causes(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from orderflow.operators.status_history import status_spells
+from orderflow.operators.status_history import block_width, status_spells
 from orderflow.plans import order_insights as J
 from orderflow.plans import order_insights_sql as S
 from tests.compare import assert_same_rows, duck_connection
@@ -23,8 +23,15 @@ def test_insight_matches_sql(spark, data_root, folder, name, job, sql):
     assert_same_rows(job(spark, data), duck_connection(data), sql)
 
 
-@pytest.mark.parametrize("block_size", [1, 2, 3, 100])
-def test_spells_across_blocks(spark, block_size):
+def test_blocks_follow_the_gaps_between_numbers(spark):
+    records = spark.range(40_000).selectExpr("7000000000000 + id * 1000 AS sequence_number")
+    width = block_width(records)
+    assert records.selectExpr(f"sequence_number div {width} AS block").groupBy("block").count().count() in (4, 5)
+    assert block_width(records.limit(0)) == 1
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 100])
+def test_spells_across_blocks(spark, width):
     """Made-up snapshots; wherever blocks are cut, the spells are the same."""
     start = datetime(2025, 3, 3)
     statuses = {"o1": "aabbbaccccc", "o2": "aaaaaaaaaaa", "": "ab-a--bbbaa"}  # "-" stands for no status
@@ -46,7 +53,7 @@ def test_spells_across_blocks(spark, block_size):
             wanted.append((order, k + 1, spell[0][2], spell[0][3], until, len(spell), spell[-1][4]))
     snapshots = spark.createDataFrame(
         rows, "order_id string, sequence_number bigint, order_status string, arrival_ts timestamp_ntz, delivered_ts timestamp_ntz")
-    assert sorted(map(tuple, status_spells(snapshots, block_size).collect())) == sorted(wanted)
+    assert sorted(map(tuple, status_spells(snapshots, width).collect())) == sorted(wanted)
 
 
 def test_cohorts_count_people_not_accounts(spark):
