@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.session import new_run_folder
+
+
+def stored(rows: DataFrame, name: str = "links") -> DataFrame:
+    """Write rows to a table under the shared folder and read it again.
+
+    This cuts lineage as a checkpoint does, but later joins know the table's
+    true size. A checkpoint keeps the estimate of the plan behind it, and
+    rounds of joins multiply such estimates beyond all bounds.
+    """
+    path = new_run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def _pairs(links: DataFrame) -> DataFrame:
     """Links as (high, low), each once, without loops."""
@@ -36,12 +50,22 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has bigint columns ``high`` and ``low``. The two moves alternate until every
     component is a star around its lowest node; the number of rounds grows
-    with the logarithm of a component's width. Each round is checkpointed.
+    with the logarithm of a component's width. Each round is stored.
     """
-    links, before = _pairs(links).checkpoint(), None
+    links, before = stored(_pairs(links)), None
     while True:
         state = tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
         if state == before or not state[0]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
         before = state
-        links = _toward_lowest(_toward_lowest(links, both_ways=True), both_ways=False).checkpoint()
+        links = stored(_toward_lowest(_toward_lowest(links, both_ways=True), both_ways=False))
+
+
+def join_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components of ``labels`` after more ``links``; only the links are followed, not those behind ``labels``."""
+    for end in ("high", "low"):
+        own = labels.toDF(end, "component")
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = components(links)
+    moved = labels.join(joined.toDF("component", "joined"), "component", "left")
+    return stored(moved.select("node", F.coalesce("joined", "component").alias("component")).union(joined))

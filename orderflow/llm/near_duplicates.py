@@ -16,7 +16,10 @@ and no links. Two texts are linked if they share enough of their sets.
    own such member and to one picked at random, but only between texts that no
    links join yet. So the number of links follows the texts, not the square of
    a group, and copies of one original cost one link each.
-5. Proposed links are confirmed on the full sets, and components follow.
+5. Every text carries marks: bits that its set's hashes flip. The bits in which
+   two texts' marks differ never outnumber the runs that only one of them has, so
+   most proposals of unlike texts are refuted without sending their texts.
+   The others are confirmed on the full sets, and components follow.
 6. A bucket of four or more that still spans several components holds members
    that were never compared, as where many texts share a template but are not
    quite alike. Such texts are dealt into buckets again by fresh hashes, with
@@ -34,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.columns import keep_columns
-from orderflow.llm.components import components
+from orderflow.llm.components import components, join_components, stored
 from orderflow.llm.spans import hash_spans, mix, slices, text_bytes, word_spans
 from orderflow.session import new_run_folder
 
@@ -44,6 +47,7 @@ BINS = 256
 EMPTY = np.uint64((1 << 64) - 1)
 TEXT_BYTES = 4 << 20
 QUIET = 2  # rounds without a new link that end the search
+FEW_IDS = 1 << 20  # ids or links that may be sent to all executors
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +110,34 @@ def rehash(hashes: np.ndarray, offsets: np.ndarray, turn: int) -> np.ndarray:
     return out
 
 
+def set_marks(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Each row's marks: every hash flips one of at least four bits for each member of the set."""
+    bits = np.array([max(64, 1 << (4 * n - 1).bit_length()) for n in np.diff(offsets).tolist()], np.int64)
+    edges = np.concatenate([[0], np.cumsum(bits)])
+    places = (hashes & np.repeat(bits - 1, np.diff(offsets)).view(np.uint64)).view(np.int64)
+    places, times = np.unique(places + np.repeat(edges[:-1], np.diff(offsets)), return_counts=True)
+    flipped = np.zeros(edges[-1], bool)
+    flipped[places[times % 2 == 1]] = True
+    packed, edges = np.packbits(flipped, bitorder="little").tobytes(), (edges // 8).tolist()
+    return [packed[a:b] for a, b in zip(edges, edges[1:])]
+
+
+def differing_marks(a: bytes, b: bytes) -> int:
+    """Bits in which marks differ; longer ones are folded to the length of the shorter."""
+    size = 8 * min(len(a), len(b))
+
+    def folded(marks: bytes) -> int:
+        out, bits = int.from_bytes(marks, "little"), 8 * len(marks)
+        while bits > size:
+            bits //= 2
+            out = (out >> bits) ^ (out & ((1 << bits) - 1))
+        return out
+
+    return (folded(a) ^ folded(b)).bit_count()
+
+
 def sketch_documents(docs: DataFrame, width: int, turn: int = 0) -> DataFrame:
-    """Per document: ``n_shingles``, a two-part key of its set, and its buckets (none for an empty set).
+    """Per document: ``n_shingles``, a two-part key of its set, its marks, and its buckets (none for an empty set).
 
     Each ``turn`` deals the documents into other buckets.
     """
@@ -119,6 +149,7 @@ def sketch_documents(docs: DataFrame, width: int, turn: int = 0) -> DataFrame:
             some = np.flatnonzero(sizes)
             keys = np.zeros((2, len(sizes)), np.uint64)
             buckets = np.zeros((0, BANDS), np.uint64)
+            marks = pa.array(set_marks(hashes, offsets), pa.binary())
             if len(some):
                 keys[0, some] = np.add.reduceat(mix(hashes + np.uint64(1)), offsets[some])
                 keys[1, some] = np.add.reduceat(mix(hashes ^ np.uint64(0x5DEECE66D)), offsets[some])
@@ -127,11 +158,11 @@ def sketch_documents(docs: DataFrame, width: int, turn: int = 0) -> DataFrame:
             edges = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(buckets.ravel().view(np.int64))),
-            ], names=["doc_id", "n_shingles", "key1", "key2", "buckets"])
+                marks, pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(buckets.ravel().view(np.int64))),
+            ], names=["doc_id", "n_shingles", "key1", "key2", "marks", "buckets"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint, buckets array<bigint>"
+        run, "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint, marks binary, buckets array<bigint>"
     )
 
 
@@ -139,7 +170,7 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     """``doc_id``, ``bucket`` and its number of ``members``, for buckets of more than one."""
     rows = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    return rows.join(shared, "bucket").checkpoint()
+    return stored(rows.join(shared, "bucket"), "buckets")
 
 
 def bucket_centres(members: DataFrame) -> DataFrame:
@@ -167,25 +198,24 @@ def propose_hubs(centres: DataFrame) -> DataFrame:
     return _as_links(centres.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("centre")))
 
 
-def propose_links(centres: DataFrame, links: DataFrame) -> DataFrame:
-    """Links to both centres of every bucket, between documents that ``links`` do not join yet."""
+def propose_links(centres: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links to both centres of every bucket, between documents that are not in one component yet."""
     proposed = _as_links(centres.select("doc_id", F.explode(F.array("hub.doc_id", "picked")).alias("centre")))
-    found = components(links)
     for end in ("high", "low"):
-        proposed = proposed.join(found.toDF(end, f"{end}_component"), end, "left")
+        proposed = proposed.join(labels.toDF(end, f"{end}_component"), end, "left")
     apart = F.coalesce("high_component", "high") != F.coalesce("low_component", "low")
     return proposed.filter(apart).select("high", "low")
 
 
-def with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the ``component`` that links put each document in."""
-    found = components(links).withColumnRenamed("node", "doc_id")
+def with_components(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each document's ``component``."""
+    found = labels.withColumnRenamed("node", "doc_id")
     return members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def open_documents(members: DataFrame, links: DataFrame) -> DataFrame:
+def open_documents(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``doc_id`` of all that share a bucket with members of other components beyond the two compared with all."""
-    large = with_components(members.filter("members > 3"), links)
+    large = with_components(members.filter("members > 3"), labels)
     mixed = large.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
     return large.join(mixed, "bucket", "left_semi").select("doc_id").distinct()
 
@@ -208,8 +238,33 @@ def propose_across(members: DataFrame) -> DataFrame:
     return links.distinct()
 
 
-def confirm_links(links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The links whose texts' whole sets share ``percent`` of their union or more."""
+def _if_few(rows: DataFrame) -> DataFrame:
+    """Stored ids or links, to be sent to all executors if they are few; else they are joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= FEW_IDS else rows
+
+
+def refute_links(links: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The links left without those whose texts' marks prove that they share less than ``percent``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, low_n = (batch.column(c).to_numpy() for c in ("n", "low_n"))
+            apart = np.array([
+                differing_marks(a.as_py(), b.as_py()) for a, b in zip(batch.column("marks"), batch.column("low_marks"))
+            ], np.int64)
+            apart = np.maximum(apart, np.abs(n - low_n))  # runs that only one of the two has, at least
+            open_ = apart * (100 + percent) <= (n + low_n) * (100 - percent)
+            yield batch.select(["high", "low"]).filter(pa.array(open_))
+
+    pairs = links.join(marks.toDF("high", "n", "marks"), "high").join(marks.toDF("low", "low_n", "low_marks"), "low")
+    return pairs.mapInArrow(run, "high bigint, low bigint")
+
+
+def confirm_links(links: DataFrame, marks: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The links whose texts' whole sets share ``percent`` of their union or more.
+
+    Only texts of links that their marks do not refute are sent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES // 2):
@@ -222,36 +277,39 @@ def confirm_links(links: DataFrame, texts: DataFrame, width: int, percent: int)
                 alike[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["high", "low"]).filter(pa.array(alike))
 
-    pairs = links.join(texts.toDF("high", "text"), "high").join(texts.toDF("low", "low_text"), "low")
-    return pairs.select("high", "low", "text", "low_text").mapInArrow(run, "high bigint, low bigint")
+    likely = _if_few(stored(refute_links(links, marks, percent)))
+    lower = texts.toDF("low", "low_text").join(likely.select("low"), "low", "left_semi")
+    pairs = texts.toDF("high", "text").join(likely, "high").join(lower, "low")
+    return stored(pairs.select("high", "low", "text", "low_text").mapInArrow(run, "high bigint, low bigint"))
 
 
-def find_links(standing: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links that join all near-duplicates among the documents of ``standing``, given their buckets.
+def find_components(standing: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of near-duplicates among the documents of ``standing``, given their sketches.
 
-    The texts that have company in a bucket are stored once, for all rounds.
+    Texts are read from ``docs`` again where links need them, so no copy of them is kept.
     """
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    marks = standing.select("doc_id", "n_shingles", "marks")
     members = shared_buckets(standing)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
-        members.select("doc_id").distinct(), "doc_id", "left_semi"
-    ).checkpoint()
-    centres = bucket_centres(members).checkpoint()
-    hubs = propose_hubs(centres).checkpoint()
-    links = confirm_links(hubs, texts, width, percent).checkpoint()
-    others = propose_links(centres, links).join(hubs, ["high", "low"], "left_anti").checkpoint()
-    links = links.union(confirm_links(others, texts, width, percent).checkpoint())
-    left = open_documents(members, links).checkpoint()
+    centres = stored(bucket_centres(members), "centres")
+    hubs = stored(propose_hubs(centres))
+    labels = components(confirm_links(hubs, marks, texts, width, percent))
+    others = propose_links(centres, labels).join(hubs, ["high", "low"], "left_anti")
+    labels = join_components(labels, confirm_links(others, marks, texts, width, percent))
+    left = stored(open_documents(members, labels), "open")
     if left.isEmpty():
-        return links
-    texts = texts.join(left, "doc_id", "left_semi")
+        return labels
+    texts = texts.join(_if_few(left), "doc_id", "left_semi")
     turn = quiet = 0
     while quiet < QUIET:
         turn += 1
-        members = with_components(shared_buckets(sketch_documents(texts, width, turn)), links)
-        found = confirm_links(propose_across(members).checkpoint(), texts, width, percent).checkpoint()
-        quiet = quiet + 1 if found.isEmpty() else 0
-        links = links.union(found)
-    return links
+        members = with_components(shared_buckets(sketch_documents(texts, width, turn)), labels)
+        found = confirm_links(propose_across(members), marks, texts, width, percent)
+        if found.isEmpty():
+            quiet += 1
+        else:
+            quiet, labels = 0, join_components(labels, found)
+    return labels
 
 
 def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -268,14 +326,14 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     same = ["key1", "key2", "n_shingles"]
     filled = sketches.filter("n_shingles > 0")
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    standing = filled.select("doc_id", "buckets").join(
+    standing = filled.select("doc_id", "n_shingles", "marks", "buckets").join(
         classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    found = components(find_links(standing, docs, width, percent)).withColumnRenamed("node", "first_id")
+    found = find_components(standing, docs, width, percent).withColumnRenamed("node", "first_id")
     labelled = classes.join(found, "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )
-    rows = sketches.drop("buckets").join(labelled, same, "left")
+    rows = sketches.drop("marks", "buckets").join(labelled, same, "left")
     own = F.coalesce("component_id", "doc_id")
     return rows.select("doc_id", "n_shingles", own.alias("component_id"), (F.col("doc_id") == own).alias("kept"))
 

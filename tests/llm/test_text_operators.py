@@ -304,3 +304,15 @@ def test_scores_without_training_texts(spark):
     assert [(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows] == [(3, 0, 0), (1, 0, 0)]
     assert rows[0]["score"] == pytest.approx(4 * np.log10(1 / 256))
     assert compression_score.score_documents(docs.limit(0), F.lit(True), blocks=1).count() == 0
+
+
+def test_marks_never_overstate_differences():
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(WORDS, k=n)) for n in (1, 5, 40, 60, 300, 900) for _ in range(6)]
+    hashes, offsets = near_duplicates.shingle_sets(pa.array(texts), 2)
+    marks = near_duplicates.set_marks(hashes, offsets)
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
+    for a, x in zip(marks, sets):
+        for b, y in zip(marks, sets):
+            assert near_duplicates.differing_marks(a, b) <= len(x ^ y)
+    assert near_duplicates.set_marks(hashes[:0], np.zeros(2, np.int64)) == [bytes(8)]
