@@ -8,7 +8,8 @@ pass, run forwards and backwards, tells how often each piece is expected in
 words of known language. A text's score adds up its words.
 
 Words are lower-cased (A-Z) and begin with a space, as vocabulary pieces do.
-Runs of over ``WORD_BYTES`` bytes are scored in parts of that length.
+Words of any length are scored whole. Only for learning are words of over
+``WORD_BYTES`` bytes taken in parts of that length.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.automaton import TokenEnds
 from orderflow.llm.columns import keep_columns
-from orderflow.llm.spans import SpanMemo, distinct, gather, hash_spans, slices, text_bytes, word_spans
+from orderflow.llm.spans import LOWER, SpanMemo, distinct, gather, hash_spans, slices, text_bytes, word_spans
 
 WORD_BYTES = 32  # with at least 1e-8 for a byte, probabilities of such parts stay within a double
-PIECE_BYTES = 16
+POSITIONS = 1 << 18  # places in long words whose pieces are looked up at a time
 TEXT_BYTES = 8 << 20
 ROUNDS = 4
 FLOOR = 0.01  # added to every piece's expected count
@@ -39,22 +40,62 @@ LETTER = re.compile(r"[^\W\d_]")
 
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> TokenEnds:
-    """Pieces of up to ``PIECE_BYTES`` bytes of a file with lines of base64 token and rank."""
+    """The pieces of a file with lines of base64 token and rank."""
     with open(path, "rb") as f:
         pieces = [base64.b64decode(line.split()[0]) for line in f if line.strip()]
-    return TokenEnds([p if len(p) <= PIECE_BYTES else None for p in pieces], 256)
+    return TokenEnds(pieces, 256)
 
 
-def word_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words as bytes with a space before each, cut into parts: bytes, offsets of the parts, parts up to each word."""
-    lengths = ends - starts + 1
-    flat, offsets = gather(np.append(data, np.uint8(32)), starts - 1, lengths)
-    flat = np.where((flat >= 65) & (flat <= 90), flat + 32, flat)
+def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words in lower case with a space before each, end to end, and their offsets."""
+    flat, offsets = gather(np.append(data, np.uint8(32)), starts - 1, ends - starts + 1)
+    flat = LOWER[flat]
     flat[offsets[:-1]] = 32
-    parts = -(-lengths // WORD_BYTES)
-    upto = np.concatenate([[0], np.cumsum(parts)])
-    cuts = np.repeat(offsets[:-1], parts) + WORD_BYTES * (np.arange(upto[-1]) - np.repeat(upto[:-1], parts))
-    return flat, np.append(cuts, len(flat)), upto
+    return flat, offsets
+
+
+def word_parts(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of words' parts of up to ``WORD_BYTES`` bytes, and the number of parts of each word."""
+    parts = -(-np.diff(offsets) // WORD_BYTES)
+    before = np.cumsum(parts) - parts
+    cuts = np.repeat(offsets[:-1], parts) + WORD_BYTES * (np.arange(parts.sum()) - np.repeat(before, parts))
+    return np.append(cuts, offsets[-1]), parts
+
+
+def log_totals_of_long(pieces: TokenEnds, log_p: np.ndarray, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Log of the summed probability of each word, by language, for words of any length.
+
+    All words advance together. Sums are kept as logarithms, so they cannot vanish.
+    """
+    lengths = np.diff(offsets)
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = offsets[:-1][order], lengths[order]
+    sums = np.zeros((len(flat) + len(lengths), log_p.shape[1]))  # one place more for each word: its empty prefix
+    base = starts + order  # where a word's sums begin
+    done = 0
+    while done < lengths[0]:
+        alive = int(np.searchsorted(-lengths, -done, "left"))
+        width = min(max(1, POSITIONS // alive), int(lengths[0]) - done)
+        end, word = (x.ravel() for x in np.meshgrid(np.arange(done + 1, done + width + 1), np.arange(alive), indexing="ij"))
+        inside = end <= lengths[word]
+        end, word = end[inside], word[inside]
+        found = [(rows[end[rows] >= size], tokens[end[rows] >= size], size)
+                 for size, rows, tokens in pieces.ending_at(flat, starts[word] + end, done + width)]
+        rows, tokens = (np.concatenate([x[k] for x in found]) for k in (0, 1))
+        sizes = np.repeat([x[2] for x in found], [len(x[0]) for x in found])
+        by_place = np.argsort(rows, kind="stable")
+        rows, tokens, sizes = rows[by_place], tokens[by_place], sizes[by_place]
+        to = base[word[rows]] + end[rows]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        steps = np.searchsorted(end[rows], np.arange(done + 1, done + width + 2)).tolist()
+        groups = np.searchsorted(first, steps).tolist()
+        for a, b, i, j in zip(steps, steps[1:], groups, groups[1:]):
+            ways = sums[to[a:b] - sizes[a:b]] + log_p[tokens[a:b]]
+            sums[to[first[i:j]]] = np.logaddexp.reduceat(ways, first[i:j] - a, axis=0)
+        done += width
+    out = np.empty((len(lengths), log_p.shape[1]))
+    out[order] = sums[base + lengths]
+    return out
 
 
 class Lattice:
@@ -68,7 +109,7 @@ class Lattice:
         self.arcs = []
         for end in range(1, int(self.lengths[0]) + 1):
             alive = int(np.searchsorted(-self.lengths, -end, "right"))
-            found = pieces.ending_at(flat, starts[:alive] + end, min(end, PIECE_BYTES))
+            found = pieces.ending_at(flat, starts[:alive] + end, end)
             self.arcs += [(end, size, rows, tokens) for size, rows, tokens in found]
 
     def forward(self, p: np.ndarray) -> np.ndarray:
@@ -123,8 +164,9 @@ def learn(texts: pa.Array, languages: list[str], vocabulary_path: str) -> Langua
     of_text = np.searchsorted(names, np.array(languages, dtype=str))
     counts = np.zeros((len(first), len(names)))
     np.add.at(counts, (codes, np.repeat(of_text, np.diff(rows))), 1)
-    flat, cuts, upto = word_parts(data, starts[first], ends[first])
-    weights = np.repeat(counts, np.diff(upto), axis=0)
+    flat, words = spaced_words(data, starts[first], ends[first])
+    cuts, parts = word_parts(words)
+    weights = np.repeat(counts, parts, axis=0)
     lattices = list(_blocks(pieces, flat, cuts))
     size = int(pieces.whole.max()) + 1
     p = np.full((size, len(names)), 1 / size)
@@ -146,10 +188,15 @@ class Scorer:
         self.memo = SpanMemo(self._words, np.float64, most=1_000_000)
 
     def _words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        flat, cuts, upto = word_parts(data, starts, ends)
         pieces, p = vocabulary(self.model.vocabulary_path), self.model.probabilities
-        parts = np.concatenate([x.log_totals(p) for x in _blocks(pieces, flat, cuts)])
-        return np.add.reduceat(parts, upto[:-1]).ravel(), np.full(len(starts), p.shape[1])
+        out = np.empty((len(starts), p.shape[1]))
+        long = ends - starts >= WORD_BYTES
+        if not long.all():
+            short = _blocks(pieces, *spaced_words(data, starts[~long], ends[~long]))
+            out[~long] = np.concatenate([x.log_totals(p) for x in short])
+        if long.any():
+            out[long] = log_totals_of_long(pieces, np.log(p), *spaced_words(data, starts[long], ends[long]))
+        return out.ravel(), np.full(len(starts), p.shape[1])
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Most likely language of each text and its probability; ``und`` and 0 for texts without a letter."""
@@ -205,7 +252,12 @@ def identify(docs: DataFrame, model: LanguageModel, columns: list[str] | None =
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """The documents whose language the model can tell with a probability of ``least`` or more."""
+    """The documents whose language the model can tell with a probability of ``least`` or more.
+
+    A model that learned no language, as from documents without labels, keeps every text that has a letter.
+    """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
 
     @keep_columns
     def run(own: DataFrame) -> DataFrame:
