@@ -9,7 +9,8 @@ would never have joined it, or parts of it, with the last token before it.
 Following the stored tokens from the end back gives the ids.
 
 All distinct words of a batch advance together, one position at a time, as
-numpy arrays. Words repeat so often that most are found in the worker's memo.
+numpy arrays. Very long words are few, so each goes alone: the tokens that end
+in a stretch of it are found at once, and known pairs are not tested again. Words repeat so often that most are found in the worker's memo.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from orderflow.llm.spans import KeyIndex, SpanMemo, gather, hash_spans, slices,
 
 NEVER = np.iinfo(np.int64).max
 TEXT_BYTES = 6 << 20  # text encoded at a time
+LONG = 256  # symbols of a word that no longer advances with the others
+STRETCH = 1 << 16  # symbols of a long word whose tokens are found at a time
 
 
 class PrefixEncoder:
@@ -53,6 +56,9 @@ class PrefixEncoder:
         self._build_automaton()
         self._find_reachable()
         self._read_strings(model["vocab"])
+        pairs = {key: rank for rank, key in enumerate(self.pairs.keys[:-1].tolist())}
+        self.plain = pairs, self.rank.tolist(), self.left.tolist(), self.right.tolist()
+        self.apart = lru_cache(maxsize=1 << 18)(self._apart)
         self.memo = SpanMemo(lambda *spans: self.encode_words(span_strings(*spans)))
 
     # -- vocabulary -------------------------------------------------------------------------
@@ -139,16 +145,52 @@ class PrefixEncoder:
             a, b = np.where(later, self.right[a], a), np.where(later, b, self.left[b])
         return fine
 
+    def _apart(self, a: int, b: int) -> bool:
+        """``compatible`` for one pair, without the cost of arrays."""
+        pairs, ranks, left, right = self.plain
+        until_a = until_b = NEVER
+        while True:
+            joined = pairs.get(a * self.size + b)
+            if joined is not None and joined < until_a and joined <= until_b:
+                return False
+            made_a, made_b = ranks[a], ranks[b]
+            if made_a > made_b:
+                until_a, a = made_a, right[a]
+            elif made_b >= 0:
+                until_b, b = made_b, left[b]
+            else:
+                return True
+
+    def _fill_long(self, last: np.ndarray, symbols: np.ndarray) -> None:
+        """Write the last token of every prefix of one word to ``last``."""
+        known: list[int] = []
+        apart = self.apart
+        for at in range(0, len(symbols), STRETCH):
+            ends = np.arange(at + 1, min(at + STRETCH, len(symbols)) + 1)
+            found = list(self.automaton.ending_at(symbols, ends, int(ends[-1])))
+            rows, tokens = (np.concatenate([x[k] for x in found]) for k in (1, 2))
+            begins = ends[rows] - self.length[tokens]
+            right = self.reachable[tokens] & (begins >= 0)
+            order = np.flatnonzero(right)[np.argsort(rows[right], kind="stable")]
+            for end, begin, token in zip(ends[rows[order]].tolist(), begins[order].tolist(), tokens[order].tolist()):
+                if len(known) < end and (not begin or apart(known[begin - 1], token)):
+                    known.append(token)
+        last[:] = known
+
     def encode_symbols(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words given as runs of symbols: end to end, and the number for each word."""
         lengths = np.diff(offsets)
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = offsets[:-1][order], lengths[order]
         last = np.full(len(symbols) + 1, -1, np.int64)  # by the position where a prefix ends
-        for end in range(1, int(lengths[0]) + 1 if len(lengths) else 0):
+        long = int(np.searchsorted(-lengths, -LONG))
+        for start, size in zip(starts[:long].tolist(), lengths[:long].tolist()):
+            self._fill_long(last[start : start + size], symbols[start : start + size])
+        for end in range(1, int(lengths[long]) + 1 if long < len(lengths) else 0):
             alive = int(np.searchsorted(-lengths, -end, "right"))
-            found = list(self.automaton.ending_at(symbols, starts[:alive] + end, end))
+            found = list(self.automaton.ending_at(symbols, starts[long:alive] + end, end))
             words, tokens = (np.concatenate([x[k] for x in found]) for k in (1, 2))
+            words = words + long
             right = self.reachable[tokens]
             words, tokens = words[right], tokens[right]
             begin = end - self.length[tokens]
