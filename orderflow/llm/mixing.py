@@ -25,6 +25,7 @@ WEIGHTS = (5, 2, 1)  # of the sources in order of their names, repeating
 SHARE = 1.5  # of all words that the mix should hold
 MOST = 2  # times that a document can be taken
 SALTS = 64  # parts that documents of one source and size are ranked in
+STEPS = 8  # steps from a size to its double
 CLOSE = 1e-9  # relative distance from the target at which Newton steps end
 
 
@@ -94,29 +95,44 @@ def solve_tilts(counts: DataFrame, targets: DataFrame) -> DataFrame:
 def round_to_copies(counts: DataFrame, targets: DataFrame, tilts: DataFrame) -> DataFrame:
     """For each source and size: ``n`` documents and the ``copies`` that they get together.
 
-    A source's sizes are settled from the largest down, each taking over the
-    words that the rounding so far gave too many or too few. There are at most
-    as many sizes as the longest document has words.
+    Running sums of copies, from a source's largest size down, are rounded. One
+    size of each of ``STEPS`` steps to the double is left out; these are settled
+    last, the largest first, and take over the words that the others owe.
     """
     full = F.col("target") >= F.col("source_size") * F.lit(MOST * (1 - 1e-12))
     tilted = F.least(F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(1.0))), F.lit(float(MOST)))
     rate = F.when(full, float(MOST)).otherwise(F.coalesce(tilted, F.lit(0.0)))
     rated = counts.filter("size > 0").join(targets, "source_no").join(tilts, "source_no", "left")
-    sizes = rated.groupBy("source_no").agg(
-        F.sort_array(F.collect_list(F.struct("size", "n", rate.alias("rate"))), asc=False).alias("sizes")
+    sizes = rated.select(
+        "source_no", "size", "n", (F.col("n") * rate).alias("wish"), F.floor(F.log2("size") * STEPS).alias("step")
+    )
+    commonest = F.max(F.struct("n", "size")).over(Window.partitionBy("source_no", "step"))
+    down = Window.partitionBy("source_no").orderBy(F.desc("size"))
+    upto = F.round(F.sum(F.when(F.col("last"), 0.0).otherwise(F.col("wish"))).over(down)).cast("bigint")
+    sizes = sizes.withColumn("last", commonest["size"] == F.col("size")).withColumn("upto", upto)
+    whole = F.col("upto") - F.lag("upto", 1, 0).over(down)
+    rounded = sizes.withColumn("copies", F.greatest(F.lit(0), F.least(F.col("n") * MOST, whole))).checkpoint()
+
+    steps = rounded.groupBy("source_no", "step").agg(
+        F.max(F.when(F.col("last"), F.struct("size", "n"))).alias("one"),
+        F.sum((F.col("wish") - F.col("copies")) * F.col("size")).alias("owed"),
+    )
+    # at most one entry for each step, so a few hundred for any sizes
+    sources = steps.groupBy("source_no").agg(
+        F.sort_array(F.collect_list(F.struct("one.size", "one.n", "owed")), asc=False).alias("steps")
     )
 
     def settle(state, x):
-        wish = x["n"] * x["rate"] * x["size"] + state["owed"]
-        copies = F.greatest(F.lit(0), F.least(x["n"] * MOST, F.round(wish / x["size"]).cast("bigint")))
-        return F.struct((wish - copies * x["size"]).alias("owed"), F.concat(state["copies"], F.array(copies)).alias("copies"))
-
-    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("copies"))
-    settled = sizes.select("source_no", F.inline(F.arrays_zip(
-        F.transform("sizes", lambda x: x["size"]).alias("size"), F.transform("sizes", lambda x: x["n"]).alias("n"),
-        F.aggregate("sizes", start, settle)["copies"].alias("copies"),
-    )))
-    return settled.toDF("source_no", "size", "n", "copies")
+        owed = state["owed"] + x["owed"]
+        more = F.greatest(F.lit(0), F.least(x["n"] * MOST, F.round(owed / x["size"]).cast("bigint")))
+        entry = F.struct(x["size"].alias("size"), more.alias("more"))
+        return F.struct((owed - more * x["size"]).alias("owed"), F.concat(state["done"], F.array(entry)).alias("done"))
+
+    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<size:bigint,more:bigint>>").alias("done"))
+    settled = sources.select("source_no", F.inline(F.aggregate("steps", start, settle)["done"]))
+    return rounded.join(settled, ["source_no", "size"], "left").select(
+        "source_no", "size", "n", F.coalesce("more", "copies").alias("copies")
+    )
 
 
 def plan_mix(docs: DataFrame) -> DataFrame:

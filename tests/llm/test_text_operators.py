@@ -1,5 +1,6 @@
 """Corpus operators against brute force and the tokenizers library, on small made-up rows with odd ones among them."""
 
+import base64
 import os
 import random
 import zlib
@@ -316,3 +317,47 @@ def test_marks_never_overstate_differences():
         for b, y in zip(marks, sets):
             assert near_duplicates.differing_marks(a, b) <= len(x ^ y)
     assert near_duplicates.set_marks(hashes[:0], np.zeros(2, np.int64)) == [bytes(8)]
+
+
+def test_long_words_sum_all_segmentations():
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    model = language.learn(pa.array(made_up(20) + ["la rivière " * 9]), ["en"] * 20 + ["fr"], path)
+    with open(path, "rb") as f:
+        pieces = {base64.b64decode(line.split()[0]): i for i, line in enumerate(f)}
+    words = ["quietriver" * 10, "日本語の文章" * 8, "x" * 40, "ab"]
+    data, offsets = language.text_bytes(pa.array([" ".join(words)]))
+    starts, ends, _ = language.word_spans(data, offsets)
+    flat, _ = language.Scorer(model)._words(data, starts, ends)
+    for word, got in zip(words, flat.reshape(-1, 2)):
+        text = b" " + word.encode()
+        sums = [np.zeros(2)]
+        for end in range(1, len(text) + 1):
+            ways = [sums[a] + np.log(model.probabilities[pieces[text[a:end]]]) for a in range(end) if text[a:end] in pieces]
+            sums.append(np.logaddexp.reduce(ways, axis=0))
+        assert got == pytest.approx(sums[-1], rel=1e-9), word
+
+
+def test_unlabelled_documents_keep_their_texts(spark):
+    docs = table(spark, ["some text", "12 !?", None, "日本"]).drop("lang").selectExpr("*", "cast(null as string) lang")
+    model = language.learn(*language.labelled_sample(docs, 10), tokenizer("byte_bpe_50k.tiktoken"))
+    assert sorted(r["doc_id"] for r in language.keep_identified(docs, model).collect()) == [0, 3]
+
+
+def test_long_words_equal_the_library():
+    file, draw = tokenizer("word_bpe_49k.json"), random.Random(6)
+    library, own = Tokenizer.from_file(file), bpe.PrefixEncoder(file)
+    words = ["".join(draw.choices("etaoinshrdlu", k=n)) for n in (255, 256, 257, 70_000)] + ["the" * 500, "short"]
+    ids, rows = own.encode(pa.array([" ".join(words), words[3]]))
+    for i, text in enumerate([" ".join(words), words[3]]):
+        assert ids[rows[i] : rows[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_copies_meet_targets_with_very_long_documents(spark):
+    draw = random.Random(2)
+    sizes = [draw.randint(1, 60) for _ in range(4000)] + [draw.randint(1000, 90_000) for _ in range(40)]
+    docs = table(spark, ["w " * n for n in sizes])
+    plan = mixing.plan_mix(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in plan if r["source"] == source]
+        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=60)
+    assert all(0 <= r["copies"] <= 2 for r in plan)
