@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderflow.sources.tables import from_files
 
 TARGET_BYTES = 128 << 20
+FILES_PER_TASK = 200  # small files cost time to open and write, not bytes
 REPLACED_DDL = "attempt string, replaced string"
 
 
@@ -85,19 +86,24 @@ def pack(sizes: dict[str, int], target: int) -> list[list[str]]:
 
 
 def _plan(files: dict[str, int], target: int) -> list[tuple[int, str]]:
-    """Which task merges which file. A task writes one file per folder and about ``target`` bytes in all."""
+    """Which task merges which file.
+
+    A task writes one file per folder. It takes on groups until they hold about
+    ``target`` bytes or ``FILES_PER_TASK`` files, so many tiny folders are
+    merged by many tasks.
+    """
     folders: dict[str | None, dict[str, int]] = defaultdict(dict)
     for file, size in files.items():
         folders[folder_of(file)][file] = size
-    plan, task, held, last = [], -1, target, None
+    plan, task, held, count, last = [], -1, 0, 0, None
     for folder, sizes in folders.items():
         for group in pack(sizes, target):
             if len(group) == 1:
                 continue
             size = sum(sizes[f] for f in group)
-            if task < 0 or held + size > target or folder == last:
-                task, held = task + 1, 0
-            held, last = held + size, folder
+            if task < 0 or held + size > target or count + len(group) > FILES_PER_TASK or folder == last:
+                task, held, count = task + 1, 0, 0
+            held, count, last = held + size, count + len(group), folder
             plan += [(task, file) for file in group]
     return plan
 

@@ -26,6 +26,17 @@ def test_no_two_groups_fit_together(lengths, target):
     assert all(a + b > target for a, b in itertools.combinations(totals, 2))
 
 
+def test_many_tiny_folders_are_merged_by_many_tasks():
+    files = {f"/lake/purchase_date=d{day}/f{n}": 1 for day in range(500) for n in range(4)}
+    plan = compaction._plan(files, target=1 << 20)
+    assert sorted(file for _, file in plan) == sorted(files)
+    tasks = {}
+    for task, file in plan:
+        tasks.setdefault(compaction.folder_of(file), set()).add(task)
+    assert all(len(t) == 1 for t in tasks.values())  # a folder still gets one file
+    assert max(sum(t == task for t, _ in plan) for task, _ in plan) <= compaction.FILES_PER_TASK
+
+
 def rows_of(spark, paths, dataset):
     return sorted(map(str, P.read_lake(spark, paths, dataset).collect()))
 
