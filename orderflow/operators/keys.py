@@ -63,3 +63,21 @@ def assign_keys_counted(
     local = F.col("_pos") - F.col("_pid").cast("bigint") * F.lit(_SHIFT)
     keyed = positioned.join(F.broadcast(table), "_pid")  # one row per partition
     return keyed.withColumn(key_col, F.col("_offset") + local + F.lit(1)).drop("_pid", "_pos", "_offset"), running
+
+
+_SLOTS = 1 << 24  # in words of 64 bits: a table of at most 262,144 rows, whatever the number of keys
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` do not occur in ``wanted``; none that do occur is lost.
+
+    The wanted keys mark slots of a bitmap by their hash. It is small enough for
+    every task to hold, so a long history is cut down while it is scanned and a
+    join that follows, which decides exactly, shuffles only what is left.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    marks = wanted.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_slot % 64 as int)))").alias("_bits")
+    )
+    found = rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(marks), "_word")
+    return found.filter("getbit(_bits, cast(_slot % 64 as int)) = 1").select(*rows.columns)

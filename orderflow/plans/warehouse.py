@@ -39,7 +39,7 @@ from orderflow.operators import clean as C
 from orderflow.operators import conform as K
 from orderflow.operators import fact as FX
 from orderflow.operators.envelope import ALL_PAYLOAD, decode_records, parse_events, store_by_type
-from orderflow.operators.keys import assign_keys_counted
+from orderflow.operators.keys import assign_keys_counted, may_match
 from orderflow.operators.scd2 import apply_closures, latest_staged, scd2_changes
 from orderflow.session import new_run_folder, storage_root
 from orderflow.sources.store import TableStore, spec_ddl
@@ -111,24 +111,18 @@ FACT = "fact_order_transactions"
 PENDING = "pending_items"  # staged items not yet in the fact, as of each run
 
 
-def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``new`` whose key (nulls equal) is not in ``old``; reads only old's keys.
+def _never_staged(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose key is not in ``old``; reads only old's keys.
 
-    ``old`` (all staged history) is first cut down to the keys that occur in
-    ``new`` (one day) with a semi-join, whose small side Spark can broadcast;
-    the history is then scanned, never shuffled.
+    The first key column is never null in cleaned rows; in the others nulls are
+    equal. ``old`` (all staged history) is first cut down to keys that may occur
+    in ``new`` (one day), so the history is scanned, never shuffled.
     """
-    def on(left: str, right: str):
-        cond = None
-        for k in keys:
-            c = F.col(f"{left}{k}").eqNullSafe(F.col(f"{right}{k}"))
-            cond = c if cond is None else cond & c
-        return cond
-
-    todays = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-    history = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
-    relevant = history.join(todays, on("_old_", "_new_"), "left_semi")
-    return new.join(relevant, on("", "_old_"), "left_anti")
+    history = may_match(old.select(*keys), new, keys).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    same = F.col(keys[0]) == F.col(f"_old_{keys[0]}")
+    for k in keys[1:]:
+        same &= F.col(k).eqNullSafe(F.col(f"_old_{k}"))
+    return new.join(history, same, "left_anti")
 
 
 LAKE_FILES = "staged_lake_files"  # names of the lake files that each run staged
@@ -202,7 +196,7 @@ class WarehouseRun:
         """Append cleaned orders, items and payments whose keys were never staged before."""
         for table, (dataset, spec, keys) in STAGED_LAKE.items():
             before = self.committed(table, spec_ddl(spec))
-            fresh = _null_safe_anti(datasets[dataset], before, keys)
+            fresh = _never_staged(datasets[dataset], before, keys)
             self._write(K.conform(fresh, spec, self.now), table)
 
     def stage_new_files(self, lake: dict[str, str]) -> None:
@@ -253,17 +247,16 @@ class WarehouseRun:
         Candidates are the items staged today plus the previous run's pending
         items (staged earlier, never loaded), which is exactly the set of staged
         items not yet in the fact; so no run scans the fact or all staged items.
-        Orders and payments are first cut to the candidates' order ids, so no
+        Orders and payments are first cut to the candidates' order ids, so few
         others are shuffled.
         """
         ddl = spec_ddl(K.STAGING_ITEMS)
         new_items = self.store.read("staging_items", ddl, [self.written["staging_items"]])
         previous = [(self.previous.run_date, self.previous.attempt)] if self.previous else []
         candidates = new_items.unionByName(self.store.read(PENDING, ddl, previous)).drop("run_date")
-        ids = candidates.select("order_id").distinct()
         orders = self.current("staging_orders", spec_ddl(K.STAGING_ORDERS)).drop("run_date")
         payments = self.current("staging_payments", spec_ddl(K.STAGING_PAYMENTS)).drop("run_date")
-        orders, payments = (df.join(ids, "order_id", "left_semi") for df in (orders, payments))
+        orders, payments = (may_match(df, candidates, ["order_id"]) for df in (orders, payments))
         rows = FX.candidate_fact_rows(
             orders, candidates, payments, self.snapshot(CUSTOMERS), self.snapshot(PRODUCTS), None
         )
