@@ -105,15 +105,15 @@ def scd2_changes(
     (surrogate key, expiration_date = as_of - 1). Which new version gets which
     new key is left open; keys are fixed once written.
     """
-    staged_current = current.join(latest.select(key), key, "left_semi")
-    compared = compare_with_current(staged_current, latest, key, surrogate, tracked)
+    compared = compare_with_current(current, latest, key, surrogate, tracked)
+    inserting = compared.filter(F.col("_current_key").isNull() | F.col("_changed")).select(*latest.columns, "_current_key")
+    keyed, top = assign_keys_counted(open_versions(inserting, as_of, now), surrogate, start=max_key)
+    # each version that replaces another names it, so the comparison runs once for both results
     expire = F.lit((as_of - timedelta(days=1)).isoformat()).cast("date")
-    closures = compared.filter(F.col("_current_key").isNotNull() & F.col("_changed")).select(
+    closures = keyed.filter(F.col("_current_key").isNotNull()).select(
         F.col("_current_key").alias(surrogate), expire.alias("expiration_date")
     )
-    inserting = compared.filter(F.col("_current_key").isNull() | F.col("_changed")).select(latest.columns)
-    keyed, top = assign_keys_counted(open_versions(inserting, as_of, now), surrogate, start=max_key)
-    return keyed, closures, top
+    return keyed.drop("_current_key"), closures, top
 
 
 def apply_closures(versions: DataFrame, closures: DataFrame, surrogate: str) -> DataFrame:
