@@ -19,6 +19,7 @@ from orderflow.operators.envelope import route
 ORDER_KEYS = ["order_id"]
 ITEM_KEYS = ["order_id", "order_item_id"]
 PAYMENT_KEYS = ["order_id", "payment_sequential"]
+NULLABLE_KEYS = {"payment_sequential"}  # valid rows have all other keys
 
 ORDER_COLUMNS = [
     "order_id",

@@ -124,11 +124,13 @@ def candidate_fact_rows(
     """Fact rows not yet loaded, with current customer and product versions and the matching payment.
 
     The anti-join against the fact's keys runs first, so later joins only see
-    new items.
+    new items. Rows grow with each join, so the order's columns are joined late.
+    Customers come last, with the rows dealt by customer: those of one
+    customer, and so of one customer key, stay in one partition.
     """
     pending = items if fact is None else unloaded(items, fact)
-    joined = join_order_items(orders, pending)
-    joined = lookup_key(joined, dim_customer, "customer_id", "customer_key")
-    joined = lookup_key(joined, dim_product, "product_id", "product_key")
+    joined = lookup_key(pending, dim_product, "product_id", "product_key")
     joined = attach_payments(joined, payments)
+    joined = join_order_items(orders, joined)
+    joined = lookup_key(joined.repartition("customer_id"), dim_customer, "customer_id", "customer_key")
     return fact_projection(joined, carry=("customer_key", "product_key"))

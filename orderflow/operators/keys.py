@@ -65,7 +65,7 @@ def assign_keys_counted(
     return keyed.withColumn(key_col, F.col("_offset") + local + F.lit(1)).drop("_pid", "_pos", "_offset"), running
 
 
-_SLOTS = 1 << 24  # in words of 64 bits: a table of at most 262,144 rows, whatever the number of keys
+_SLOTS = 1 << 26  # in words of 64 bits: a table of at most 1,048,576 rows, whatever the number of keys
 
 
 def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,9 +75,17 @@ def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     every task to hold, so a long history is cut down while it is scanned and a
     join that follows, which decides exactly, shuffles only what is left.
     """
+    return split_by_match(rows, wanted, keys)[0]
+
+
+def split_by_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``keys`` may occur in ``wanted``, and those whose keys certainly do not; see ``may_match``."""
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     marks = wanted.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(_slot % 64 as int)))").alias("_bits")
     )
-    found = rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(marks), "_word")
-    return found.filter("getbit(_bits, cast(_slot % 64 as int)) = 1").select(*rows.columns)
+    placed = rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64"))
+    marked = F.expr("getbit(_bits, cast(_slot % 64 as int)) = 1")
+    possible = placed.join(F.broadcast(marks), "_word").filter(marked)
+    impossible = placed.join(F.broadcast(marks), "_word", "left").filter(~F.coalesce(marked, F.lit(False)))
+    return possible.select(*rows.columns), impossible.select(*rows.columns)

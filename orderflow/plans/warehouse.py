@@ -39,7 +39,7 @@ from orderflow.operators import clean as C
 from orderflow.operators import conform as K
 from orderflow.operators import fact as FX
 from orderflow.operators.envelope import ALL_PAYLOAD, decode_records, parse_events, store_by_type
-from orderflow.operators.keys import assign_keys_counted, may_match
+from orderflow.operators.keys import assign_keys_counted, may_match, split_by_match
 from orderflow.operators.scd2 import apply_closures, latest_staged, scd2_changes
 from orderflow.session import new_run_folder, storage_root
 from orderflow.sources.store import TableStore, spec_ddl
@@ -114,14 +114,16 @@ PENDING = "pending_items"  # staged items not yet in the fact, as of each run
 def _never_staged(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``new`` whose key is not in ``old``; reads only old's keys.
 
-    The first key column is never null in cleaned rows; in the others nulls are
-    equal. ``old`` (all staged history) is first cut down to keys that may occur
+    In cleaned rows only a payment's number can be null, and nulls are equal
+    there. Other keys are compared plainly, so rows that cleaning has dealt by
+    key already stay where they are. ``old`` (all staged history) is first cut down to keys that may occur
     in ``new`` (one day), so the history is scanned, never shuffled.
     """
     history = may_match(old.select(*keys), new, keys).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     same = F.col(keys[0]) == F.col(f"_old_{keys[0]}")
     for k in keys[1:]:
-        same &= F.col(k).eqNullSafe(F.col(f"_old_{k}"))
+        old_key = F.col(f"_old_{k}")
+        same &= F.col(k).eqNullSafe(old_key) if k in C.NULLABLE_KEYS else F.col(k) == old_key
     return new.join(history, same, "left_anti")
 
 
@@ -225,7 +227,7 @@ class WarehouseRun:
         spec = dim.staging_spec if self.limit_text else K.without_length_limits(dim.staging_spec)
         today = arrived_between(rows, "arrived_at", self.first_day, self.day)
         loaded = self.committed(dim.staging, spec_ddl(spec)).select("source_file").distinct()
-        fresh = today.join(loaded, "source_file", "left_anti")
+        fresh = today.join(F.broadcast(loaded), "source_file", "left_anti")  # one row for each file of the drops
         self._write(K.conform(fresh, spec, self.now), dim.staging)
 
     def merge(self, dim: Dimension) -> None:
@@ -233,11 +235,11 @@ class WarehouseRun:
         staged = self.store.read(dim.staging, spec_ddl(dim.staging_spec), [self.written[dim.staging]]).drop("run_date")
         newest = latest_staged(staged, dim.key).withColumnsRenamed(dim.renames).select(*dim.attrs)
         max_key = getattr(self.previous, dim.maximum) if self.previous else 0
-        current = self.snapshot(dim, committed_only=True).filter(F.col("is_current"))
+        current = may_match(self.snapshot(dim, committed_only=True).filter(F.col("is_current")), staged, [dim.key])
         opened, closures, self.maxima[dim.maximum] = scd2_changes(
             current, newest, dim.key, dim.surrogate, dim.tracked, self.day, max_key, self.now
         )
-        clustered = opened.repartition(dim.key).sortWithinPartitions(dim.key)
+        clustered = opened.sortWithinPartitions(dim.key)  # one new version at most for each key
         self._write(closures, dim.closures)
         self._write(K.conform(clustered, K.without_length_limits(dim.spec), self.now), dim.table)
 
@@ -247,8 +249,9 @@ class WarehouseRun:
         Candidates are the items staged today plus the previous run's pending
         items (staged earlier, never loaded), which is exactly the set of staged
         items not yet in the fact; so no run scans the fact or all staged items.
-        Orders and payments are first cut to the candidates' order ids, so few
-        others are shuffled.
+        Many candidates wait for their order, customer or product for days, so
+        every input is first cut to the rows that may find their partners: what
+        is shuffled is little more than what is loaded.
         """
         ddl = spec_ddl(K.STAGING_ITEMS)
         new_items = self.store.read("staging_items", ddl, [self.written["staging_items"]])
@@ -256,17 +259,20 @@ class WarehouseRun:
         candidates = new_items.unionByName(self.store.read(PENDING, ddl, previous)).drop("run_date")
         orders = self.current("staging_orders", spec_ddl(K.STAGING_ORDERS)).drop("run_date")
         payments = self.current("staging_payments", spec_ddl(K.STAGING_PAYMENTS)).drop("run_date")
-        orders, payments = (may_match(df, candidates, ["order_id"]) for df in (orders, payments))
-        rows = FX.candidate_fact_rows(
-            orders, candidates, payments, self.snapshot(CUSTOMERS), self.snapshot(PRODUCTS), None
-        )
+        customers, products = (self.snapshot(dim).filter(F.col("is_current")) for dim in (CUSTOMERS, PRODUCTS))
+        orders = may_match(may_match(orders, candidates, ["order_id"]), customers, ["customer_id"])
+        items = may_match(may_match(candidates, products, ["product_id"]), orders, ["order_id"])
+        payments = may_match(payments, items, ["order_id"])
+        customers = may_match(customers, orders, ["customer_id"])
+        rows = FX.candidate_fact_rows(orders, items, payments, customers, products, None)
         start = self.previous.transaction_key_max if self.previous else 0
         keyed, self.maxima["transaction_key_max"] = assign_keys_counted(rows, "transaction_key", start=start)
         stamped = keyed.withColumn("created_at", C.run_clock(self.now))
-        clustered = stamped.repartition("customer_key").sortWithinPartitions("purchase_date_key", "order_id")
+        clustered = stamped.sortWithinPartitions("purchase_date_key", "order_id")
         self._write(K.conform(clustered, K.FACT_ORDER_TRANSACTIONS, self.now), FACT)
         loaded = self.store.read(FACT, spec_ddl(K.FACT_ORDER_TRANSACTIONS), [self.written[FACT]])
-        self._write(FX.unloaded(candidates, loaded), PENDING)
+        perhaps, waiting = split_by_match(candidates, loaded, FX.ITEM_KEY)
+        self._write(waiting.unionByName(FX.unloaded(perhaps, loaded)), PENDING)
 
     def backfill(self, datasets: dict[str, DataFrame]) -> DataFrame:
         """Add cleaned rows received after all others, load the items that they complete, and commit.
