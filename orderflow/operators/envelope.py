@@ -112,6 +112,12 @@ def route(events: DataFrame, name: str) -> DataFrame:
     return events.filter(F.col("event_type") == ROUTES[name])
 
 
+def may_be_routed(json_col: str, name: str) -> Column:
+    """False for text that cannot be an event of the route: it neither holds the type's name nor any escaped character."""
+    text = F.col(json_col)
+    return text.contains(ROUTES[name]) | text.contains("\\u")
+
+
 def store_by_type(events: DataFrame, path: str) -> DataFrame:
     """Write the parsed events of all routes to ``path``, a folder for each type, and read them from there.
 

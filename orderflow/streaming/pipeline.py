@@ -28,6 +28,7 @@ from orderflow.operators.envelope import (
     ORDER_PAYLOAD,
     PAYMENT_PAYLOAD,
     decode_records,
+    may_be_routed,
     parse_events,
 )
 from orderflow.streaming.compaction import read_live
@@ -72,7 +73,7 @@ def cleaned_stream(records: DataFrame, dataset: str) -> DataFrame:
     ``records`` holds raw records (``data`` bytes) or archived lines (``json_str``).
     """
     text = records if "json_str" in records.columns else decode_records(records, keep=["sequence_number"])
-    events = parse_events(text, "json_str", _PAYLOADS[dataset])
+    events = parse_events(text.filter(may_be_routed("json_str", dataset)), "json_str", _PAYLOADS[dataset])
     valid = _PROJECT[dataset](events).filter(_VALID[dataset]())
     firsts = first_received(valid, C.DATASETS[dataset][1], "sequence_number")
     stamped = C.with_clock(firsts)

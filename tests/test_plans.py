@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from orderflow.operators.envelope import ALL_PAYLOAD, decode_records, parse_events
+from orderflow.operators.envelope import ALL_PAYLOAD, decode_records, may_be_routed, parse_events, route
 from orderflow.plans import cleaning as J
 from orderflow.plans import lake_reports as R
 from orderflow.sources.tables import arrived_between, event_records
@@ -43,3 +43,12 @@ def test_reports_have_no_python_and_no_global_window_over_rows(spark, sf001):
 def test_top_k_uses_an_ordered_limit(spark, sf001):
     plan = _plan(R.approx_top_sellers_job(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_other_event_types_are_skipped_before_parsing(spark):
+    # made-up records: plain, with escaped letters, of another type, and no JSON at all
+    texts = ['{"event_type": "ITEM_ADDED"}', '{"event_type": "ITEM\\u005fADDED"}', '{"event_type": "ORDER_SNAPSHOT"}', "ITEM"]
+    records = spark.createDataFrame(list(enumerate(texts)), "sequence_number long, json_str string")
+    kept = records.filter(may_be_routed("json_str", "items"))
+    assert {r.sequence_number for r in kept.collect()} == {0, 1}
+    assert {r.sequence_number for r in route(parse_events(kept, "json_str", []), "items").collect()} == {0, 1}
