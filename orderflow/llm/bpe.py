@@ -26,10 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderflow.llm.automaton import TokenEnds
+from orderflow.llm.loaded import held_alone
 from orderflow.llm.spans import KeyIndex, SpanMemo, gather, hash_spans, slices, span_strings, text_bytes, word_spans
 
 NEVER = np.iinfo(np.int64).max
-TEXT_BYTES = 6 << 20  # text encoded at a time
+TEXT_BYTES = 2 << 20  # text encoded at a time
 LONG = 256  # symbols of a word that no longer advances with the others
 STRETCH = 1 << 16  # symbols of a long word whose tokens are found at a time
 
@@ -276,7 +277,7 @@ class PrefixEncoder:
         return gather(self.strings, self.string_starts[ids], self.string_lengths[ids])[0].tobytes()[:-1]
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def prefix_encoder(path: str) -> PrefixEncoder:
     """One encoder for each worker process."""
     return PrefixEncoder(path)

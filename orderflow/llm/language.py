@@ -18,7 +18,6 @@ import base64
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +26,19 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.automaton import TokenEnds
 from orderflow.llm.columns import keep_columns
+from orderflow.llm.loaded import held_alone
 from orderflow.llm.spans import LOWER, SpanMemo, distinct, gather, hash_spans, slices, text_bytes, word_spans
 
 WORD_BYTES = 32  # with at least 1e-8 for a byte, probabilities of such parts stay within a double
 POSITIONS = 1 << 18  # places in long words whose pieces are looked up at a time
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
 ROUNDS = 4
 FLOOR = 0.01  # added to every piece's expected count
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def vocabulary(path: str) -> TokenEnds:
     """The pieces of a file with lines of base64 token and rank."""
     with open(path, "rb") as f:

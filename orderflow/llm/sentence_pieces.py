@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.loaded import held_alone
 from orderflow.llm.spans import SpanMemo, gather, hash_spans, slices, span_strings, text_bytes
 
 MARK = "▁"  # how pieces write a space
@@ -202,7 +203,7 @@ class PieceTable:
         return text.decode("utf-8", "one-mark-per-byte")
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def piece_table(path: str) -> PieceTable:
     """One table for each worker process."""
     return PieceTable(path)

@@ -67,7 +67,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice holds about ``most`` bytes of text, or one longer row."""
+    """Cut batches so that a slice holds about ``most`` bytes of text, or one longer row.
+
+    Memory of batches that are done goes back to the system, since worker processes outlive their tasks.
+    """
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         at = 0
@@ -76,6 +79,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
             end = max(at + 1, min(end, batch.num_rows))
             yield batch.slice(at, end - at)
             at = end
+        pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

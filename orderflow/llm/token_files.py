@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.llm.loaded import held_alone
 from orderflow.llm.spans import SPACE, SpanMemo, gather, hash_spans, slices, span_strings, text_bytes
 
 BLOCK_IDS = 1 << 16
@@ -122,7 +122,7 @@ class Encoder:
         return flat, rows
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def encoder(path: str) -> Encoder:
     """One encoder for each worker process."""
     return Encoder(path)

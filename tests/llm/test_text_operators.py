@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from orderflow.llm import (
     bpe, chat, compression_score, fingerprints, language, mixing, near_duplicates, quality, severity, token_files,
 )
+from orderflow.llm.loaded import held_alone
 
 WORDS = "the of and a river stone light carries under morning quiet paper winter glass road".split()
 
@@ -319,6 +320,22 @@ def test_marks_never_overstate_differences():
     assert near_duplicates.set_marks(hashes[:0], np.zeros(2, np.int64)) == [bytes(8)]
 
 
+def test_a_process_holds_one_vocabulary():
+    made = []
+
+    @held_alone
+    def words(path):
+        made.append(path)
+        return [path]
+
+    @held_alone
+    def pieces(path):
+        return {path}
+
+    assert words("a") is words("a") and made == ["a"]
+    assert pieces("a") == {"a"} and words("a") == ["a"] and made == ["a", "a"]
+
+
 def test_long_words_sum_all_segmentations():
     path = tokenizer("byte_bpe_50k.tiktoken")
     model = language.learn(pa.array(made_up(20) + ["la rivière " * 9]), ["en"] * 20 + ["fr"], path)
