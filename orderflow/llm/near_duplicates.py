@@ -12,18 +12,16 @@ and no links. Two texts are linked if they share enough of their sets.
    one with a chance of over 99.999 %.
 4. Each text first proposes one link: to the member of its buckets that meets
    most others over all buckets, as an original does whose copies differ among
-   themselves. Then every bucket proposes links to two of its members, to its
-   own such member and to one picked at random, but only between texts that no
-   links join yet. So the number of links follows the texts, not the square of
-   a group, and copies of one original cost one link each.
+   themselves. So copies of one original cost one link each.
 5. Every text carries marks: bits that its set's hashes flip. The bits in which
    two texts' marks differ never outnumber the runs that only one of them has, so
-   most proposals of unlike texts are refuted without sending their texts.
-   The others are confirmed on the full sets, and components follow.
-6. A bucket of four or more that still spans several components holds members
-   that were never compared, as where many texts share a template but are not
-   quite alike. Such texts are dealt into buckets again by fresh hashes, with
-   members of two components picked anew in each bucket, until ``QUIET`` rounds
+   most unlike texts are told apart without sending their texts. Links that marks
+   do not refute are confirmed on the full sets, and components follow.
+6. Then the marks of all members of a bucket that spans several components are
+   compared with each other. In a bucket of more than ``BLOCK`` members, where
+   many texts share a template but are not quite alike, each meets two blocks of
+   the others, so that the work follows the texts, not the square of a group.
+   Such texts are dealt into buckets again by fresh hashes, until ``QUIET`` rounds
    in a row confirm no link.
 """
 
@@ -33,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.columns import keep_columns
@@ -45,8 +43,9 @@ BANDS = 40
 ROWS = 6  # bins in a band
 BINS = 256
 EMPTY = np.uint64((1 << 64) - 1)
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 QUIET = 2  # rounds without a new link that end the search
+BLOCK = 512  # members of a bucket that are all compared with each other
 FEW_IDS = 1 << 20  # ids or links that may be sent to all executors
 
 
@@ -168,74 +167,88 @@ def sketch_documents(docs: DataFrame, width: int, turn: int = 0) -> DataFrame:
 
 def shared_buckets(sketches: DataFrame) -> DataFrame:
     """``doc_id``, ``bucket`` and its number of ``members``, for buckets of more than one."""
-    rows = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    rows = sketches.select("doc_id", F.explode("buckets").alias("bucket")).repartition("bucket")  # for both uses
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     return stored(rows.join(shared, "bucket"), "buckets")
 
 
-def bucket_centres(members: DataFrame) -> DataFrame:
-    """Per member of a bucket: the bucket's ``hub``, how many others that one ``meets``, and a member ``picked`` at random."""
+def propose_hubs(members: DataFrame) -> DataFrame:
+    """One link for each document, as (``high``, ``low``): to the member of its buckets that meets most others."""
     meets = members.groupBy("doc_id").agg(F.sum("members").alias("meets"))
-    # an id mixed with a hash of the bucket: its lowest value picks a member at random, and gives it back
-    mask = F.shiftrightunsigned(F.xxhash64("bucket"), 1)
-    scrambled = F.col("doc_id").bitwiseXOR(mask)
-    centres = members.join(meets, "doc_id").groupBy("bucket").agg(
-        F.max(F.struct("meets", "doc_id")).alias("hub"), F.min(scrambled).alias("random"), F.max(scrambled).alias("other")
-    )
-    random, other = F.col("random").bitwiseXOR(mask), F.col("other").bitwiseXOR(mask)
-    picked = F.when(random == F.col("hub.doc_id"), other).otherwise(random)
-    return members.join(centres, "bucket").select("doc_id", "hub", picked.alias("picked"))
-
-
-def _as_links(pairs: DataFrame) -> DataFrame:
-    """Pairs (``doc_id``, ``centre``) as links (``high``, ``low``), each once."""
-    links = pairs.select(F.greatest("doc_id", "centre").alias("high"), F.least("doc_id", "centre").alias("low"))
+    hubs = members.join(meets, "doc_id").groupBy("bucket").agg(F.max(F.struct("meets", "doc_id")).alias("hub"))
+    found = members.join(hubs, "bucket").groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("hub"))
+    links = found.select(F.greatest("doc_id", "hub").alias("high"), F.least("doc_id", "hub").alias("low"))
     return links.filter("high > low").distinct()
 
 
-def propose_hubs(centres: DataFrame) -> DataFrame:
-    """One link for each document, to the hub that meets most others."""
-    return _as_links(centres.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("centre")))
-
-
-def propose_links(centres: DataFrame, labels: DataFrame) -> DataFrame:
-    """Links to both centres of every bucket, between documents that are not in one component yet."""
-    proposed = _as_links(centres.select("doc_id", F.explode(F.array("hub.doc_id", "picked")).alias("centre")))
-    for end in ("high", "low"):
-        proposed = proposed.join(labels.toDF(end, f"{end}_component"), end, "left")
-    apart = F.coalesce("high_component", "high") != F.coalesce("low_component", "low")
-    return proposed.filter(apart).select("high", "low")
-
-
-def with_components(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each document's ``component``."""
+def mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per document its ``component`` and those of its ``buckets`` that hold members of other components, too."""
     found = labels.withColumnRenamed("node", "doc_id")
-    return members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def open_documents(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``doc_id`` of all that share a bucket with members of other components beyond the two compared with all."""
-    large = with_components(members.filter("members > 3"), labels)
-    mixed = large.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-    return large.join(mixed, "bucket", "left_semi").select("doc_id").distinct()
+    held = members.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")).join(found, "doc_id", "left")
+    rows = held.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("buckets").alias("bucket"))
+    bucket = Window.partitionBy("bucket")
+    ends = {"lowest": F.min("component").over(bucket), "highest": F.max("component").over(bucket)}
+    rows = rows.withColumns(ends).filter("lowest < highest")
+    return stored(rows.groupBy("doc_id", "component").agg(F.collect_set("bucket").alias("buckets")), "mixed")
 
 
-def propose_across(members: DataFrame) -> DataFrame:
-    """Links between a bucket's members and two of other components, picked at random.
+def close_marks(marks: list[bytes], sizes: np.ndarray, groups: np.ndarray, old: int, percent: int) -> list[tuple[int, int]]:
+    """Pairs of rows of different groups whose marks do not prove that they share less than ``percent``.
 
-    Components are picked before their members, so a large one does not crowd out the others.
+    The first ``old`` rows are not compared with each other.
+    """
+    lengths, found = np.array([len(m) for m in marks]), []
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths >= length)  # longer marks are folded to this length
+        bits = np.empty((len(at), length // 8), np.uint64)
+        for own in np.unique(lengths[at]).tolist():
+            rows = np.flatnonzero(lengths[at] == own)
+            folded = np.frombuffer(b"".join([marks[i] for i in at[rows].tolist()]), np.uint64).reshape(len(rows), -1)
+            while folded.shape[1] > bits.shape[1]:
+                half = folded.shape[1] // 2
+                folded = folded[:, :half] ^ folded[:, half:]
+            bits[rows] = folded
+        shortest, n, group = lengths[at] == length, sizes[at], groups[at]
+        for k in range(max(1, int(np.searchsorted(at, old))), len(at)):
+            apart = np.bitwise_count(bits[:k] ^ bits[k]).sum(1, dtype=np.int64)
+            apart = np.maximum(apart, np.abs(n[:k] - n[k]))  # runs that only one of the two has, at least
+            open_ = (apart * (100 + percent) <= (n[:k] + n[k]) * (100 - percent)) & (group[:k] != group[k])
+            if not shortest[k]:
+                open_ &= shortest[:k]
+            found += [(int(at[i]), int(at[k])) for i in np.flatnonzero(open_)]
+    return found
+
+
+def propose_across(mixed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that are in different components, if their marks do not refute them.
+
+    Members come in a random order. Each is compared with those of its own
+    block and of the bucket's first one.
     """
-    pick = F.struct(
-        F.xxhash64("component", "bucket").alias("first"), F.xxhash64("doc_id", "bucket").alias("second"),
-        "doc_id", "component",
-    )
-    centres = members.groupBy("bucket").agg(F.min(pick).alias("one"), F.max(pick).alias("two"))
-    centres = centres.filter("one.component != two.component")
-    links = members.join(centres, "bucket").select("doc_id", "component", F.explode(F.array("one", "two")).alias("centre"))
-    links = links.filter("component != centre.component").select(
-        F.greatest("doc_id", "centre.doc_id").alias("high"), F.least("doc_id", "centre.doc_id").alias("low")
-    )
-    return links.distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, first = None, None
+        for batch in batches:
+            keys = batch.column("bucket").to_numpy()
+            edges = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1, append=keys[-1:] + 1)).tolist()
+            pairs = [np.zeros((0, 2), np.int64)]
+            for start, end in zip(edges[:-1], edges[1:]):
+                if bucket != keys[start]:
+                    bucket, first = keys[start], batch.slice(0, 0)
+                for at in range(start, end, BLOCK):
+                    rows = pa.concat_batches([first, batch.slice(at, min(BLOCK, end - at))])
+                    ids, sizes, groups = (rows.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component"))
+                    found = close_marks(rows.column("marks").to_pylist(), sizes, groups, first.num_rows, percent)
+                    if found:
+                        pairs.append(ids[np.array(found)])
+                    first = rows.slice(0, BLOCK)
+            links = np.concatenate(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(links.max(1)), pa.array(links.min(1))], names=["high", "low"])
+
+    own = marks.join(_if_few(mixed.select("doc_id")), "doc_id", "left_semi")
+    rows = mixed.join(own, "doc_id").withColumn("bucket", F.explode("buckets")).drop("buckets")
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("doc_id", "bucket"))
+    return rows.mapInArrow(run, "high bigint, low bigint").distinct()
 
 
 def _if_few(rows: DataFrame) -> DataFrame:
@@ -244,7 +257,7 @@ def _if_few(rows: DataFrame) -> DataFrame:
 
 
 def refute_links(links: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """The links left without those whose texts' marks prove that they share less than ``percent``."""
+    """The stored links without those whose texts' marks prove that they share less than ``percent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,15 +269,14 @@ def refute_links(links: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
             open_ = apart * (100 + percent) <= (n + low_n) * (100 - percent)
             yield batch.select(["high", "low"]).filter(pa.array(open_))
 
-    pairs = links.join(marks.toDF("high", "n", "marks"), "high").join(marks.toDF("low", "low_n", "low_marks"), "low")
+    links = _if_few(links)
+    lower = marks.toDF("low", "low_n", "low_marks").join(links.select("low"), "low", "left_semi")
+    pairs = marks.toDF("high", "n", "marks").join(links, "high").join(lower, "low")
     return pairs.mapInArrow(run, "high bigint, low bigint")
 
 
-def confirm_links(links: DataFrame, marks: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The links whose texts' whole sets share ``percent`` of their union or more.
-
-    Only texts of links that their marks do not refute are sent.
-    """
+def confirm_links(links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The links whose texts' whole sets share ``percent`` of their union or more. Only texts of links are sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES // 2):
@@ -277,34 +289,36 @@ def confirm_links(links: DataFrame, marks: DataFrame, texts: DataFrame, width: i
                 alike[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["high", "low"]).filter(pa.array(alike))
 
-    likely = _if_few(stored(refute_links(links, marks, percent)))
-    lower = texts.toDF("low", "low_text").join(likely.select("low"), "low", "left_semi")
-    pairs = texts.toDF("high", "text").join(likely, "high").join(lower, "low")
+    links = _if_few(stored(links))
+    lower = texts.toDF("low", "low_text").join(links.select("low"), "low", "left_semi")
+    pairs = texts.toDF("high", "text").join(links, "high").join(lower, "low")
     return stored(pairs.select("high", "low", "text", "low_text").mapInArrow(run, "high bigint, low bigint"))
 
 
-def find_components(standing: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` of near-duplicates among the documents of ``standing``, given their sketches.
+def find_components(standing: DataFrame, marks: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of near-duplicates among the documents of ``standing``, given their buckets.
 
+    ``marks`` has ``doc_id``, ``n_shingles`` and ``marks`` of these documents at least.
     Texts are read from ``docs`` again where links need them, so no copy of them is kept.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    marks = standing.select("doc_id", "n_shingles", "marks")
     members = shared_buckets(standing)
-    centres = stored(bucket_centres(members), "centres")
-    hubs = stored(propose_hubs(centres))
-    labels = components(confirm_links(hubs, marks, texts, width, percent))
-    others = propose_links(centres, labels).join(hubs, ["high", "low"], "left_anti")
-    labels = join_components(labels, confirm_links(others, marks, texts, width, percent))
-    left = stored(open_documents(members, labels), "open")
+    hubs = refute_links(stored(propose_hubs(members)), marks, percent)
+    labels = components(confirm_links(hubs, texts, width, percent))
+    found = confirm_links(propose_across(mixed_buckets(members, labels), marks, percent), texts, width, percent)
+    labels = join_components(labels, found)
+    large = members.filter(F.col("members") > BLOCK)
+    if large.isEmpty():
+        return labels
+    left = stored(mixed_buckets(large, labels).select("doc_id"), "open")
     if left.isEmpty():
         return labels
     texts = texts.join(_if_few(left), "doc_id", "left_semi")
     turn = quiet = 0
     while quiet < QUIET:
         turn += 1
-        members = with_components(shared_buckets(sketch_documents(texts, width, turn)), labels)
-        found = confirm_links(propose_across(members), marks, texts, width, percent)
+        mixed = mixed_buckets(shared_buckets(sketch_documents(texts, width, turn)), labels)
+        found = confirm_links(propose_across(mixed, marks, percent), texts, width, percent)
         if found.isEmpty():
             quiet += 1
         else:
@@ -326,10 +340,11 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     same = ["key1", "key2", "n_shingles"]
     filled = sketches.filter("n_shingles > 0")
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    standing = filled.select("doc_id", "n_shingles", "marks", "buckets").join(
+    standing = filled.select("doc_id", "buckets").join(
         classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    found = find_components(standing, docs, width, percent).withColumnRenamed("node", "first_id")
+    marks = filled.select("doc_id", "n_shingles", "marks")
+    found = find_components(standing, marks, docs, width, percent).withColumnRenamed("node", "first_id")
     labelled = classes.join(found, "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )

@@ -134,6 +134,36 @@ def quality_words(text):
     return [w for w in (text or "").translate(str.maketrans("\t\n\v\f\r", "     ")).split(" ") if w]
 
 
+def test_members_of_a_bucket_are_compared_at_once(spark, monkeypatch):
+    """Texts of a small template group need no further rounds that read all their texts again."""
+    draw, passes, sketch = random.Random(3), [], near_duplicates.sketch_documents
+    monkeypatch.setattr(near_duplicates, "sketch_documents", lambda *args: passes.append(args) or sketch(*args))
+    texts = []
+    for i in range(40):
+        words = [f"t{k}" for k in range(400)]
+        for at in draw.sample(range(399), 16):
+            words[at] = f"c{i}-{at}"
+        texts += [" ".join(words), " ".join(words[:-1] + ["end"])]
+    found = near_duplicates.find_near_duplicates(table(spark, texts), width=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(80)}
+    assert len(passes) == 1
+
+
+def test_close_marks_equal_single_comparisons():
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randrange(60)}" for _ in range(draw.choice([3, 15, 17, 60]))) for _ in range(40)]
+    texts += [text + " more" for text in texts]
+    hashes, offsets = near_duplicates.shingle_sets(pa.array(texts), 2)
+    marks, sizes = near_duplicates.set_marks(hashes, offsets), np.diff(offsets)
+    groups = np.arange(80) % 7
+    wanted = {
+        (i, k) for k in range(10, 80) for i in range(k) if groups[i] != groups[k]
+        and 180 * max(near_duplicates.differing_marks(marks[i], marks[k]), abs(sizes[i] - sizes[k])) <= 20 * (sizes[i] + sizes[k])
+    }
+    found = near_duplicates.close_marks(marks, sizes, groups, 10, 80)
+    assert len(found) == len(set(found)) and set(found) == wanted and wanted
+
+
 def test_dropping_near_duplicates_keeps_columns(spark):
     docs = table(spark, ODD)
     kept = near_duplicates.drop_near_duplicates(docs.union(docs))
