@@ -23,10 +23,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.spans import LOWER, SPACE, KeyIndex, distinct, hash_spans, slices, text_bytes, word_spans
+from orderflow.llm.spans import LOWER, SPACE, KeyIndex, distinct, gather, hash_spans, slices, text_bytes, word_spans
 
 ORDER = 5  # bytes of context at most
 CONTEXTS = 1 << 17
@@ -34,6 +35,7 @@ END = 255  # never a byte of UTF-8
 TEXT_BYTES = 1 << 20
 GATHERED = 2_000_000  # distinct keys that a task holds before it passes them on
 LOOSE = 500_000  # keys that may wait before they join those
+COUNT_BITS = 48  # room for a count below the byte that it belongs to
 PIECE = 1 << 16  # positions scored at a time; their numbers fit beside a packed context and byte in 64 bits
 
 
@@ -68,15 +70,15 @@ def byte_stream(
 
 def grams(stream: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Each position's context and byte, packed into one number with the byte lowest."""
-    out = stream[ORDER:].astype(np.int64)
-    for k in range(1, ORDER + 1):
-        out |= stream[ORDER - k : -k].astype(np.int64) << 8 * k
-    return out[wanted - ORDER]
+    two = stream[1:] | stream[:-1].astype(np.uint16) << np.uint16(8)
+    four = two[2:] | two[:-2].astype(np.uint32) << np.uint32(16)
+    six = four[2:] | two[:-4].astype(np.int64) << 32
+    return six[wanted - ORDER]
 
 
 def _add_up(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")  # merges the runs, which are in order already
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
@@ -137,16 +139,36 @@ def frequent_contexts(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def asked_counts(counts: DataFrame) -> DataFrame:
-    """What blocks can ask for: ``kind`` 0 a word's count, else the bytes after a context of that length."""
-    full = counts.filter("kind = 1")
-    parts = counts.filter("kind = 0").select("kind", F.col("key").alias("asked"), "key", "n")
+    """What blocks can ask for: ``kind`` 0 a word with its count, else a context of that length.
+
+    A context comes in one row with all bytes after it, in order, each packed above its count.
+    """
+    full = counts.filter("kind = 1").select("key", "n")
+    parts = None
     for length in range(1, ORDER + 1):
-        own = full.select("key", "n")
+        own = full
         if length < ORDER:
             mask = (1 << 8 * (length + 1)) - 1
             own = own.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
-        parts = parts.union(own.select(F.lit(length).alias("kind"), F.shiftright("key", 8).alias("asked"), "key", "n"))
-    return parts
+        own = own.select(F.lit(length).alias("kind"), F.shiftright("key", 8).alias("asked"), "key", "n")
+        parts = own if parts is None else parts.union(own)
+    follower = F.shiftleft(F.col("key").bitwiseAND(F.lit(255)), COUNT_BITS) + F.col("n")
+    contexts = parts.groupBy("asked", "kind").agg(F.sort_array(F.collect_list(follower)).alias("next"))  # 256 at most
+    words = counts.filter("kind = 0").select("kind", F.col("key").alias("asked"), F.array("n").alias("next"))
+    return words.unionByName(contexts)
+
+
+def unpack_answers(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The answers of one kind as ascending keys, each once, and their counts."""
+    own = answers.filter(pc.equal(answers.column("kind"), kind))
+    packed = own.column("next").combine_chunks()
+    asked, first = np.unique(own.column("asked").to_numpy(), return_index=True)
+    lengths = pc.list_value_length(packed).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+    values, _ = gather(packed.flatten().to_numpy(), starts[first], lengths[first])
+    if not kind:
+        return asked, values
+    return np.repeat(asked << 8, lengths[first]) | values >> COUNT_BITS, values & (1 << COUNT_BITS) - 1
 
 
 class ContextTrie:
@@ -224,41 +246,60 @@ class ContextTrie:
             if rare:
                 left = np.ones(len(own), bool)
                 left[whole] = False
-                for level in rare:
-                    values[left] = level.refine(own[left], values[left])
+                left = np.flatnonzero(left)
+                longer = np.zeros(len(own))
+                for level in reversed(rare):  # most bytes are known after the longest context and done at once
+                    seen, value = level.find(own[left])
+                    longer[left] += value
+                    values[left[seen]] = 0
+                    left = left[~seen]
+                values += longer
             out[at + places] = values[np.cumsum(new) - 1]
         return out
 
 
 class RareContexts:
-    """Contexts of one length that are not in the trie; they escape to the next shorter one, there or in ``shorter``."""
+    """Contexts of one length that are not in the trie; they escape to the next shorter one, there or in ``shorter``.
+
+    ``keys`` are contexts with their next byte, ascending and each once.
+    """
 
     def __init__(
         self, trie: ContextTrie, keys: np.ndarray, counts: np.ndarray,
-        length: int = ORDER, shorter: Sequence[RareContexts] = (),
+        length: int = ORDER, shorter: RareContexts | None = None,
     ):
         self.mask = (1 << 8 * (length + 1)) - 1
-        self.keys, first = np.unique(keys, return_index=True)
-        counts = counts[first]
-        self.contexts, rows = np.unique(self.keys >> 8, return_inverse=True)
+        self.keys = keys
+        first = np.diff(keys >> 8, prepend=-1) != 0
+        self.contexts, rows = keys[first] >> 8, np.cumsum(first) - 1
         total, kinds = 2 * np.bincount(rows, counts), np.bincount(rows)
         node, _ = trie.descend(self.contexts, length)
-        lower = trie.log[node[rows] * trie.width + trie.code[self.keys & 255]].astype(float)
-        for level in shorter:
-            lower = level.refine(self.keys, lower)
-        lower = 10.0**lower
+        lower = trie.log[node[rows] * trie.width + trie.code[keys & 255]].astype(float)
+        if shorter:  # it has seen every byte that a longer context has
+            seen, value = shorter.find(keys)
+            lower[seen] = value[seen]
         self.seen = np.log10((2 * counts - 1) / total[rows])
-        self.escape = np.log10(kinds / total / np.maximum(1 - np.bincount(rows, lower), 1e-6))
+        self.escape = np.log10(kinds / total / np.maximum(1 - np.bincount(rows, 10.0**lower), 1e-6))
 
-    def refine(self, keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """log10 probabilities of packed contexts with next byte, given those by shorter contexts."""
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which bytes their contexts have seen, with log10 probabilities: of those bytes, else of an escape."""
+        value = np.zeros(len(keys))
         if not len(self.keys) or not len(keys):
-            return shorter
+            return np.zeros(len(keys), bool), value
         keys = keys & self.mask
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        context = np.minimum(np.searchsorted(self.contexts, keys >> 8), len(self.contexts) - 1)
-        escape = np.where(self.contexts[context] == keys >> 8, self.escape[context], 0.0)
-        return np.where(self.keys[at] == keys, self.seen[at], shorter + escape)
+        seen = self.keys[at] == keys
+        value[seen] = self.seen[at[seen]]
+        new = np.flatnonzero(~seen)
+        context = np.minimum(np.searchsorted(self.contexts, keys[new] >> 8), len(self.contexts) - 1)
+        known = self.contexts[context] == keys[new] >> 8
+        value[new[known]] = self.escape[context[known]]
+        return seen, value
+
+    def refine(self, keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """log10 probabilities of packed contexts with next byte, given those by shorter contexts."""
+        seen, value = self.find(keys)
+        return np.where(seen, value, shorter + value)
 
 
 def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame:
@@ -295,56 +336,60 @@ def score_documents(docs: DataFrame, training: Column, blocks: int) -> DataFrame
             _, first = distinct(keys ^ of << 40)
             return of[first], keys[first]
 
-        def rows(kind: int) -> pa.RecordBatch:
+        def rare(length: int, of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            of, keys = once(length, of, keys & (1 << 8 * length) - 1)
+            left = known[length].find(keys) < 0 if known[length] else slice(None)
+            return of[left], keys[left]
+
+        def rows(kind: int) -> Iterator[pa.RecordBatch]:
             of, keys = seen[kind].pop()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(of.astype(np.int32)), pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys)],
-                names=["block", "kind", "asked"],
-            )
+            while len(keys):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(of.astype(np.int32)), pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys)],
+                    names=["block", "kind", "asked"],
+                )
+                if kind < 2:
+                    break
+                kind -= 1  # what a rare context ends with may be rare, too
+                of, keys = rare(kind, of, keys)
 
         def gathered(kind: int) -> int:
             seen[kind] = [once(kind, *(np.concatenate(x) for x in zip(*seen[kind])))] if seen[kind] else []
             loose[kind] = 0
             return len(seen[kind][0][0]) if seen[kind] else 0
 
-        seen, loose = [[] for _ in range(ORDER + 1)], [0] * (ORDER + 1)
+        seen, loose = {0: [], ORDER: []}, {0: 0, ORDER: 0}
         for batch in slices(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, upto = word_spans(data, offsets)
             block = batch.column("block").to_numpy().astype(np.int64)
             stream, wanted, places = byte_stream(data, starts, ends, upto)
             hashes = hash_spans(data, starts, ends, lower=True).view(np.int64)
-            found = [once(0, np.repeat(block, np.diff(upto)), hashes)]
-            of, keys = once(ORDER, np.repeat(block, np.diff(places)), grams(stream, wanted) >> 8)
-            for length in range(ORDER, 0, -1):  # what a rare context ends with may be rare, too
-                if length < ORDER:
-                    of, keys = once(length, of, keys & (1 << 8 * length) - 1)
-                if known[length]:
-                    rare = known[length].find(keys) < 0
-                    of, keys = of[rare], keys[rare]
-                found.insert(1, (of, keys))
-            for kind, (of, keys) in enumerate(found):
+            found = {
+                0: once(0, np.repeat(block, np.diff(upto)), hashes),
+                ORDER: rare(ORDER, np.repeat(block, np.diff(places)), grams(stream, wanted) >> 8),
+            }
+            for kind, (of, keys) in found.items():
                 seen[kind].append((of, keys))
                 loose[kind] += len(keys)
                 if loose[kind] > LOOSE and gathered(kind) > GATHERED:
-                    yield rows(kind)
-        for kind in range(ORDER + 1):
+                    yield from rows(kind)
+        for kind in seen:
             if gathered(kind):
-                yield rows(kind)
+                yield from rows(kind)
 
     # all columns go in, so that both readers of the dealt texts share one shuffle
     asked = dealt.mapInArrow(ask, "block int, kind int, asked bigint")
-    answers = asked.join(asked_counts(counts), ["kind", "asked"]).select("block", "kind", "key", "n")
+    # the key of most values comes first, since Spark sorts by the first column's bits before it compares rows
+    answers = asked.join(asked_counts(counts), ["asked", "kind"]).select("block", "kind", "asked", "next")
 
     def score(texts_: pa.Table, known: pa.Table) -> pa.Table:
         trie = _trie(name, contexts)
-        kind, keys, n = (known.column(c).to_numpy() for c in ("kind", "key", "n"))
         rare = []
         for length in range(1, ORDER + 1):
-            rare.append(RareContexts(trie, keys[kind == length], n[kind == length], length, tuple(rare)))
-        keys, n = keys[kind == 0], n[kind == 0]
-        order = np.argsort(keys)
-        keys, logs = keys[order], np.log10(n[order] + 0.5)
+            rare.append(RareContexts(trie, *unpack_answers(known, length), length, rare[-1] if rare else None))
+        keys, n = unpack_answers(known, 0)
+        logs = np.log10(n + 0.5)
         out = []
         for batch in slices(iter(texts_.to_batches()), "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))

@@ -264,6 +264,20 @@ def test_rare_contexts_add_up():
         assert (10 ** own.refine(asked, shorter)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_each_context_is_answered_in_one_row(spark):
+    texts = made_up(20)
+    answers = compression_score.asked_counts(compression_score.count_training(table(spark, texts))).toArrow()
+    assert answers.group_by(["kind", "asked"]).aggregate([]).num_rows == answers.num_rows
+    data, offsets = compression_score.text_bytes(pa.array(texts))
+    stream, wanted, _ = compression_score.byte_stream(data, *compression_score.word_spans(data, offsets))
+    full = compression_score.grams(stream, wanted)
+    for length in range(1, compression_score.ORDER + 1):
+        expected = np.unique(full & ((1 << 8 * (length + 1)) - 1), return_counts=True)
+        for rows in (answers, pa.concat_tables([answers, answers])):  # a block may ask for a context twice
+            keys, n = compression_score.unpack_answers(rows, length)
+            assert (keys == expected[0]).all() and (n == expected[1]).all()
+
+
 def test_scores_do_not_depend_on_the_size_of_the_trie(spark, monkeypatch):
     from pyspark.sql import functions as F
 
